@@ -48,7 +48,9 @@ def _parse(c: Column | str, forms) -> Column:
             _part(s, pattern, mi),
             _part(s, pattern, sec),
         )
-        candidates.append(F.when(s.rlike(pattern), ts))
+        valid_time = ((_part(s, pattern, h) < 24) & (_part(s, pattern, mi) < 60)
+                      & (_part(s, pattern, sec) < 60))
+        candidates.append(F.when(s.rlike(pattern) & valid_time, ts))
     return F.coalesce(*candidates) if len(candidates) > 1 else candidates[0]
 
 
