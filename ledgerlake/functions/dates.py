@@ -1,9 +1,10 @@
 """Date parsing rules for order, return and signup dates.
 
-Every form is matched by a regular expression and then validated as a real
-calendar date and time with ``try_make_timestamp_ntz``, so invalid dates such
-as 2024-02-30 become null instead of rolling over. The result is a zone-less
-timestamp, independent of the session time zone.
+A text is first matched against the accepted forms; day-first and
+month-first forms are rewritten to ISO order with one regular-expression
+replacement, and the ISO text is then cast to a zone-less timestamp. The cast
+is strict, so impossible dates (2024-02-30) and times (24:00:00) become null
+instead of rolling over, and the session time zone plays no part.
 """
 
 from __future__ import annotations
@@ -13,57 +14,36 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import _col, strip
 
-# (pattern, group of year, month, day, hour, minute, second); time groups
-# of 0 mean the form has no time of day (midnight).
-ISO_FORMS = [
-    # yyyy-M-d, yyyy-M-d H:m:s and yyyy-M-dTH:m:s
-    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?$",
-     (1, 2, 3, 4, 5, 6)),
-]
-DAY_FIRST_FORMS = [
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", (3, 2, 1, 0, 0, 0)),  # d-M-yyyy
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 2, 1, 0, 0, 0)),  # d/M/yyyy
-]
-MONTH_FIRST_FORMS = [
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 1, 2, 0, 0, 0)),  # M/d/yyyy
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", (3, 1, 2, 0, 0, 0)),  # M-d-yyyy
-]
+# yyyy-M-d, yyyy-M-d H:m:s and yyyy-M-dTH:m:s (1 or 2 digit fields).
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
+# d-M-yyyy or d/M/yyyy for day first; M/d/yyyy or M-d-yyyy for month first.
+DASH_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
+SLASH_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
-def _part(s: Column, pattern: str, group: int) -> Column:
-    if group == 0:
-        return F.lit(0)
-    return F.coalesce(F.regexp_extract(s, pattern, group).try_cast("int"), F.lit(0))
-
-
-def _parse(c: Column | str, forms) -> Column:
-    s = strip(_col(c).cast("string"))
-    candidates = []
-    for pattern, (y, mo, d, h, mi, sec) in forms:
-        ts = F.try_make_timestamp_ntz(
-            _part(s, pattern, y),
-            _part(s, pattern, mo),
-            _part(s, pattern, d),
-            _part(s, pattern, h),
-            _part(s, pattern, mi),
-            _part(s, pattern, sec),
-        )
-        valid_time = ((_part(s, pattern, h) < 24) & (_part(s, pattern, mi) < 60)
-                      & (_part(s, pattern, sec) < 60))
-        candidates.append(F.when(s.rlike(pattern) & valid_time, ts))
-    return F.coalesce(*candidates) if len(candidates) > 1 else candidates[0]
+def _to_ntz(iso: Column) -> Column:
+    return iso.try_cast("timestamp_ntz")
 
 
 def parse_iso(c: Column | str) -> Column:
     """ISO forms only: yyyy-M-d with an optional ' H:m:s' or 'TH:m:s'."""
-    return _parse(c, ISO_FORMS)
+    s = strip(_col(c))
+    return _to_ntz(F.when(s.rlike(ISO_PATTERN), s))
 
 
 def parse_dmy(c: Column | str) -> Column:
     """DMY: the ISO forms, then d-M-yyyy and d/M/yyyy (day first)."""
-    return _parse(c, ISO_FORMS + DAY_FIRST_FORMS)
+    s = strip(_col(c))
+    iso = (F.when(s.rlike(ISO_PATTERN), s)
+           .when(s.rlike(DASH_PATTERN), F.regexp_replace(s, DASH_PATTERN, "$3-$2-$1"))
+           .when(s.rlike(SLASH_PATTERN), F.regexp_replace(s, SLASH_PATTERN, "$3-$2-$1")))
+    return _to_ntz(iso)
 
 
 def parse_mdy(c: Column | str) -> Column:
     """MDY: the ISO forms, then M/d/yyyy and M-d-yyyy (month first)."""
-    return _parse(c, ISO_FORMS + MONTH_FIRST_FORMS)
+    s = strip(_col(c))
+    iso = (F.when(s.rlike(ISO_PATTERN), s)
+           .when(s.rlike(SLASH_PATTERN), F.regexp_replace(s, SLASH_PATTERN, "$3-$1-$2"))
+           .when(s.rlike(DASH_PATTERN), F.regexp_replace(s, DASH_PATTERN, "$3-$1-$2")))
+    return _to_ntz(iso)

@@ -10,12 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a value: the Unicode White_Space set
-# plus the information separators U+001C to U+001F.
-WHITESPACE_CLASS = (
-    r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# (tab to carriage return, space, U+0085, U+00A0, U+1680, U+2000 to U+200A,
+# U+2028, U+2029, U+202F, U+205F, U+3000) plus the information separators
+# U+001C to U+001F.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 # Texts that mean "no value" after stripping (case-sensitive); 'null' and
 # 'N/A' are deliberately not in the list.
@@ -28,7 +30,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove surrounding white space (Unicode White_Space and U+001C..U+001F)."""
-    return F.regexp_replace(_col(c).cast("string"), EDGE_WHITESPACE, "")
+    return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE_CHARS))
 
 
 def clean(c: Column | str) -> Column:
