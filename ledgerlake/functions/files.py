@@ -19,7 +19,7 @@ def batch_folder(path: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """The part of a path after its last '/', kept literally."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def extension(name: Column | str) -> Column:

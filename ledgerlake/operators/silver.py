@@ -40,8 +40,10 @@ def _stamp(df: DataFrame, run_ts: Column | None) -> DataFrame:
     return df if run_ts is None else df.withColumn("_silver_at", run_ts.cast("timestamp"))
 
 
-def clean_orders(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed order lines, one per input row, nothing rejected yet."""
+def clean_orders(bronze: DataFrame, keep: Sequence[str] = (),
+                 date_rule=dates.parse_dmy) -> DataFrame:
+    """Typed order lines, one per input row, nothing rejected yet. Order
+    dates are read day first unless another ``date_rule`` is given."""
     qty = numbers.integer("quantity", 1)
     price = numbers.number("unit_price")
     discount = F.coalesce(numbers.number("discount_pct"), F.lit(0.0))
@@ -51,7 +53,7 @@ def clean_orders(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("product_id").cast("string").alias("product_id"),
         qty.alias("quantity"),
         price.alias("unit_price"),
-        dates.parse_dmy("order_date").alias("order_date"),
+        date_rule("order_date").alias("order_date"),
         text.clean_lower("status").alias("status"),
         discount.alias("discount_pct"),
         *[F.col(k) for k in keep],
@@ -63,9 +65,9 @@ def clean_orders(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def silver_orders(bronze: DataFrame, run_ts: Column | None = None,
-                  keep: Sequence[str] = ()) -> DataFrame:
+                  keep: Sequence[str] = (), date_rule=dates.parse_dmy) -> DataFrame:
     """Silver orders: lines with a usable unit price, plus net revenue."""
-    kept = clean_orders(bronze, keep).where(F.col("unit_price").isNotNull())
+    kept = clean_orders(bronze, keep, date_rule).where(F.col("unit_price").isNotNull())
     return _stamp(kept, run_ts)
 
 

@@ -201,3 +201,287 @@ def silver_view(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "annotations")]
+
+
+# ---------------------------------------------------------------- reports
+# These read silver data computed on the fly from the landed rows; the silver
+# transforms are narrow, so Catalyst fuses them into each report's scan.
+
+def _silver(spark: SparkSession, landing_dir: str, *tables: str, keep=()) -> list[DataFrame]:
+    from ledgerlake.operators.bronze import BRONZE_SOURCES
+    out = []
+    for t in tables:
+        src = read_landed(spark, landing_dir, BRONZE_SOURCES[t][0])
+        out.append(silver_ops.SILVER_BUILDERS[t](src, keep=list(keep)))
+    return out
+
+
+def _latest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators.upserts import customer_latest_profile as latest
+    return latest(read_landed(spark, landing_dir, "customer_profiles"))
+
+
+def _catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators.upserts import product_latest_catalog as latest
+    return latest(read_landed(spark, landing_dir, "product_catalog"))
+
+
+def _landed_by_name(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
+    from ledgerlake.sources.landing import LANDED_TABLES
+    return {name: read_landed(spark, landing_dir, name) for name in LANDED_TABLES.values()}
+
+
+def discover_inputs(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every landed file with extension, route, target table and support flag."""
+    from ledgerlake.operators.bronze import discover_inputs as discover
+    return discover(read_landed(spark, landing_dir, "landing_files"))
+
+
+def table_name_collisions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Supported files of one batch that would land in the same table."""
+    from ledgerlake.operators.bronze import table_name_collisions as collisions
+    return collisions(read_landed(spark, landing_dir, "landing_files"))
+
+
+def status_value_map(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import rules
+    return rules.status_value_map(read_landed(spark, landing_dir, "order_lines"),
+                                  read_landed(spark, landing_dir, "return_requests"))
+
+
+def number_parse_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import rules
+    return rules.number_parse_audit(_landed_by_name(spark, landing_dir))
+
+
+def date_parse_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import rules
+    return rules.date_parse_audit(read_landed(spark, landing_dir, "order_lines"),
+                                  read_landed(spark, landing_dir, "return_requests"),
+                                  read_landed(spark, landing_dir, "customer_profiles"))
+
+
+def name_title_case(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import rules
+    return rules.name_title_case(read_landed(spark, landing_dir, "customer_profiles"))
+
+
+def active_flag_map(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import rules
+    return rules.active_flag_map(read_landed(spark, landing_dir, "product_catalog"))
+
+
+def duplicate_row_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import quality
+    return quality.duplicate_row_report(_landed_by_name(spark, landing_dir))
+
+
+def column_quality_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import quality
+    return quality.column_quality_profile(_landed_by_name(spark, landing_dir))
+
+
+def file_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import quality
+    return quality.file_quality_report(read_landed(spark, landing_dir, "order_lines"))
+
+
+def late_arrival_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import quality
+    return quality.late_arrival_report(read_landed(spark, landing_dir, "order_lines"))
+
+
+def silver_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Quarantine of every row the silver jobs reject, written to a table."""
+    from ledgerlake.operators import quality
+    store = new_store(spark, "silver-rejects")
+    store.write(quality.silver_rejects(landed_inputs(spark, landing_dir)), "silver", "rejects")
+    return store.read("silver", "rejects")
+
+
+def orphan_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import quality
+    returns, orders = _silver(spark, landing_dir, "returns", "orders")
+    return quality.orphan_returns(returns, orders)
+
+
+def unknown_product_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import quality
+    orders, products = _silver(spark, landing_dir, "orders", "products")
+    return quality.unknown_product_lines(orders, products)
+
+
+def unknown_customer_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import quality
+    orders, customers = _silver(spark, landing_dir, "orders", "customers")
+    return quality.unknown_customer_lines(orders, customers)
+
+
+def customers_without_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import quality
+    (customers,) = _silver(spark, landing_dir, "customers", keep=["landed_at"])
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return quality.customers_without_orders(customers, orders)
+
+
+def refund_over_line_value(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import quality
+    returns, orders = _silver(spark, landing_dir, "returns", "orders")
+    return quality.refund_over_line_value(returns, orders)
+
+
+def conflicting_customer_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import quality
+    (customers,) = _silver(spark, landing_dir, "customers")
+    return quality.conflicting_customer_records(customers)
+
+
+def orders_iso_date_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily revenue with order dates read in ISO form only."""
+    from ledgerlake.functions.dates import parse_iso
+    from ledgerlake.operators.gold import daily_revenue
+    lines = read_landed(spark, landing_dir, "order_lines")
+    iso = silver_ops.silver_orders(lines, date_rule=parse_iso)
+    return daily_revenue(iso).drop("gold_created_at")
+
+
+def customer_latest_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One current cleaned profile per customer id, stored as a table."""
+    store = new_store(spark, "customer-latest")
+    store.write(_latest(spark, landing_dir).drop("raw_record"), "silver", "customer_latest_profile")
+    return store.read("silver", "customer_latest_profile")
+
+
+def product_latest_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One current cleaned catalog entry per product id, stored as a table."""
+    store = new_store(spark, "product-latest")
+    store.write(_catalog(spark, landing_dir), "silver", "product_latest_catalog")
+    return store.read("silver", "product_latest_catalog")
+
+
+def customer_profile_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Validity intervals of every customer's cleaned profile, stored as a table."""
+    from ledgerlake.operators.upserts import customer_profile_history as history
+    store = new_store(spark, "customer-history")
+    store.write(history(read_landed(spark, landing_dir, "customer_profiles")), "silver",
+                "customer_profile_history")
+    return store.read("silver", "customer_profile_history")
+
+
+def revenue_by_category_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return analytics.revenue_by_category_month(orders, _catalog(spark, landing_dir))
+
+
+def revenue_rollup_calendar(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return analytics.revenue_rollup_calendar(orders)
+
+
+def city_tier_revenue_cube(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return analytics.city_tier_revenue_cube(orders, _latest(spark, landing_dir))
+
+
+def top_products_per_category(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return analytics.top_products_per_category(orders, _catalog(spark, landing_dir))
+
+
+def daily_revenue_moving_average(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return analytics.daily_revenue_moving_average(orders)
+
+
+def product_return_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    orders, returns = _silver(spark, landing_dir, "orders", "returns")
+    return analytics.product_return_rates(orders, returns)
+
+
+def return_reason_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    (returns,) = _silver(spark, landing_dir, "returns")
+    return analytics.return_reason_monthly(returns)
+
+
+def supplier_stock_value(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    return analytics.supplier_stock_value(_catalog(spark, landing_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, landing_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+    from ledgerlake.operators import analytics
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return analytics.customer_rfm_scores(orders, as_of)
+
+
+def customer_city_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return analytics.customer_city_rank(orders, _latest(spark, landing_dir))
+
+
+def repeat_purchase_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return analytics.repeat_purchase_gaps(orders)
+
+
+def signup_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import analytics
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return analytics.signup_cohort_retention(orders, _latest(spark, landing_dir))
+
+
+def raw_field_extract(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import raw
+    return raw.raw_field_extract(read_landed(spark, landing_dir, "customer_profiles"))
+
+
+def raw_tier_filter(spark: SparkSession, landing_dir: str, tier_value: str = "Gold") -> DataFrame:
+    from ledgerlake.operators import raw
+    return raw.raw_tier_filter(read_landed(spark, landing_dir, "customer_profiles"), tier_value)
+
+
+def raw_key_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import raw
+    return raw.raw_key_profile(read_landed(spark, landing_dir, "customer_profiles"))
+
+
+def loyalty_points_by_tier(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import raw
+    return raw.loyalty_points_by_tier(_latest(spark, landing_dir))
+
+
+def customer_tag_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import raw
+    return raw.customer_tag_counts(_latest(spark, landing_dir))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import approx
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return approx.approx_daily_distinct_customers(orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import approx
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return approx.approx_order_value_quantiles(orders)
+
+
+def approx_top_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators import approx
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return approx.approx_top_customers(orders)
+
+
+def customer_identity_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from ledgerlake.operators.identity import customer_identity_clusters as clusters
+    return clusters(read_landed(spark, landing_dir, "customer_profiles"))
