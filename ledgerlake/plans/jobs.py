@@ -493,3 +493,20 @@ def incremental_silver_orders(spark: SparkSession, landing_dir: str, files_per_s
     store = new_store(spark, "incremental-orders")
     incremental.build_incremental(store, read_landed(spark, landing_dir, "order_lines"), files_per_step)
     return incremental.incremental_table(spark, store)
+
+
+def customer_value_segments(spark: SparkSession, landing_dir: str, k: int = 4) -> DataFrame:
+    """Buying customers in k-means behaviour segments of recency, frequency and value."""
+    from ledgerlake.operators import models
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return models.customer_value_segments(orders, k)
+
+
+def return_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Return probability of every open (pending) order line from a logistic
+    model trained on closed lines; the held-out AUC is in ``held_out_auc``."""
+    from ledgerlake.operators import models
+    orders, returns = _silver(spark, landing_dir, "orders", "returns")
+    scored, auc = models.return_risk_model(orders, returns, _catalog(spark, landing_dir),
+                                           _latest(spark, landing_dir))
+    return scored.withColumn("held_out_auc", F.lit(float(auc)))
