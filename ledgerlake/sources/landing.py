@@ -18,9 +18,18 @@ LANDED_TABLES = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame that has fewer partitions than the cluster has
+    cores, so CPU-heavy cleaning uses every core. Large inputs already have
+    more splits than cores and pass through untouched; filters and column
+    pruning still reach the scan below the repartition."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """One landed table, read lazily so filters and projections reach the scan."""
-    return spark.read.parquet(f"{landing_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{landing_dir.rstrip('/')}/{name}.parquet"))
 
 
 def landed_inputs(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
