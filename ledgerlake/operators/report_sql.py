@@ -366,3 +366,47 @@ SELECT customer_id, json_extract_string(raw_record, '$.tier') AS raw_tier, src_p
 FROM customer_profiles
 WHERE json_type(raw_record, '$.tier') = 'VARCHAR' AND json_extract_string(raw_record, '$.tier') = 'Gold'
 """
+
+
+_LOADABLE = f"""
+  SELECT d.file_id, l.path, d.table_name FROM ({DISCOVER_INPUTS_SQL}) d JOIN landing_files l USING (file_id)
+  WHERE d.supported AND NOT EXISTS (
+    SELECT 1 FROM ({TABLE_NAME_COLLISIONS_SQL}) c
+    WHERE c.batch = d.batch AND c.route = d.route AND c.table_name = d.table_name)
+"""
+
+
+def _audit_row(layer: str, table: str, rows_in: str, rows_out: str) -> str:
+    return (f"SELECT {R.RUN_TS} AS run_timestamp, '{layer}' AS layer, '{table}' AS table_name, "
+            f"CAST(({rows_in}) AS BIGINT) AS rows_in, CAST(({rows_out}) AS BIGINT) AS rows_out, "
+            f"CAST(({rows_in}) - ({rows_out}) AS BIGINT) AS bad_rows")
+
+
+LOAD_BRONZE_SQL = " UNION ALL ".join(
+    _audit_row("bronze", table, q, q) for table, q in [
+        (t, f"SELECT count(*) FROM {src} WHERE src_path IN (SELECT path FROM ({_LOADABLE}) "
+            f"WHERE table_name = '{t}')")
+        for t, src in [("orders", "order_lines"), ("products", "product_catalog"),
+                       ("customers", "customer_profiles"), ("returns", "return_requests")]])
+
+LOAD_SILVER_SQL = " UNION ALL ".join(
+    _audit_row("silver", t, f"SELECT count(*) FROM {src}", f"SELECT count(*) FROM ({sql})")
+    for t, src, sql in [("orders", "order_lines", R.SILVER_ORDERS),
+                        ("products", "product_catalog", R.SILVER_PRODUCTS),
+                        ("customers", "customer_profiles", R.SILVER_CUSTOMERS),
+                        ("returns", "return_requests", R.SILVER_RETURNS)])
+
+
+def _load_gold_sql() -> str:
+    from ledgerlake.operators import gold_sql as G
+    parts = [("daily_revenue_summary", G.DAILY_REVENUE_SUMMARY_SQL),
+             ("product_performance", G.PRODUCT_PERFORMANCE_SQL),
+             ("customer_lifetime_value", G.CUSTOMER_LIFETIME_VALUE_SQL),
+             ("city_revenue_summary", G.CITY_REVENUE_SUMMARY_SQL),
+             ("return_analysis", G.RETURN_ANALYSIS_SQL)]
+    return " UNION ALL ".join(
+        _audit_row("gold", t, f"SELECT count(*) FROM ({q})", f"SELECT count(*) FROM ({q})")
+        for t, q in parts)
+
+
+LOAD_GOLD_SQL = _load_gold_sql()
