@@ -410,3 +410,134 @@ def _load_gold_sql() -> str:
 
 
 LOAD_GOLD_SQL = _load_gold_sql()
+
+
+_ORDER_FIELDS = "order_id, customer_id, product_id, quantity, unit_price, order_date, status, discount_pct"
+_PRODUCT_FIELDS = "product_id, product_name, category, cost_price, sell_price, stock_qty, supplier, is_active"
+_RETURN_FIELDS = "return_id, order_id, product_id, return_date, reason, refund_amount, status"
+
+
+def _json_object(fields: str) -> str:
+    cols = [c.strip() for c in fields.split(",")]
+    return "to_json({" + ", ".join(f"'{c}': {c}" for c in cols) + "})"
+
+
+BRONZE_ORDERS_SQL = f"""
+SELECT {_ORDER_FIELDS}, {R.file_name('src_path')} AS _source_file, 'csv' AS _file_extension,
+       {R.RUN_TS} AS _ingested_at FROM order_lines
+"""
+
+BRONZE_PRODUCTS_SQL = f"""
+SELECT {_PRODUCT_FIELDS}, {R.file_name('src_path')} AS _source_file, 'xlsx' AS _file_extension,
+       {R.RUN_TS} AS _ingested_at FROM product_catalog
+"""
+
+BRONZE_RETURNS_SQL = f"""
+SELECT {_RETURN_FIELDS}, {_json_object(_RETURN_FIELDS)} AS raw_data,
+       {R.file_name('src_path')} AS _source_file, 'txt' AS _file_extension, {R.RUN_TS} AS _ingested_at
+FROM return_requests
+"""
+
+SILVER_REJECTS_SQL = f"""
+SELECT 'orders' AS table_name, 'unit_price' AS failed_column, {_json_object(_ORDER_FIELDS)} AS raw_json
+FROM order_lines WHERE {R.number('unit_price')} IS NULL
+UNION ALL
+SELECT 'products', 'product_name', {_json_object(_PRODUCT_FIELDS)} FROM product_catalog
+WHERE {R.clean('product_name')} IS NULL
+UNION ALL
+SELECT 'customers', 'customer_id', raw_record FROM customer_profiles WHERE customer_id IS NULL
+UNION ALL
+SELECT 'returns', 'return_date', {_json_object(_RETURN_FIELDS)} FROM return_requests
+WHERE {R.parse_mdy(R.clean('return_date'))} IS NULL
+"""
+
+# Silver orders carrying src_path and landed_at.
+SILVER_ORDERS_WITH_LINEAGE = R.SILVER_ORDERS.replace(
+    "coalesce({0}, 0.0) AS discount_pct\n    FROM order_lines".format(R.number('discount_pct')),
+    "coalesce({0}, 0.0) AS discount_pct, src_path, landed_at\n    FROM order_lines".format(
+        R.number('discount_pct'))).replace(
+    "order_date, status, discount_pct,\n", "order_date, status, discount_pct, src_path, landed_at,\n", 1)
+
+INCREMENTAL_SILVER_ORDERS_SQL = f"""
+SELECT order_id, customer_id, product_id, quantity, unit_price, order_date, status, discount_pct,
+       net_revenue, src_path FROM ({SILVER_ORDERS_WITH_LINEAGE})
+"""
+
+CUSTOMER_PROFILE_HISTORY_SQL = f"""
+WITH per_landing AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, landed_at ORDER BY raw_record DESC) AS rn
+    FROM customer_profiles WHERE customer_id IS NOT NULL) WHERE rn = 1),
+cleaned AS (
+  SELECT customer_id, landed_at, {R.clean_title('full_name')} AS full_name,
+         {R.clean_lower('email')} AS email, {R.clean_title('city')} AS city,
+         {R.parse_mdy(R.clean('signup_date'))} AS signup_date, {R.clean_title('tier')} AS tier
+  FROM per_landing),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 THEN 1
+                 WHEN (lag(full_name) OVER w IS NOT DISTINCT FROM full_name)
+                  AND (lag(email) OVER w IS NOT DISTINCT FROM email)
+                  AND (lag(city) OVER w IS NOT DISTINCT FROM city)
+                  AND (lag(signup_date) OVER w IS NOT DISTINCT FROM signup_date)
+                  AND (lag(tier) OVER w IS NOT DISTINCT FROM tier) THEN 0 ELSE 1 END AS starts
+  FROM cleaned WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at))
+SELECT customer_id, row_number() OVER w AS version_no, full_name, email, city, signup_date, tier,
+       landed_at AS valid_from, lead(landed_at) OVER w AS valid_to,
+       lead(landed_at) OVER w IS NULL AS is_current
+FROM marked WHERE starts = 1 WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at)
+"""
+
+_KIND = """CASE json_type(v) WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+  WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END"""
+
+
+def _points(raw: str) -> str:
+    t = f"json_type({raw}, '$.loyalty_points')"
+    s = f"json_extract_string({raw}, '$.loyalty_points')"
+    return (f"(CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST({s} AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN CAST({s} AS DOUBLE) END)")
+
+
+RAW_FIELD_EXTRACT_SQL = f"""
+SELECT customer_id,
+       CASE WHEN json_type(raw_record, '$.email') NOT IN ('NULL') THEN json_extract_string(raw_record, '$.email') END
+         AS email,
+       CASE WHEN json_type(raw_record, '$.address.postcode') = 'VARCHAR'
+            THEN json_extract_string(raw_record, '$.address.postcode') END AS postcode,
+       {_points('raw_record')} AS loyalty_points,
+       CASE WHEN json_type(raw_record, '$.tags') = 'ARRAY' THEN CAST(json_array_length(raw_record, '$.tags') AS BIGINT) END
+         AS tag_count,
+       CASE WHEN json_type(raw_record, '$.marketing_opt_in') = 'BOOLEAN'
+            THEN CAST(json_extract_string(raw_record, '$.marketing_opt_in') AS BOOLEAN) END AS opt_in,
+       src_path
+FROM customer_profiles
+"""
+
+RAW_KEY_PROFILE_SQL = f"""
+WITH entries AS (
+  SELECT k AS key_name, json_extract(raw_record, '$."' || k || '"') AS v
+  FROM customer_profiles, unnest(json_keys(raw_record)) AS t(k))
+SELECT key_name, count(*) AS records, count(*) FILTER (WHERE json_type(v) = 'NULL') AS null_records,
+       list_sort(list(DISTINCT {_KIND})) AS kinds,
+       count(*) / CAST((SELECT count(*) FROM customer_profiles) AS DOUBLE) AS share
+FROM entries GROUP BY key_name
+"""
+
+LOYALTY_POINTS_BY_TIER_SQL = with_latest(f"""
+SELECT tier, count(*) AS customers, count(p) AS with_points,
+       coalesce(CAST(sum(CAST(p AS DECIMAL(38,6))) AS DOUBLE), 0.0) AS total_points,
+       CASE WHEN count(p) > 0 THEN coalesce(CAST(sum(CAST(p AS DECIMAL(38,6))) AS DOUBLE), 0.0) / count(p) END
+         AS avg_points
+FROM (SELECT tier, {_points('raw_record')} AS p FROM latest_profiles) GROUP BY tier
+""")
+
+CUSTOMER_TAG_COUNTS_SQL = with_latest("""
+, tags AS (
+  SELECT DISTINCT customer_id, json_extract_string(t, '$') AS tag
+  FROM latest_profiles, unnest(CASE WHEN json_type(raw_record, '$.tags') = 'ARRAY'
+                                    THEN json_extract(raw_record, '$.tags[*]') END) AS u(t)
+  WHERE json_type(t) = 'VARCHAR')
+SELECT tag, count(*) AS customers, count(*) / CAST((SELECT count(*) FROM latest_profiles) AS DOUBLE) AS share
+FROM tags GROUP BY tag
+""")
