@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -63,6 +64,23 @@ def _audit(store: Store, run_ts: dt.datetime, result: LayerResult) -> LayerResul
     return result
 
 
+def _run_concurrently(todo: dict[str, Callable[[], AuditEntry]], result: LayerResult) -> None:
+    """Build independent tables of one layer at the same time (Spark runs the
+    jobs of several threads side by side), then record their audit entries
+    in the given table order. A failing table is recorded, not raised."""
+    if not todo:
+        return
+    with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+        futures = {table: pool.submit(fn) for table, fn in todo.items()}
+    for table, fut in futures.items():
+        exc = fut.exception()
+        if exc is None:
+            result.entries.append(fut.result())
+        else:
+            log.error("%s.%s failed: %s", result.layer, table, exc)
+            result.failed[table] = str(exc)
+
+
 def load_bronze(store: Store, landed: Mapping[str, DataFrame], run_ts: dt.datetime,
                 landing_files: DataFrame | None = None,
                 tables: list[str] | None = None) -> LayerResult:
@@ -76,27 +94,28 @@ def load_bronze(store: Store, landed: Mapping[str, DataFrame], run_ts: dt.dateti
     result = LayerResult("bronze")
     ts = _ts_literal(run_ts)
     loadable = bronze_ops.loadable_files(landing_files) if landing_files is not None else None
-    for table, builder in bronze_ops.BRONZE_BUILDERS.items():
+
+    def land(table: str) -> AuditEntry:
+        rows = landed[table]
+        if loadable is not None:
+            paths = loadable.where(F.col("table_name") == table).select(F.col("path").alias("src_path"))
+            rows = rows.join(paths, "src_path", "left_semi")
+        obs = Observation(f"bronze_{table}")
+        out = bronze_ops.BRONZE_BUILDERS[table](rows, ts).observe(obs, F.count(F.lit(1)).alias("rows"))
+        store.write(out, "bronze", table)
+        n = int(obs.get["rows"])
+        note = "semi-structured route" if table in ("customers", "returns") else "structured route"
+        return AuditEntry("bronze", table, n, n, 0, note)
+
+    todo = {}
+    for table in bronze_ops.BRONZE_BUILDERS:
         if tables is not None and table not in tables:
             continue
         if table not in landed:
             result.failed[table] = "no input"
             continue
-        try:
-            rows = landed[table]
-            if loadable is not None:
-                paths = loadable.where(F.col("table_name") == table).select(
-                    F.col("path").alias("src_path"))
-                rows = rows.join(paths, "src_path", "left_semi")
-            obs = Observation(f"bronze_{table}")
-            out = builder(rows, ts).observe(obs, F.count(F.lit(1)).alias("rows"))
-            store.write(out, "bronze", table)
-            n = int(obs.get["rows"])
-            note = "semi-structured route" if table in ("customers", "returns") else "structured route"
-            result.entries.append(AuditEntry("bronze", table, n, n, 0, note))
-        except Exception as exc:
-            log.error("bronze.%s failed: %s", table, exc)
-            result.failed[table] = str(exc)
+        todo[table] = (lambda t=table: land(t))
+    _run_concurrently(todo, result)
     return _audit(store, run_ts, result)
 
 
@@ -107,26 +126,28 @@ def load_silver(store: Store, run_ts: dt.datetime,
     tables written by this run; others count as missing."""
     result = LayerResult("silver")
     ts = _ts_literal(run_ts)
+
+    def build(table: str) -> AuditEntry:
+        src = store.read("bronze", table)
+        required = silver_ops.REQUIRED_COLUMN[table]
+        typed = silver_ops.CLEANERS[table](src)
+        obs = Observation(f"silver_{table}")
+        observed = typed.observe(
+            obs, F.count(F.lit(1)).alias("rows_in"),
+            F.count_if(F.col(required).isNotNull()).alias("rows_out"))
+        kept = observed.where(F.col(required).isNotNull()).withColumn("_silver_at", ts)
+        store.write(kept, "silver", table)
+        rows_in, rows_out = int(obs.get["rows_in"]), int(obs.get["rows_out"])
+        return AuditEntry("silver", table, rows_in, rows_out, rows_in - rows_out,
+                          f"required {required}")
+
+    todo = {}
     for table in tables or SILVER_TABLES:
         if available is not None and table not in available:
             result.failed[table] = "bronze input missing or failed"
             continue
-        try:
-            src = store.read("bronze", table)
-            required = silver_ops.REQUIRED_COLUMN[table]
-            typed = silver_ops.CLEANERS[table](src)
-            obs = Observation(f"silver_{table}")
-            observed = typed.observe(
-                obs, F.count(F.lit(1)).alias("rows_in"),
-                F.count_if(F.col(required).isNotNull()).alias("rows_out"))
-            kept = observed.where(F.col(required).isNotNull()).withColumn("_silver_at", ts)
-            store.write(kept, "silver", table)
-            rows_in, rows_out = int(obs.get["rows_in"]), int(obs.get["rows_out"])
-            result.entries.append(AuditEntry("silver", table, rows_in, rows_out,
-                                             rows_in - rows_out, f"required {required}"))
-        except Exception as exc:
-            log.error("silver.%s failed: %s", table, exc)
-            result.failed[table] = str(exc)
+        todo[table] = (lambda t=table: build(t))
+    _run_concurrently(todo, result)
     return _audit(store, run_ts, result)
 
 
@@ -136,24 +157,24 @@ def load_gold(store: Store, run_ts: dt.datetime,
     """Build the five gold tables from silver tables written by this run."""
     result = LayerResult("gold")
     ts = _ts_literal(run_ts)
-    for table in tables or gold_ops.GOLD_TABLES:
+
+    def build(table: str) -> AuditEntry:
         needs = gold_ops.GOLD_INPUTS[table]
-        missing = [t for t in needs if available is not None and t not in available]
+        silver = {t: store.read("silver", t) for t in needs}
+        obs = Observation(f"gold_{table}")
+        out = gold_ops.build_gold(table, silver, ts).observe(obs, F.count(F.lit(1)).alias("rows"))
+        store.write(out, "gold", table)
+        n = int(obs.get["rows"])
+        return AuditEntry("gold", table, n, n, 0, f"from silver {', '.join(needs)}")
+
+    todo = {}
+    for table in tables or gold_ops.GOLD_TABLES:
+        missing = [t for t in gold_ops.GOLD_INPUTS[table] if available is not None and t not in available]
         if missing:
             result.failed[table] = f"silver input failed: {', '.join(missing)}"
             continue
-        try:
-            silver = {t: store.read("silver", t) for t in needs}
-            obs = Observation(f"gold_{table}")
-            out = gold_ops.build_gold(table, silver, ts).observe(
-                obs, F.count(F.lit(1)).alias("rows"))
-            store.write(out, "gold", table)
-            n = int(obs.get["rows"])
-            result.entries.append(AuditEntry("gold", table, n, n, 0,
-                                             f"from silver {', '.join(needs)}"))
-        except Exception as exc:
-            log.error("gold.%s failed: %s", table, exc)
-            result.failed[table] = str(exc)
+        todo[table] = (lambda t=table: build(t))
+    _run_concurrently(todo, result)
     return _audit(store, run_ts, result)
 
 

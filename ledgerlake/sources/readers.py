@@ -66,3 +66,38 @@ def read_customers_json(spark: SparkSession, path: str) -> DataFrame:
         F.to_json("r").alias("record"),
         "source_file",
     )
+
+
+def read_by_extension(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    """Pick the reader from a lower-cased file extension: csv, txt (pipe
+    separated), json (arrays of records), xlsx (first sheet). Any other
+    extension raises ValueError."""
+    from ledgerlake.sources.workbook import read_workbooks
+    ext = extension.lower().lstrip(".")
+    if ext == "csv":
+        return read_orders_csv(spark, path)
+    if ext == "txt":
+        return read_returns_text(spark, path)
+    if ext == "json":
+        return read_customers_json(spark, path)
+    if ext == "xlsx":
+        from ledgerlake.operators.bronze import PRODUCT_FIELDS
+        return read_workbooks(spark, path, PRODUCT_FIELDS)
+    raise ValueError(f"unsupported extension: {extension!r}")
+
+
+def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """An inbox folder listed like ``landing_files``: one row per file with
+    its path relative to ``folder``, size and modification time. Only file
+    metadata is read (the content column is pruned)."""
+    root = folder.rstrip("/")
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+               .select("path", "length", "modificationTime"))
+    local_root = root.split(":", 1)[-1] if ":" in root.split("/", 1)[0] else root
+    decoded = F.url_decode(F.regexp_replace("path", r"\+", "%2B"))
+    start = F.locate(local_root + "/", decoded) + F.lit(len(local_root) + 1)
+    rel = decoded.substr(start, F.lit(1 << 30))
+    return listing.select(
+        F.xxhash64("path").alias("file_id"), rel.alias("path"),
+        F.col("length").alias("file_size"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))

@@ -83,3 +83,25 @@ def test_file_rules(spark, path, name, ext, table, route):
     r = files.route(files.extension(n))
     row = df.select(n, files.extension(n), F.when(r.isNotNull(), files.table_name(n)), r).first()
     assert tuple(row) == (name, ext, table, route)
+
+
+def test_folder_listing_and_extension_dispatch(spark, tmp_path):
+    from ledgerlake.operators.bronze import discover_inputs
+    from ledgerlake.sources import readers
+    batch = tmp_path / "inbox" / "2024-01-01" / "batch-00-00000"
+    batch.mkdir(parents=True)
+    # Made-up landed files for the test.
+    (batch / "My File-1.CSV").write_text(
+        'order_id,customer_id,product_id,quantity,unit_price,order_date,status,discount_pct\n'
+        '1,,P1,"2",5,2024-01-01,"com,pleted",\n')
+    (batch / "notes.md").write_text("x")
+    listed = readers.list_landed_files(spark, str(tmp_path))
+    found = {r.file_name: (r.table_name, r.supported) for r in discover_inputs(listed).collect()}
+    assert found == {"My File-1.CSV": ("my_file_1", True), "notes.md": (None, False)}
+    assert {r.path for r in listed.collect()} == {"inbox/2024-01-01/batch-00-00000/My File-1.CSV",
+                                                  "inbox/2024-01-01/batch-00-00000/notes.md"}
+    rows = readers.read_by_extension(spark, str(batch / "My File-1.CSV"), ".CSV").collect()
+    assert [(r.customer_id, r.status, r.discount_pct, r.source_file) for r in rows] == [
+        ("", "com,pleted", "", "My File-1.CSV")]
+    with pytest.raises(ValueError):
+        readers.read_by_extension(spark, str(batch), "md")
