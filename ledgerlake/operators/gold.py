@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.numbers import cents, decimal_sum, from_cents, money_sum, ratio2, round2
+from ledgerlake.functions.numbers import cents, decimal_sum, from_cents, ratio2, round2
 
 GOLD_TABLES = [
     "daily_revenue_summary",
@@ -181,6 +181,3 @@ def build_gold(name: str, silver: dict[str, DataFrame], run_ts: Column | None =
         return return_analysis(silver["returns"], run_ts)
     raise ValueError(f"unknown gold table: {name}")
 
-
-__all__ = ["GOLD_TABLES", "GOLD_INPUTS", "build_gold", "daily_revenue", "product_performance",
-           "customer_lifetime_value", "city_revenue", "return_analysis", "money_sum"]

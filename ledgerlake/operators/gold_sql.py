@@ -78,3 +78,23 @@ SELECT reason, status AS return_status, count(*) AS return_count,
 FROM s_returns WHERE reason IS NOT NULL AND status IS NOT NULL
 GROUP BY reason, status
 """)
+
+
+def _preview(table: str, sql: str, keys: str) -> str:
+    return (f"SELECT '{table}' AS table_name, CAST(position AS BIGINT) AS position, row_json FROM ("
+            f"SELECT row_number() OVER (ORDER BY {keys}) AS position, to_json(g) AS row_json "
+            f"FROM ({sql}) g) WHERE position <= 3")
+
+
+def _nulls_first(cols: str) -> str:
+    return ", ".join(f"{c.strip()} ASC NULLS FIRST" for c in cols.split(","))
+
+
+PREVIEW_GOLD_TABLES_SQL = " UNION ALL ".join([
+    _preview("daily_revenue_summary", DAILY_REVENUE_SUMMARY_SQL, _nulls_first("order_date")),
+    _preview("product_performance", PRODUCT_PERFORMANCE_SQL,
+             _nulls_first("product_id, product_name, category, margin_pct, stock_qty")),
+    _preview("customer_lifetime_value", CUSTOMER_LIFETIME_VALUE_SQL,
+             _nulls_first("customer_id, full_name, city, tier, total_orders")),
+    _preview("city_revenue_summary", CITY_REVENUE_SUMMARY_SQL, _nulls_first("city")),
+])

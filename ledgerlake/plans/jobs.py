@@ -192,17 +192,6 @@ def preview_gold_tables(spark: SparkSession, landing_dir: str, run_ts: dt.dateti
     return preview_tables({t: store.read("gold", t) for t in GOLD_TABLES[:4]})
 
 
-def silver_view(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """A silver table computed on the fly from the landed rows (no writes),
-    for analytic jobs that read silver data."""
-    from ledgerlake.operators.bronze import BRONZE_SOURCES
-    landed_name = BRONZE_SOURCES[table][0]
-    return silver_ops.SILVER_BUILDERS[table](read_landed(spark, landing_dir, landed_name))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "annotations")]
-
-
 # ---------------------------------------------------------------- reports
 # These read silver data computed on the fly from the landed rows; the silver
 # transforms are narrow, so Catalyst fuses them into each report's scan.

@@ -16,6 +16,7 @@ CASES = {
     "gold_customer_lifetime_value": gold_sql.CUSTOMER_LIFETIME_VALUE_SQL,
     "gold_city_revenue": gold_sql.CITY_REVENUE_SUMMARY_SQL,
     "gold_return_analysis": gold_sql.RETURN_ANALYSIS_SQL,
+    "preview_gold_tables": gold_sql.PREVIEW_GOLD_TABLES_SQL,
 }
 CASES.update({name[:-4].lower(): getattr(report_sql, name)
               for name in dir(report_sql) if name.endswith("_SQL")})
@@ -28,4 +29,4 @@ def duck(sf001):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, duck, name):
-    assert_same(getattr(jobs, name)(spark, sf001), duck, CASES[name], json_columns=("raw_json",))
+    assert_same(getattr(jobs, name)(spark, sf001), duck, CASES[name], json_columns=("raw_json", "row_json", "raw_data"))
