@@ -3,7 +3,7 @@
 Spark has no Excel reader, so workbooks are listed with the ``binaryFile``
 source and decoded on the executors with ``mapInPandas``: each task opens
 its workbooks with ``zipfile`` and streams the sheet XML with ``iterparse``,
-so work spreads over workbooks and nothing passes through the driver.
+so work spreads over workbooks and nothing passes through the Spark driver.
 Shared strings, inline strings, numbers and booleans are supported; skipped
 cells are blank. The header row names the columns.
 """

@@ -64,3 +64,14 @@ def test_colliding_files_are_not_loaded(spark):
     result = layers.load_bronze(store, landed, T1, both)
     counts = {e.table_name: e.rows_out for e in result.entries}
     assert counts["orders"] == 0 and counts["returns"] == 7
+
+
+def test_empty_inputs_land_empty_tables(spark):
+    landed, files = landed_tables(spark)
+    empty = {k: spark.createDataFrame([], v.schema) for k, v in landed.items()}
+    store = Store(spark, fresh_folder(spark, "test-empty"))
+    result = layers.full_refresh(store, empty, T1)
+    assert result.ok
+    rows = result.audit.collect()
+    assert len(rows) == 13 and all(r.rows_in == r.rows_out == r.bad_rows == 0 for r in rows)
+    assert store.read("gold", "daily_revenue_summary").count() == 0
