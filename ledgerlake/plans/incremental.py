@@ -1,15 +1,19 @@
 """Incremental silver orders: landed files processed in landing order, each
 exactly once across stops and restarts.
 
-Each step cleans the rows of the next unprocessed files and overwrites only
-their own partitions of the output (partitioned by a hash of the file path),
-then records the files in a processed-files log. A step stopped part-way is
-redone whole on restart, and a file offered again is skipped, so the table
-never loses or doubles a file.
+The landed rows are first indexed by file in one pass (a copy partitioned
+by a hash of the file path), so each step reads only its own files'
+partitions instead of scanning every landed row again. Each step cleans the
+rows of the next unprocessed files and overwrites only their own partitions
+of the output, then records the files in a processed-files log. A step
+stopped part-way is redone whole on restart, and a file offered again is
+skipped, so the table never loses or doubles a file.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,26 @@ from ledgerlake.plans.store import Store
 
 OUTPUT = "orders_incremental"
 PROCESSED = "orders_incremental_files"
+STAGED = "orders_incremental_landed"
+
+
+def file_key(path_col: str = "src_path"):
+    """The partition key of a landed file: SHA-256 of its path, in hex."""
+    return F.sha2(F.col(path_col), 256)
+
+
+def _key(path: str) -> str:
+    return hashlib.sha256(path.encode("utf-8")).hexdigest()
+
+
+def index_by_file(store: Store, lines: DataFrame) -> DataFrame:
+    """The landed rows partitioned by file, written once per store; later
+    steps prune to the partitions of their files."""
+    if not store.is_complete("bronze", STAGED):
+        (lines.withColumn("file_key", file_key())
+         .write.mode("overwrite").partitionBy("file_key")
+         .parquet(store.path("bronze", STAGED)))
+    return store.read("bronze", STAGED)
 
 
 def _processed(store: Store) -> DataFrame | None:
@@ -37,9 +61,10 @@ def pending_files(store: Store, lines: DataFrame) -> list[str]:
 def process_files(store: Store, lines: DataFrame, files: list[str]) -> None:
     """Clean and store the rows of ``files``, then log them as processed."""
     spark = lines.sparkSession
-    batch = lines.where(F.col("src_path").isin(files))
-    out = silver_ops.silver_orders(batch, keep=["src_path"]).withColumn(
-        "file_key", F.sha2("src_path", 256))
+    keys = [_key(f) for f in files]
+    batch = lines.where(F.col("file_key").isin(keys)) if "file_key" in lines.columns else \
+        lines.where(F.col("src_path").isin(files)).withColumn("file_key", file_key())
+    out = silver_ops.silver_orders(batch, keep=["src_path", "file_key"])
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_key").parquet(store.path("silver", OUTPUT)))
     log = spark.createDataFrame([(f,) for f in files], "src_path string")
@@ -51,6 +76,7 @@ def build_incremental(store: Store, lines: DataFrame, files_per_step: int = 1,
     """Process pending files in landing order; return the files processed.
     ``max_steps`` stops early (as an interrupted run would)."""
     todo = pending_files(store, lines)
+    lines = index_by_file(store, lines)
     steps = [todo[i:i + files_per_step] for i in range(0, len(todo), files_per_step)]
     if max_steps is not None:
         steps = steps[:max_steps]
