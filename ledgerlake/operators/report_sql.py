@@ -541,3 +541,35 @@ CUSTOMER_TAG_COUNTS_SQL = with_latest("""
 SELECT tag, count(*) AS customers, count(*) / CAST((SELECT count(*) FROM latest_profiles) AS DOUBLE) AS share
 FROM tags GROUP BY tag
 """)
+
+
+def _routed(sql: str) -> str:
+    """``sql`` with each landed row table limited to rows of loadable files."""
+    for table, target in [("order_lines", "orders"), ("product_catalog", "products"),
+                          ("customer_profiles", "customers"), ("return_requests", "returns")]:
+        sql = sql.replace(
+            f"FROM {table}",
+            f"FROM (SELECT * FROM {table} WHERE src_path IN (SELECT path FROM ({_LOADABLE}) "
+            f"WHERE table_name = '{target}')) AS {table}")
+    return sql
+
+
+def _full_refresh_sql() -> str:
+    from ledgerlake.operators import gold_sql as G
+    silver = " UNION ALL ".join(
+        _audit_row("silver", t, _routed(f"SELECT count(*) FROM {src}"), _routed(f"SELECT count(*) FROM ({sql})"))
+        for t, src, sql in [("orders", "order_lines", R.SILVER_ORDERS),
+                            ("products", "product_catalog", R.SILVER_PRODUCTS),
+                            ("customers", "customer_profiles", R.SILVER_CUSTOMERS),
+                            ("returns", "return_requests", R.SILVER_RETURNS)])
+    gold = " UNION ALL ".join(
+        _audit_row("gold", t, f"SELECT count(*) FROM ({_routed(q)})", f"SELECT count(*) FROM ({_routed(q)})")
+        for t, q in [("daily_revenue_summary", G.DAILY_REVENUE_SUMMARY_SQL),
+                     ("product_performance", G.PRODUCT_PERFORMANCE_SQL),
+                     ("customer_lifetime_value", G.CUSTOMER_LIFETIME_VALUE_SQL),
+                     ("city_revenue_summary", G.CITY_REVENUE_SUMMARY_SQL),
+                     ("return_analysis", G.RETURN_ANALYSIS_SQL)])
+    return f"{LOAD_BRONZE_SQL} UNION ALL {silver} UNION ALL {gold}"
+
+
+FULL_REFRESH_SQL = _full_refresh_sql()
