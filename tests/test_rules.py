@@ -93,7 +93,8 @@ def test_folder_listing_and_extension_dispatch(spark, tmp_path):
     # Made-up landed files for the test.
     (batch / "My File-1.CSV").write_text(
         'order_id,customer_id,product_id,quantity,unit_price,order_date,status,discount_pct\n'
-        '1,,P1,"2",5,2024-01-01,"com,pleted",\n')
+        '1,,P1,"2",5,2024-01-01,"com,pleted",\n'
+        '2,NULL, P2\t,"say ""hi""","1,499.00","line\nbreak",x,5\n')
     (batch / "notes.md").write_text("x")
     listed = readers.list_landed_files(spark, str(tmp_path))
     found = {r.file_name: (r.table_name, r.supported) for r in discover_inputs(listed).collect()}
@@ -101,7 +102,10 @@ def test_folder_listing_and_extension_dispatch(spark, tmp_path):
     assert {r.path for r in listed.collect()} == {"inbox/2024-01-01/batch-00-00000/My File-1.CSV",
                                                   "inbox/2024-01-01/batch-00-00000/notes.md"}
     rows = readers.read_by_extension(spark, str(batch / "My File-1.CSV"), ".CSV").collect()
-    assert [(r.customer_id, r.status, r.discount_pct, r.source_file) for r in rows] == [
-        ("", "com,pleted", "", "My File-1.CSV")]
+    got = sorted((r.order_id, r.customer_id, r.product_id, r.quantity, r.unit_price, r.order_date,
+                  r.status, r.discount_pct, r.source_file) for r in rows)
+    assert got == [("1", "", "P1", "2", "5", "2024-01-01", "com,pleted", "", "My File-1.CSV"),
+                   ("2", "NULL", " P2\t", 'say "hi"', "1,499.00", "line\nbreak", "x", "5",
+                    "My File-1.CSV")]
     with pytest.raises(ValueError):
         readers.read_by_extension(spark, str(batch), "md")
