@@ -73,6 +73,22 @@ class Store:
         df.write.mode(mode).parquet(target)
         return target
 
+    def register(self, layer: str, table: str, schema_prefix: str = "") -> str:
+        """Expose a completely written table in the session catalog as
+        ``<prefix><layer>.<table>`` (an external Parquet table over the stored
+        folder), creating the layer schema when absent. An existing table of
+        that name is only refreshed, never dropped. Returns the name."""
+        if not self.is_complete(layer, table):
+            raise IncompleteTableError(f"{layer}.{table} is missing or incomplete")
+        schema = f"{schema_prefix}{layer}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{self.root}/{layer}'")
+        name = f"{schema}.{table}"
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.catalog.createTable(name, path=self.path(layer, table), source="parquet")
+        return name
+
     def read(self, layer: str, table: str) -> DataFrame:
         """Read a completely written table; missing or partial tables raise."""
         if not self.is_complete(layer, table):

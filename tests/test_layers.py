@@ -75,3 +75,14 @@ def test_empty_inputs_land_empty_tables(spark):
     rows = result.audit.collect()
     assert len(rows) == 13 and all(r.rows_in == r.rows_out == r.bad_rows == 0 for r in rows)
     assert store.read("gold", "daily_revenue_summary").count() == 0
+
+
+def test_register_tables_in_catalog(spark):
+    landed, files = landed_tables(spark)
+    store = Store(spark, fresh_folder(spark, "test-catalog"))
+    layers.full_refresh(store, landed, T1, files)
+    name = store.register("gold", "return_analysis", schema_prefix="t_")
+    assert name == "t_gold.return_analysis"
+    assert spark.table(name).count() == 5
+    store.register("gold", "return_analysis", schema_prefix="t_")
+    assert spark.sql("SELECT sum(return_count) FROM t_gold.return_analysis").first()[0] == 6
