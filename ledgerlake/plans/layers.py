@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -100,7 +101,7 @@ def load_bronze(store: Store, landed: Mapping[str, DataFrame], run_ts: dt.dateti
         if loadable is not None:
             paths = loadable.where(F.col("table_name") == table).select(F.col("path").alias("src_path"))
             rows = rows.join(paths, "src_path", "left_semi")
-        obs = Observation(f"bronze_{table}")
+        obs = Observation(f"bronze_{table}_{uuid.uuid4().hex[:8]}")
         out = bronze_ops.BRONZE_BUILDERS[table](rows, ts).observe(obs, F.count(F.lit(1)).alias("rows"))
         store.write(out, "bronze", table)
         n = int(obs.get["rows"])
@@ -131,7 +132,7 @@ def load_silver(store: Store, run_ts: dt.datetime,
         src = store.read("bronze", table)
         required = silver_ops.REQUIRED_COLUMN[table]
         typed = silver_ops.CLEANERS[table](src)
-        obs = Observation(f"silver_{table}")
+        obs = Observation(f"silver_{table}_{uuid.uuid4().hex[:8]}")
         observed = typed.observe(
             obs, F.count(F.lit(1)).alias("rows_in"),
             F.count_if(F.col(required).isNotNull()).alias("rows_out"))
@@ -161,7 +162,7 @@ def load_gold(store: Store, run_ts: dt.datetime,
     def build(table: str) -> AuditEntry:
         needs = gold_ops.GOLD_INPUTS[table]
         silver = {t: store.read("silver", t) for t in needs}
-        obs = Observation(f"gold_{table}")
+        obs = Observation(f"gold_{table}_{uuid.uuid4().hex[:8]}")
         out = gold_ops.build_gold(table, silver, ts).observe(obs, F.count(F.lit(1)).alias("rows"))
         store.write(out, "gold", table)
         n = int(obs.get["rows"])
