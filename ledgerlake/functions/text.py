@@ -44,19 +44,23 @@ def clean_lower(c: Column | str) -> Column:
     return F.lower(clean(c))
 
 
+# Inserted before a letter that follows a character other than a letter or
+# a space, so that initcap (which starts a word only after a space) starts a
+# word there too; removed again afterwards. U+E000 is a private-use character.
+_WORD_MARK = "\ue000 "
+
+
 def title(c: Column | str) -> Column:
     """TITLE: upper-case the first character of every run of letters and
-    lower-case the rest; other characters are unchanged."""
+    lower-case the rest; other characters are unchanged.
+
+    Built from ``regexp_replace``, ``initcap`` and ``replace`` so the rule
+    stays inside whole-stage code generation: every letter run that follows
+    a non-letter other than a space gets a word mark, ``initcap`` then
+    capitalises each word, and the marks are removed."""
     c = _col(c)
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 2147483647))),
-        ).otherwise(r),
-    )
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
+    marked = F.regexp_replace(c, r"([^\p{L} ])(?=\p{L})", "$1" + _WORD_MARK)
+    return F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit(""))
 
 
 def clean_title(c: Column | str) -> Column:
