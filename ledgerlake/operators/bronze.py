@@ -63,7 +63,7 @@ def raw_with_file_columns(record: Column, file_keys_col: Column) -> Column:
     values with their JSON types, and JSON null for keys it lacks."""
     values = F.from_json(record, "map<string,variant>")
     missing = F.array_except(file_keys_col, F.map_keys(values))
-    nulls = F.map_from_arrays(missing, F.transform(missing, lambda k: F.lit(None).cast("variant")))
+    nulls = F.map_from_arrays(missing, F.array_repeat(F.lit(None).cast("variant"), F.size(missing)))
     return F.to_json(F.map_concat(values, nulls))
 
 
