@@ -499,3 +499,13 @@ def return_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame:
     scored, auc = models.return_risk_model(orders, returns, _catalog(spark, landing_dir),
                                            _latest(spark, landing_dir))
     return scored.withColumn("held_out_auc", F.lit(float(auc)))
+
+
+def full_refresh_from_inbox(spark: SparkSession, inbox: str, store_root: str | None = None,
+                            run_ts: dt.datetime = DEFAULT_RUN_TS) -> layers.RefreshResult:
+    """The daily full refresh straight from an inbox folder of files (CSV,
+    pipe-delimited text, JSON arrays, .xlsx workbooks) into a store."""
+    from ledgerlake.sources.inbox import inbox_inputs
+    store = Store(spark, store_root) if store_root else new_store(spark, "inbox-refresh")
+    landed, listing = inbox_inputs(spark, inbox)
+    return layers.full_refresh(store, landed, run_ts, landing_files=listing)

@@ -26,8 +26,15 @@ def _text_schema(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
-def read_delimited(spark: SparkSession, path: str, fields: list[str], sep: str = ",",
-                   multiline: bool = True) -> DataFrame:
+def file_info() -> list[Column]:
+    """The decoded full path and modification time of each row's file."""
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    return [path.alias("_file_path"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_file_modified")]
+
+
+def read_delimited(spark: SparkSession, path, fields: list[str], sep: str = ",",
+                   multiline: bool = True, with_file_info: bool = False) -> DataFrame:
     """Headered delimited files with standard quoting (doubled quotes, quoted
     separators and line breaks), all fields as text. A parsed null can only
     be an empty field, so it reads as ''. ``multiline`` handles quoted line
@@ -40,34 +47,44 @@ def read_delimited(spark: SparkSession, path: str, fields: list[str], sep: str =
           .option("recursiveFileLookup", "true")
           .csv(path))
     return df.select(*[F.coalesce(F.col(f), F.lit("")).alias(f) for f in fields],
-                     source_file_name().alias("source_file"))
+                     source_file_name().alias("source_file"),
+                     *(file_info() if with_file_info else []))
 
 
-def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_orders_csv(spark: SparkSession, path, with_file_info: bool = False) -> DataFrame:
     """Order CSV files: the eight order fields as text plus ``source_file``."""
-    return read_delimited(spark, path, ORDER_FIELDS, ",")
+    return read_delimited(spark, path, ORDER_FIELDS, ",", with_file_info=with_file_info)
 
 
-def read_returns_text(spark: SparkSession, path: str) -> DataFrame:
+def read_returns_text(spark: SparkSession, path, with_file_info: bool = False) -> DataFrame:
     """Pipe-delimited return files: the seven return fields plus ``source_file``."""
-    return read_delimited(spark, path, RETURN_FIELDS, "|")
-
-
-def read_customers_json(spark: SparkSession, path: str) -> DataFrame:
-    """Files holding a JSON array of customer records: the six top-level
-    fields as text (null when absent or JSON null), the record as JSON text
-    and ``source_file``. A file is one JSON document, so each file is parsed
-    by one task; elements are then exploded into rows."""
-    docs = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-            .text(path, wholetext=True)).select("value", source_file_name().alias("source_file"))
-    elems = docs.select(F.explode(F.from_json("value", "array<variant>")).alias("r"), "source_file")
+    return read_delimited(spark, path, RETURN_FIELDS, "|", with_file_info=with_file_info)
+
+
+def read_json_records(spark: SparkSession, path, fields: list[str],
+                      with_file_info: bool = False) -> DataFrame:
+    """Files holding a JSON array of records: ``fields`` as text from each
+    record's top-level values (null when absent or JSON null), the record as
+    JSON text and ``source_file``. A file is one JSON document, so each file
+    is parsed by one task; elements are then exploded into rows."""
+    docs = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[jJ][sS][oO][nN]")
+            .text(path, wholetext=True)).select(
+        "value", source_file_name().alias("source_file"), *(file_info() if with_file_info else []))
+    extra = ["_file_path", "_file_modified"] if with_file_info else []
+    elems = docs.select(F.explode(F.from_json("value", "array<variant>")).alias("r"), "source_file", *extra)
     return elems.select(
-        *[F.try_variant_get("r", f"$.{f}", "string").alias(f) for f in CUSTOMER_FIELDS],
+        *[F.try_variant_get("r", f"$.{f}", "string").alias(f) for f in fields],
         F.to_json("r").alias("record"),
         "source_file",
+        *extra,
     )
 
 
+def read_customers_json(spark: SparkSession, path, with_file_info: bool = False) -> DataFrame:
+    """Customer JSON array files: the six customer fields, the record and ``source_file``."""
+    return read_json_records(spark, path, CUSTOMER_FIELDS, with_file_info)
+
+
 def read_by_extension(spark: SparkSession, path: str, extension: str) -> DataFrame:
     """Pick the reader from a lower-cased file extension: csv, txt (pipe
     separated), json (arrays of records), xlsx (first sheet). Any other

@@ -97,19 +97,20 @@ def sheet_rows(content: bytes) -> Iterator[list[str]]:
                 el.clear()
 
 
-def read_workbooks(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
+def read_workbooks(spark: SparkSession, path, fields: list[str], with_file_info: bool = False) -> DataFrame:
     """The first sheet of every workbook under ``path``: one row per data row
     with ``fields`` (matched to the header by name) as text and the
     workbook's file name in ``source_file``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path)
-             .select("path", "content"))
-    out_schema = ", ".join([f"`{f}` string" for f in fields] + ["source_file string"])
+             .select("path", "content", "modificationTime"))
+    out_schema = ", ".join([f"`{f}` string" for f in fields]
+                           + ["source_file string", "_file_path string", "_file_modified timestamp"])
 
     def decode(batches):
         for pdf in batches:
             rows = []
-            for file_path, content in zip(pdf["path"], pdf["content"]):
+            for file_path, content, modified in zip(pdf["path"], pdf["content"], pdf["modificationTime"]):
                 name = file_path.rsplit("/", 1)[-1]
                 it = sheet_rows(bytes(content))
                 header = next(it, None)
@@ -120,8 +121,15 @@ def read_workbooks(spark: SparkSession, path: str, fields: list[str]) -> DataFra
                     if not any(r):
                         continue
                     rows.append([r[pos[f]] if f in pos and pos[f] < len(r) else "" for f in fields]
-                                + [name])
-            yield pd.DataFrame(rows, columns=fields + ["source_file"])
+                                + [name, file_path, modified])
+            yield pd.DataFrame(rows, columns=fields + ["source_file", "_file_path", "_file_modified"])
 
     decoded = files.mapInPandas(decode, out_schema)
-    return decoded.withColumn("source_file", F.url_decode(F.regexp_replace("source_file", r"\+", "%2B")))
+
+    def decoded_name(c: str):
+        return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
+    out = decoded.withColumns({"source_file": decoded_name("source_file"),
+                               "_file_path": decoded_name("_file_path"),
+                               "_file_modified": F.col("_file_modified").cast("timestamp_ntz")})
+    keep = fields + ["source_file"] + (["_file_path", "_file_modified"] if with_file_info else [])
+    return out.select(*keep)
