@@ -1,5 +1,7 @@
 """Every job with reference SQL against that SQL on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from compare import assert_same, duck_connection
@@ -22,11 +24,22 @@ CASES.update({name[:-4].lower(): getattr(report_sql, name)
               for name in dir(report_sql) if name.endswith("_SQL")})
 
 
+# The odd tables (nulls, repeated rows and keys) are used when they sit beside
+# the scale folders.
+FOLDERS = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
-    return duck_connection(sf001)
+def ducks(data_root):
+    return {f: duck_connection(os.path.join(data_root, f)) for f in FOLDERS
+            if os.path.isdir(os.path.join(data_root, f))}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, duck, name):
-    assert_same(getattr(jobs, name)(spark, sf001), duck, CASES[name], json_columns=("raw_json", "row_json", "raw_data"))
+def test_matches_reference_sql(spark, data_root, ducks, folder, name):
+    if folder not in ducks:
+        pytest.skip(f"no {folder} tables")
+    d = os.path.join(data_root, folder)
+    assert_same(getattr(jobs, name)(spark, d), ducks[folder], CASES[name],
+                json_columns=("raw_json", "row_json", "raw_data"))
