@@ -26,6 +26,7 @@ SECOND_RUN_TS = dt.datetime(2025, 7, 2, 8, 0, 0)
 
 
 def new_store(spark: SparkSession, purpose: str) -> Store:
+    """A fresh, bootstrapped store under the shared folder."""
     store = Store(spark, fresh_folder(spark, purpose))
     layers.bootstrap(store)
     return store
@@ -233,17 +234,20 @@ def table_name_collisions(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def status_value_map(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every raw order and return status with its cleaned form and row count."""
     from ledgerlake.operators import rules
     return rules.status_value_map(read_landed(spark, landing_dir, "order_lines"),
                                   read_landed(spark, landing_dir, "return_requests"))
 
 
 def number_parse_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How every distinct raw numeric text parses as a number and an integer."""
     from ledgerlake.operators import rules
     return rules.number_parse_audit(_landed_by_name(spark, landing_dir))
 
 
 def date_parse_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How every distinct raw order, return and signup date parses."""
     from ledgerlake.operators import rules
     return rules.date_parse_audit(read_landed(spark, landing_dir, "order_lines"),
                                   read_landed(spark, landing_dir, "return_requests"),
@@ -251,31 +255,37 @@ def date_parse_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def name_title_case(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every distinct raw name, city and tier with its title-cased form."""
     from ledgerlake.operators import rules
     return rules.name_title_case(read_landed(spark, landing_dir, "customer_profiles"))
 
 
 def active_flag_map(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every distinct raw product active flag mapped to true, false or null."""
     from ledgerlake.operators import rules
     return rules.active_flag_map(read_landed(spark, landing_dir, "product_catalog"))
 
 
 def duplicate_row_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Exact repeated rows and repeated keys per landed table."""
     from ledgerlake.operators import quality
     return quality.duplicate_row_report(_landed_by_name(spark, landing_dir))
 
 
 def column_quality_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Nulls, blanks, cleaned-away values, distinct values and lengths per column."""
     from ledgerlake.operators import quality
     return quality.column_quality_profile(_landed_by_name(spark, landing_dir))
 
 
 def file_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per orders file: rejected lines, lost dates, defaulted quantities and customers."""
     from ledgerlake.operators import quality
     return quality.file_quality_report(read_landed(spark, landing_dir, "order_lines"))
 
 
 def late_arrival_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per orders file: lines landing more than a day after their order date."""
     from ledgerlake.operators import quality
     return quality.late_arrival_report(read_landed(spark, landing_dir, "order_lines"))
 
@@ -289,24 +299,28 @@ def silver_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def orphan_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Silver returns whose order id no silver order line carries."""
     from ledgerlake.operators import quality
     returns, orders = _silver(spark, landing_dir, "returns", "orders")
     return quality.orphan_returns(returns, orders)
 
 
 def unknown_product_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Order lines per product id missing from the silver catalog."""
     from ledgerlake.operators import quality
     orders, products = _silver(spark, landing_dir, "orders", "products")
     return quality.unknown_product_lines(orders, products)
 
 
 def unknown_customer_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Order lines per customer id without a silver customer record."""
     from ledgerlake.operators import quality
     orders, customers = _silver(spark, landing_dir, "orders", "customers")
     return quality.unknown_customer_lines(orders, customers)
 
 
 def customers_without_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers on file who never placed an order line."""
     from ledgerlake.operators import quality
     (customers,) = _silver(spark, landing_dir, "customers", keep=["landed_at"])
     (orders,) = _silver(spark, landing_dir, "orders")
@@ -314,12 +328,14 @@ def customers_without_orders(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def refund_over_line_value(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Returns refunding more than the value of the lines they refund."""
     from ledgerlake.operators import quality
     returns, orders = _silver(spark, landing_dir, "returns", "orders")
     return quality.refund_over_line_value(returns, orders)
 
 
 def conflicting_customer_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer ids whose cleaned records disagree."""
     from ledgerlake.operators import quality
     (customers,) = _silver(spark, landing_dir, "customers")
     return quality.conflicting_customer_records(customers)
@@ -358,120 +374,141 @@ def customer_profile_history(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def revenue_by_category_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly lines, orders, units and revenue per current catalog category."""
     from ledgerlake.operators import analytics
     (orders,) = _silver(spark, landing_dir, "orders")
     return analytics.revenue_by_category_month(orders, _catalog(spark, landing_dir))
 
 
 def revenue_rollup_calendar(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Revenue, lines and distinct orders per day, month, year and in total."""
     from ledgerlake.operators import analytics
     (orders,) = _silver(spark, landing_dir, "orders")
     return analytics.revenue_rollup_calendar(orders)
 
 
 def city_tier_revenue_cube(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Buyers, orders and revenue by city and tier with every subtotal."""
     from ledgerlake.operators import analytics
     (orders,) = _silver(spark, landing_dir, "orders")
     return analytics.city_tier_revenue_cube(orders, _latest(spark, landing_dir))
 
 
 def top_products_per_category(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ten best-selling products by revenue in each category."""
     from ledgerlake.operators import analytics
     (orders,) = _silver(spark, landing_dir, "orders")
     return analytics.top_products_per_category(orders, _catalog(spark, landing_dir))
 
 
 def daily_revenue_moving_average(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Daily revenue with its trailing seven-day sum and average."""
     from ledgerlake.operators import analytics
     (orders,) = _silver(spark, landing_dir, "orders")
     return analytics.daily_revenue_moving_average(orders)
 
 
 def product_return_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lines, units, matching returns, refunds and return rate per product."""
     from ledgerlake.operators import analytics
     orders, returns = _silver(spark, landing_dir, "orders", "returns")
     return analytics.product_return_rates(orders, returns)
 
 
 def return_reason_monthly(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly returns, approved returns and refunds per case-folded reason."""
     from ledgerlake.operators import analytics
     (returns,) = _silver(spark, landing_dir, "returns")
     return analytics.return_reason_monthly(returns)
 
 
 def supplier_stock_value(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stock units and their cost and list value per supplier."""
     from ledgerlake.operators import analytics
     return analytics.supplier_stock_value(_catalog(spark, landing_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, landing_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Recency, frequency and monetary quintile scores per identified buyer."""
     from ledgerlake.operators import analytics
     (orders,) = _silver(spark, landing_dir, "orders")
     return analytics.customer_rfm_scores(orders, as_of)
 
 
 def customer_city_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The five highest-value customers of each city, ties sharing a rank."""
     from ledgerlake.operators import analytics
     (orders,) = _silver(spark, landing_dir, "orders")
     return analytics.customer_city_rank(orders, _latest(spark, landing_dir))
 
 
 def repeat_purchase_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Distinct order days and the gaps between them per returning customer."""
     from ledgerlake.operators import analytics
     (orders,) = _silver(spark, landing_dir, "orders")
     return analytics.repeat_purchase_gaps(orders)
 
 
 def signup_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of each monthly signup cohort buying in each later month."""
     from ledgerlake.operators import analytics
     (orders,) = _silver(spark, landing_dir, "orders")
     return analytics.signup_cohort_retention(orders, _latest(spark, landing_dir))
 
 
 def raw_field_extract(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed top-level and nested fields of every raw customer record."""
     from ledgerlake.operators import raw
     return raw.raw_field_extract(read_landed(spark, landing_dir, "customer_profiles"))
 
 
 def raw_tier_filter(spark: SparkSession, landing_dir: str, tier_value: str = "Gold") -> DataFrame:
+    """Customer records whose raw tier is exactly the given text."""
     from ledgerlake.operators import raw
     return raw.raw_tier_filter(read_landed(spark, landing_dir, "customer_profiles"), tier_value)
 
 
 def raw_key_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How often each top-level key of the raw records occurs, is null, and its JSON kinds."""
     from ledgerlake.operators import raw
     return raw.raw_key_profile(read_landed(spark, landing_dir, "customer_profiles"))
 
 
 def loyalty_points_by_tier(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loyalty points of each customer's latest record per cleaned tier."""
     from ledgerlake.operators import raw
     return raw.loyalty_points_by_tier(_latest(spark, landing_dir))
 
 
 def customer_tag_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers per marketing tag of their latest raw record."""
     from ledgerlake.operators import raw
     return raw.customer_tag_counts(_latest(spark, landing_dir))
 
 
 def approx_daily_distinct_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per order day."""
     from ledgerlake.operators import approx
     (orders,) = _silver(spark, landing_dir, "orders")
     return approx.approx_daily_distinct_customers(orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of order value."""
     from ledgerlake.operators import approx
     (orders,) = _silver(spark, landing_dir, "orders")
     return approx.approx_order_value_quantiles(orders)
 
 
 def approx_top_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer ids carrying at least one percent of all order lines."""
     from ledgerlake.operators import approx
     (orders,) = _silver(spark, landing_dir, "orders")
     return approx.approx_top_customers(orders)
 
 
 def customer_identity_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer ids linked into one person through shared e-mails or phones."""
     from ledgerlake.operators.identity import customer_identity_clusters as clusters
     return clusters(read_landed(spark, landing_dir, "customer_profiles"))
 
