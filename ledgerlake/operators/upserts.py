@@ -67,24 +67,39 @@ def customer_latest_profile(profiles: DataFrame) -> DataFrame:
     return latest_profiles(customer_state(profiles), customer_versions(profiles))
 
 
-def product_latest_catalog(catalog: DataFrame) -> DataFrame:
-    """One current cleaned catalog entry per product id, the latest landed row
-    winning (ties to the greatest raw texts)."""
-    usable = catalog.where(silver_ops.text.strip("product_id") != "")
+def product_file_state(catalog: DataFrame) -> DataFrame:
+    """Mergeable per (product id, workbook) state: the workbook's winning raw
+    row and its row count. Keyed by workbook, so merging a workbook twice
+    changes nothing."""
+    usable = catalog.where((silver_ops.text.strip("product_id") != "")
+                           & silver_ops.text.clean("product_name").isNotNull())
     winner = F.struct("landed_at", *PRODUCT_RAW_FIELDS)
-    state = usable.where(silver_ops.text.clean("product_name").isNotNull()).groupBy("product_id").agg(
+    return usable.groupBy("product_id", "src_path").agg(
         F.max(winner).alias("winner"), F.count(F.lit(1)).alias("rows_seen"))
-    flat = state.select("product_id", "winner.*", "rows_seen")
-    cleaned = silver_ops.clean_products(flat, keep=["rows_seen", "landed_at"])
-    return cleaned.select(*silver_ops.PRODUCT_COLUMNS, F.col("rows_seen").cast("long"), "landed_at")
 
 
 def merge_product_state(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert raw product winners; ``rows_seen`` adds up, so a workbook must
-    be merged once (the stored job records merged workbooks)."""
+    """Upsert workbook states: new products are inserted, later rows win,
+    and a workbook merged again replaces its own (identical) state."""
     both = current.unionByName(incoming)
-    return both.groupBy("product_id").agg(F.max("winner").alias("winner"),
-                                          F.sum("rows_seen").alias("rows_seen"))
+    return both.groupBy("product_id", "src_path").agg(F.max("winner").alias("winner"),
+                                                      F.max("rows_seen").alias("rows_seen"))
+
+
+def latest_catalog(state: DataFrame) -> DataFrame:
+    """The current cleaned catalog entry per product id from merged state."""
+    per_product = state.groupBy("product_id").agg(F.max("winner").alias("winner"),
+                                                  F.sum("rows_seen").alias("rows_seen"))
+    flat = per_product.select("product_id", "winner.*", "rows_seen")
+    cleaned = silver_ops.clean_products(flat, keep=["rows_seen", "landed_at"])
+    return cleaned.select(*silver_ops.PRODUCT_COLUMNS, F.col("rows_seen").cast("long"), "landed_at")
+
+
+def product_latest_catalog(catalog: DataFrame) -> DataFrame:
+    """One current cleaned catalog entry per product id, the latest landed row
+    winning (ties to the greatest raw texts). Rows without a product id or
+    name are ignored."""
+    return latest_catalog(product_file_state(catalog))
 
 
 def customer_profile_history(profiles: DataFrame) -> DataFrame:
@@ -111,3 +126,38 @@ def customer_profile_history(profiles: DataFrame) -> DataFrame:
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def merge_history(history: DataFrame, new_profiles: DataFrame) -> DataFrame:
+    """Merge profile rows landed after everything in ``history`` into it:
+    each affected customer's current version is re-opened, followed by the
+    new landings, and versions are re-derived, so a superseded version gets
+    its ``valid_to`` and unchanged landings add nothing. Customers without
+    new rows keep their rows untouched."""
+    incoming = new_profiles.where(F.col("customer_id").isNotNull())
+    touched = incoming.select("customer_id").distinct()
+    old = history.join(touched, "customer_id", "left_semi")
+    keep = history.join(touched, "customer_id", "left_anti")
+    closed = old.where(~F.col("is_current"))
+    current = old.where(F.col("is_current")).select(
+        "customer_id", F.col("valid_from").alias("landed_at"), *CUSTOMER_FIELDS,
+        F.col("version_no").alias("_base"))
+    per_landing = incoming.groupBy("customer_id", "landed_at").agg(
+        F.max(F.struct("raw_record", *CUSTOMER_FIELDS)).alias("w"))
+    new_rows = silver_ops.clean_customers(per_landing.select("customer_id", "landed_at", "w.*"),
+                                          keep=["landed_at"]).withColumn("_base", F.lit(None).cast("long"))
+    rows = current.unionByName(new_rows)
+    w = Window.partitionBy("customer_id").orderBy("landed_at")
+    same = F.lit(True)
+    for c in CUSTOMER_FIELDS:
+        same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
+    starts = rows.withColumn("_starts", (F.row_number().over(w) == 1) | ~same).where("_starts")
+    base = F.max("_base").over(Window.partitionBy("customer_id"))
+    first_no = F.coalesce(base, F.lit(1)).cast("long")
+    numbered = starts.withColumn("version_no", first_no + F.row_number().over(w) - 1)
+    valid_to = F.lead("landed_at").over(w)
+    reopened = numbered.select(
+        "customer_id", F.col("version_no").cast("long").alias("version_no"), *CUSTOMER_FIELDS,
+        F.col("landed_at").alias("valid_from"), valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"))
+    return keep.unionByName(closed).unionByName(reopened)

@@ -85,3 +85,36 @@ def test_identity_clusters_match_brute_force(spark):
     for root in want.values():
         sizes[root] = sizes.get(root, 0) + 1
     assert got == {c: (root, sizes[root]) for c, root in want.items()}
+
+
+PRODUCT_SCHEMA = ("product_id string, product_name string, category string, cost_price string, "
+                  "sell_price string, stock_qty string, supplier string, is_active string, "
+                  "src_path string, landed_at timestamp_ntz")
+
+
+def test_product_merges_are_idempotent_and_equal_one_pass(spark):
+    # Made-up workbook rows: P1 changes price in a later workbook, one row repeats.
+    rows = [("P1", "Lamp", "Home", "5", "9", "3", "S", "Yes", "w1", dt.datetime(2024, 1, 1)),
+            ("P1", "Lamp", "Home", "5", "9", "3", "S", "Yes", "w1", dt.datetime(2024, 1, 1)),
+            ("P2", "Desk", "Home", "50", "0", "", "S", "No", "w1", dt.datetime(2024, 1, 1)),
+            ("P1", "Lamp", "Home", "6", "12", "4", "S", "Yes", "w2", dt.datetime(2024, 2, 1)),
+            (" ", "Nothing", "Home", "1", "2", "3", "S", "Yes", "w2", dt.datetime(2024, 2, 1)),
+            ("P3", "NULL", "Home", "1", "2", "3", "S", "Yes", "w2", dt.datetime(2024, 2, 1))]
+    df = spark.createDataFrame(rows, PRODUCT_SCHEMA)
+    one_pass = sorted(upserts.product_latest_catalog(df).collect())
+    state = upserts.product_file_state(df.where("src_path = 'w1'"))
+    for wb in ("w2", "w1", "w2"):
+        state = upserts.merge_product_state(state, upserts.product_file_state(df.where(f"src_path = '{wb}'")))
+    assert sorted(upserts.latest_catalog(state).collect()) == one_pass
+    got = {r.product_id: (r.sell_price, r.rows_seen, r.margin_pct) for r in one_pass}
+    assert got == {"P1": (12.0, 3, 50.0), "P2": (0.0, 1, None)}
+
+
+def test_history_merge_file_by_file_equals_one_pass(spark):
+    rows = _rows(spark, RECORDS)
+    one_pass = sorted(upserts.customer_profile_history(rows).collect())
+    days = sorted({r[4] for r in RECORDS})
+    history = upserts.customer_profile_history(rows.where(f"src_path = 'f{days[0]}'"))
+    for day in days[1:]:
+        history = upserts.merge_history(history, rows.where(f"src_path = 'f{day}'"))
+    assert sorted(history.collect()) == one_pass
