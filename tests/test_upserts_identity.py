@@ -118,3 +118,21 @@ def test_history_merge_file_by_file_equals_one_pass(spark):
     for day in days[1:]:
         history = upserts.merge_history(history, rows.where(f"src_path = 'f{day}'"))
     assert sorted(history.collect()) == one_pass
+
+
+def test_stored_upserts_file_by_file(spark):
+    from ledgerlake.plans import upsert_store
+    from ledgerlake.plans.store import Store, fresh_folder
+    rows = _rows(spark, RECORDS)
+    store = Store(spark, fresh_folder(spark, "test-upserts"))
+    days = sorted({r[4] for r in RECORDS})
+    for day in days:
+        part = rows.where(f"src_path = 'f{day}'")
+        upsert_store.upsert_customer_profiles(store, part)
+        history = upsert_store.append_profile_history(store, part)
+    # Offering the last file again changes nothing.
+    current = upsert_store.upsert_customer_profiles(store, rows.where(f"src_path = 'f{days[-1]}'"))
+    want = upserts.customer_latest_profile(rows).drop("raw_record")
+    assert sorted(current.collect()) == sorted(want.collect())
+    assert sorted(history.collect()) == sorted(upserts.customer_profile_history(rows).collect())
+    assert upsert_store.VersionedTable(store, "customer_state").latest_version() == len(days) + 1
