@@ -351,26 +351,27 @@ def orders_iso_date_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def customer_latest_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One current cleaned profile per customer id, stored as a table."""
+    """Merge the landed customer records into a stored current-profile table
+    (one profile per customer id, latest landed record winning)."""
+    from ledgerlake.plans.upsert_store import upsert_customer_profiles
     store = new_store(spark, "customer-latest")
-    store.write(_latest(spark, landing_dir).drop("raw_record"), "silver", "customer_latest_profile")
-    return store.read("silver", "customer_latest_profile")
+    return upsert_customer_profiles(store, read_landed(spark, landing_dir, "customer_profiles"))
 
 
 def product_latest_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One current cleaned catalog entry per product id, stored as a table."""
+    """Merge the landed workbook rows into a stored current-catalog table
+    (one entry per product id, latest landed row winning)."""
+    from ledgerlake.plans.upsert_store import upsert_product_catalog
     store = new_store(spark, "product-latest")
-    store.write(_catalog(spark, landing_dir), "silver", "product_latest_catalog")
-    return store.read("silver", "product_latest_catalog")
+    return upsert_product_catalog(store, read_landed(spark, landing_dir, "product_catalog"))
 
 
 def customer_profile_history(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Validity intervals of every customer's cleaned profile, stored as a table."""
-    from ledgerlake.operators.upserts import customer_profile_history as history
+    """Merge the landed customer records into a stored history of validity
+    intervals, one row per version of each cleaned profile."""
+    from ledgerlake.plans.upsert_store import append_profile_history
     store = new_store(spark, "customer-history")
-    store.write(history(read_landed(spark, landing_dir, "customer_profiles")), "silver",
-                "customer_profile_history")
-    return store.read("silver", "customer_profile_history")
+    return append_profile_history(store, read_landed(spark, landing_dir, "customer_profiles"))
 
 
 def revenue_by_category_month(spark: SparkSession, landing_dir: str) -> DataFrame:
