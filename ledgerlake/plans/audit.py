@@ -44,14 +44,22 @@ class AuditLog:
 
     def ensure(self) -> None:
         """Create the audit table when absent."""
+        if getattr(self.store, "_next_log_id", None) is not None:
+            return
         if not self.store.is_complete("audit", AUDIT_TABLE):
             empty = self.store.spark.createDataFrame([], AUDIT_SCHEMA)
             self.store.write(empty, "audit", AUDIT_TABLE, mode="append")
+            self.store._next_log_id = 1
 
     def table(self) -> DataFrame:
         return self.store.read("audit", AUDIT_TABLE)
 
     def _next_id(self) -> int:
+        """The next log_id. Read from the table once per store object and then
+        counted in memory, as a store has one writer at a time."""
+        cached = getattr(self.store, "_next_log_id", None)
+        if cached is not None:
+            return cached
         top = self.table().agg(F.max("log_id")).first()[0]
         return int(top or 0) + 1
 
@@ -65,6 +73,7 @@ class AuditLog:
                  int(e.bad_rows), e.notes) for i, e in enumerate(entries)]
         df = self.store.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1)
         self.store.write(df, "audit", AUDIT_TABLE, mode="append")
+        self.store._next_log_id = first + len(entries)
         return first, first + len(entries) - 1
 
     def report(self) -> DataFrame:

@@ -60,6 +60,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Next audit log_id once known; a store object has one writer.
+        self._next_log_id: int | None = None
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
