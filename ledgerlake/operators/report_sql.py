@@ -573,3 +573,42 @@ def _full_refresh_sql() -> str:
 
 
 FULL_REFRESH_SQL = _full_refresh_sql()
+
+
+def _audit_report_sql() -> str:
+    from ledgerlake.operators import gold_sql as G
+    bronze_src = [("orders", "order_lines", "structured route"),
+                  ("products", "product_catalog", "structured route"),
+                  ("customers", "customer_profiles", "semi-structured route"),
+                  ("returns", "return_requests", "semi-structured route")]
+    silver_src = [("orders", "order_lines", R.SILVER_ORDERS, "unit_price"),
+                  ("products", "product_catalog", R.SILVER_PRODUCTS, "product_name"),
+                  ("customers", "customer_profiles", R.SILVER_CUSTOMERS, "customer_id"),
+                  ("returns", "return_requests", R.SILVER_RETURNS, "return_date")]
+    gold_src = [("daily_revenue_summary", G.DAILY_REVENUE_SUMMARY_SQL, "orders"),
+                ("product_performance", G.PRODUCT_PERFORMANCE_SQL, "products, orders"),
+                ("customer_lifetime_value", G.CUSTOMER_LIFETIME_VALUE_SQL, "customers, orders, returns"),
+                ("city_revenue_summary", G.CITY_REVENUE_SUMMARY_SQL, "customers, orders"),
+                ("return_analysis", G.RETURN_ANALYSIS_SQL, "returns")]
+    rows = []
+    for t, src, note in bronze_src:
+        n = _routed(f"SELECT count(*) FROM {src}")
+        rows.append(("bronze", t, n, n, note))
+    for t, src, sql, req in silver_src:
+        rows.append(("silver", t, _routed(f"SELECT count(*) FROM {src}"),
+                     _routed(f"SELECT count(*) FROM ({sql})"), f"required {req}"))
+    for t, sql, needs in gold_src:
+        n = f"SELECT count(*) FROM ({_routed(sql)})"
+        rows.append(("gold", t, n, n, f"from silver {needs}"))
+    parts = []
+    for run, ts in ((0, R.RUN_TS), (1, "TIMESTAMP '2025-07-02 08:00:00'")):
+        for i, (layer, t, rows_in, rows_out, note) in enumerate(rows, start=1):
+            parts.append(
+                f"SELECT CAST({run * len(rows) + i} AS BIGINT) AS log_id, {ts} AS run_timestamp, "
+                f"'{layer}' AS layer, '{t}' AS table_name, CAST(({rows_in}) AS BIGINT) AS rows_in, "
+                f"CAST(({rows_out}) AS BIGINT) AS rows_out, "
+                f"CAST(({rows_in}) - ({rows_out}) AS BIGINT) AS bad_rows, '{note}' AS notes")
+    return " UNION ALL ".join(parts)
+
+
+AUDIT_REPORT_SQL = _audit_report_sql()
