@@ -18,13 +18,22 @@ LANDED_TABLES = {
 }
 
 
+# Inputs read in at most this many splits (about 512 MB with Spark's default
+# 128 MB splits) are small enough to spread over more tasks cheaply.
+SMALL_INPUT_SPLITS = 4
+# Most tasks a small input is spread over.
+SPREAD_TASKS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame that has fewer partitions than the cluster has
-    cores, so CPU-heavy cleaning uses every core. Large inputs already have
-    more splits than cores and pass through untouched; filters and column
+    """Round-robin a small input (a file or two read in a few splits) over up
+    to SPREAD_TASKS tasks, so CPU-heavy cleaning does not run on one or two
+    cores. Larger inputs already have a split per block and pass through
+    untouched, so no big table is ever reshuffled here; filters and column
     pruning still reach the scan below the repartition."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_TASKS)
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(target) if splits <= SMALL_INPUT_SPLITS and splits < target else df
 
 
 def read_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
