@@ -1,5 +1,6 @@
 """Streams and incremental loads survive a stop and restart."""
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
@@ -56,3 +57,31 @@ def test_incremental_stop_and_restart(spark):
     got = incremental.incremental_table(spark, store).drop("src_path")
     want = silver.silver_orders(lines)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_line_updates_an_earlier_day(spark):
+    # Made-up lines: the second file lands a month later with a line for the first file's day.
+    schema = ("order_id string, customer_id string, product_id string, quantity string, unit_price string, "
+              "order_date string, status string, discount_pct string, src_path string, landed_at timestamp_ntz")
+    f1 = [("A1", "C1", "P1", "1", "10", "2024-01-05", "completed", "", "in/1/orders.csv", dt.datetime(2024, 1, 6)),
+          ("A2", "C2", "P1", "2", "5", "2024-01-06", "cancelled", "", "in/1/orders.csv", dt.datetime(2024, 1, 6))]
+    f2 = [("A3", "C3", "P2", "1", "7.5", "05-01-2024", "completed", "", "in/2/orders.csv", dt.datetime(2024, 2, 9)),
+          ("A1", "C1", "P1", "1", "10", "2024-01-05", "completed", "", "in/2/orders.csv", dt.datetime(2024, 2, 9))]
+    root = f"{shared_folder(spark)}/test-late-{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame(f1, schema).write.parquet(f"{root}/landing/f1")
+    stream.run_to_end(stream.start_daily_revenue(stream.order_line_stream(spark, f"{root}/landing/*"),
+                                                 f"{root}/log", f"{root}/cp"))
+    before = {r.order_date: r.gross_revenue for r in stream.daily_revenue_from_changelog(spark, f"{root}/log").collect()}
+    spark.createDataFrame(f2, schema).write.parquet(f"{root}/landing/f2")
+    stream.run_to_end(stream.start_daily_revenue(stream.order_line_stream(spark, f"{root}/landing/*"),
+                                                 f"{root}/log", f"{root}/cp"))
+    after = {r.order_date: (r.total_orders, r.gross_revenue, r.completed_revenue, r.cancelled_orders)
+             for r in stream.daily_revenue_from_changelog(spark, f"{root}/log").collect()}
+    assert before[dt.date(2024, 1, 5)] == 10.0
+    assert after[dt.date(2024, 1, 5)] == (2, 27.5, 27.5, 0)
+    assert after[dt.date(2024, 1, 6)] == (1, 10.0, 0.0, 1)
+    dedup = stream.start_dedup_lines(stream.order_line_stream(spark, f"{root}/landing/*"),
+                                     f"{root}/dlog", f"{root}/dcp")
+    stream.run_to_end(dedup)
+    copies = stream.dedup_lines_from_changelog(spark, f"{root}/dlog")
+    assert copies.count() == 4 and copies.agg(F.sum("copies")).first()[0] == 4
