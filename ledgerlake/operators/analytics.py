@@ -225,16 +225,28 @@ def customer_rfm_scores(orders: DataFrame, as_of: str = "2025-01-01") -> DataFra
 
 
 def customer_city_rank(orders: DataFrame, latest: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` highest-value customers of each city; ties share a rank."""
+    """The ``k`` highest-value customers of each city; ties share a rank and
+    the next rank is skipped.
+
+    A customer's rank is 1 + the number of customers of its city with a
+    strictly greater value, so only a city's top ``k`` distinct values can
+    qualify. Those are found with a salted top-k over distinct (city, value)
+    rows, ranked from their customer counts, and joined back to the
+    customers; no task ever sorts a whole city, however many customers tie."""
     values = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_lines"),
                                                F.sum(cents("net_revenue")).alias("_cents"))
-    people = latest.where(F.col("city").isNotNull()).select("customer_id", "city").join(
-        values, "customer_id", "left")
-    order = [F.coalesce(F.col("_cents"), F.lit(0)).desc()]
-    ranked = top_k_per_group(people, "city", order, k, rank_fn=F.rank, salt_key="customer_id")
+    people = (latest.where(F.col("city").isNotNull()).select("customer_id", "city")
+              .join(values, "customer_id", "left")
+              .withColumn("_c", F.coalesce(F.col("_cents"), F.lit(0))))
+    per_value = people.groupBy("city", "_c").agg(F.count(F.lit(1)).alias("_n"))
+    top_values = top_k_per_group(per_value, "city", [F.col("_c").desc()], k, salt_key="_c")
+    w = Window.partitionBy("city").orderBy(F.col("_c").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked_values = (top_values.withColumn("rank", F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1)
+                     .where(F.col("rank") <= k).select("city", "_c", "rank"))
+    ranked = people.join(ranked_values, ["city", "_c"])
     return ranked.select(
-        "city", "customer_id", F.col("_rank").cast("int").alias("rank"),
-        from_cents(F.coalesce(F.col("_cents"), F.lit(0))).alias("value"),
+        "city", "customer_id", F.col("rank").cast("int"),
+        from_cents(F.col("_c")).alias("value"),
         F.coalesce(F.col("_lines"), F.lit(0)).cast("long").alias("lines"))
 
 
