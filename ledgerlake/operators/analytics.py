@@ -80,13 +80,17 @@ def revenue_by_category_month(orders: DataFrame, catalog: DataFrame) -> DataFram
 
 def revenue_rollup_calendar(orders: DataFrame) -> DataFrame:
     """Revenue, lines and distinct orders per day, month, year and in total."""
-    dated = orders.where(F.col("order_date").isNotNull()).select(
-        F.year("order_date").alias("year"), F.month("order_date").alias("month"),
-        F.col("order_date").cast("date").alias("day"), "order_id", "net_revenue")
+    # Lines are first reduced to one row per (day, order), so the rollup
+    # expands orders rather than lines.
+    per_order = (orders.where(F.col("order_date").isNotNull())
+                 .groupBy(F.col("order_date").cast("date").alias("day"), "order_id")
+                 .agg(F.count(F.lit(1)).alias("_lines"), F.sum(cents("net_revenue")).alias("_cents")))
+    dated = per_order.select(F.year("day").alias("year"), F.month("day").alias("month"), "day",
+                             "order_id", "_lines", "_cents")
     agg = dated.rollup("year", "month", "day").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        _revenue().alias("revenue"),
+        F.sum("_lines").cast("long").alias("lines"),
+        from_cents(F.coalesce(F.sum("_cents"), F.lit(0))).alias("revenue"),
         F.grouping_id().alias("_gid"),
     )
     level = (F.when(F.col("_gid") == 0, "day").when(F.col("_gid") == 1, "month")
@@ -97,11 +101,14 @@ def revenue_rollup_calendar(orders: DataFrame) -> DataFrame:
 def city_tier_revenue_cube(orders: DataFrame, latest: DataFrame) -> DataFrame:
     """Buyers, orders and revenue by city and tier with every subtotal."""
     profiles = latest.select("customer_id", "city", "tier")
-    lines = orders.join(profiles, "customer_id")
+    # Lines are first reduced to one row per (customer, order): the cube then
+    # expands and shuffles orders, not lines.
+    per_order = orders.groupBy("customer_id", "order_id").agg(F.sum(cents("net_revenue")).alias("_cents"))
+    lines = per_order.join(profiles, "customer_id")
     agg = lines.cube("city", "tier").agg(
         F.count_distinct("customer_id").alias("buyers"),
         F.count_distinct("order_id").alias("orders"),
-        _revenue().alias("revenue"),
+        from_cents(F.coalesce(F.sum("_cents"), F.lit(0))).alias("revenue"),
         F.grouping_id().alias("_gid"),
     )
     grouping = (F.when(F.col("_gid") == 0, "city_tier").when(F.col("_gid") == 1, "city")
