@@ -17,7 +17,7 @@ def number(c: Column | str) -> Column:
     number, else null. Values too large for a double are null as well."""
     s = strip(c)
     d = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return F.when(F.abs(d) != F.lit(float("inf")), d)
 
 
 def as_integer(num: Column) -> Column:
