@@ -43,7 +43,11 @@ def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
     rows into one task: a range-partitioned sort numbers rows within each
     partition, and per-partition row counts (one small row per partition)
     give the offsets."""
-    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # Persisted so the sort runs once for both the per-partition counts and
+    # the numbering. The order is strict and the range bounds are fixed once
+    # per plan, so a partition recomputed after a lost executor gets the
+    # same ids.
+    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).persist()
     ids = ids.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -217,13 +221,17 @@ def customer_rfm_scores(orders: DataFrame, as_of: str = "2025-01-01") -> DataFra
         F.datediff(F.lit(as_of).cast("date"), F.col("_last").cast("date")).alias("recency_days"),
         F.col("frequency").cast("long"),
         from_cents(F.col("_cents")).alias("monetary"), "_cents")
+    # One row per customer, kept once; each score ranks it on its own.
+    base = base.persist()
     total = base.count()
     scored = base
     for name, order in (("r_score", [F.col("recency_days").desc(), F.col("customer_id")]),
                         ("f_score", [F.col("frequency").asc(), F.col("customer_id")]),
                         ("m_score", [F.col("_cents").asc(), F.col("customer_id")])):
-        scored = global_rank(scored, order).withColumn(
-            name, ntile_of_rank(F.col("_rank"), F.lit(total), 5)).drop("_rank")
+        keys = base.select("customer_id", "recency_days", "frequency", "_cents")
+        ranked = global_rank(keys, order).select(
+            "customer_id", ntile_of_rank(F.col("_rank"), F.lit(total), 5).alias(name))
+        scored = scored.join(ranked, "customer_id")
     return scored.select(
         "customer_id", F.col("recency_days").cast("int"), "frequency", "monetary",
         F.col("r_score").cast("int"), F.col("f_score").cast("int"), F.col("m_score").cast("int"),
