@@ -55,9 +55,10 @@ def start_silver_orders(lines: DataFrame, sink_dir: str, checkpoint_dir: str,
 
 
 def _changelog_writer(changelog_dir: str):
+    """Write a micro-batch's changed keys to its own ``batch_id=<n>`` folder;
+    a replayed batch overwrites only its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{changelog_dir}/batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{changelog_dir}/batch_id={batch_id}")
     return write
 
 
@@ -81,7 +82,7 @@ def start_daily_revenue(lines: DataFrame, changelog_dir: str, checkpoint_dir: st
 
 def daily_revenue_from_changelog(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """The current daily revenue summary from the changelog."""
-    log = spark.read.parquet(changelog_dir)
+    log = spark.read.parquet(changelog_dir).withColumn("batch_id", F.col("batch_id").cast("long"))
     latest = log.groupBy("order_date", "order_id").agg(
         F.max(F.struct("batch_id", "cents", "completed_cents", "cancelled_lines")).alias("v"))
     return latest.groupBy("order_date").agg(
@@ -106,7 +107,7 @@ def start_dedup_lines(lines: DataFrame, changelog_dir: str, checkpoint_dir: str,
 
 def dedup_lines_from_changelog(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """One row per distinct line with its current copy count."""
-    log = spark.read.parquet(changelog_dir)
+    log = spark.read.parquet(changelog_dir).withColumn("batch_id", F.col("batch_id").cast("long"))
     latest = log.groupBy(*LINE_COLUMNS).agg(F.max(F.struct("batch_id", "copies")).alias("v"))
     return latest.select(*LINE_COLUMNS, F.col("v.copies").cast("long").alias("copies"))
 
