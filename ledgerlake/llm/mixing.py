@@ -10,7 +10,7 @@ column expression of the posteriors.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import saved, table
@@ -21,8 +21,9 @@ TARGETS = {"clean": 1.0, "low": 0.05, "toxic": 0.05}
 SHARES = [f"p_{c}" for c in CLASSES]
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 12, tolerance: float = 1e-3) -> DataFrame:
-    """members: n_words and a posterior per domain. Adds ``rate`` >= 0.
+def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 12, tolerance: float = 1e-3) -> Column:
+    """members: n_words and a posterior per domain. Returns the rate, >= 0, as
+    a column of the posteriors.
 
     Starts at one copy of every document. A step moves each rate against the
     gradient of the squared misses, scaled by the domains' curvature, and
@@ -34,8 +35,7 @@ def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 12, to
     k = range(len(CLASSES))
     wanted = None
     for _ in range(steps):
-        current = members.withColumn("rate", rate)
-        row = current.agg(
+        row = members.withColumn("rate", rate).agg(
             *[F.sum(weight * F.col(s)).alias(f"all_{i}") for i, s in enumerate(SHARES)],
             *[F.sum(F.col("rate") * weight * F.col(s)).alias(f"t_{i}") for i, s in enumerate(SHARES)],
             *[F.sum(F.when(F.col("rate") > 0, weight * F.col(SHARES[i]) * F.col(SHARES[j]))).alias(f"g_{i}_{j}")
@@ -50,19 +50,35 @@ def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 12, to
         curve = np.array([[row[f"g_{max(i, j)}_{min(i, j)}"] or 0.0 for j in k] for i in k])
         step = np.linalg.solve(curve + 1e-6 * max(1.0, np.trace(curve)) * np.eye(len(CLASSES)), miss)
         rate = F.greatest(F.lit(0.0), rate - sum((F.col(s) * float(x) for s, x in zip(SHARES, step, strict=True)), F.lit(0.0)))
-    return members.withColumn("rate", rate)
+    return rate
+
+
+def _members(documents: DataFrame, model: ClassModel, text: str, *keep: Column) -> DataFrame:
+    return model.posteriors(documents.select(*keep, F.col(text).alias("text"))).drop("text")
 
 
 def mixing_rates(documents: DataFrame, model: ClassModel, targets: dict[str, float] = TARGETS,
                  id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: n_words, posteriors and the expected copies.
+    """One row per document: n_words, posteriors and rate, the copies expected.
 
     A document without words adds nothing to any domain and takes the rate
-    that its posterior gives. Repeated rows are documents of their own.
+    that its posterior gives. Repeated rows are documents of their own. Other
+    columns are not read.
     """
-    members = saved(model.posteriors(documents.select(F.col(id_column), F.col(text).alias("text")))
-                    .drop("text"), "members")
-    return fit_rates(members, targets)
+    members = saved(_members(documents, model, text, F.col(id_column)), "members")
+    return members.withColumn("rate", fit_rates(members, targets))
+
+
+def mixed_documents(documents: DataFrame, model: ClassModel, targets: dict[str, float] = TARGETS,
+                    id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents drawn at their rates, rounded to hundredths: a rate of 2.3
+    gives two copies and, for three documents in ten, a third. The draw follows
+    from id and text, so repeated runs agree."""
+    weights = saved(_members(documents, model, text).select("n_words", *SHARES), "members")
+    draw = F.pmod(F.xxhash64(F.col(id_column), F.col(text)), F.lit(1_000_003)) / 1_000_003
+    drawn = _members(documents, model, text, F.struct("*").alias("row"), draw.alias("draw")) \
+        .withColumn("copies", F.floor(F.round(fit_rates(weights, targets), 2) + F.col("draw")).cast("int"))
+    return drawn.where("copies > 0").select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

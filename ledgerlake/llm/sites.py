@@ -32,18 +32,10 @@ def _strength(groups: DataFrame, total: str, n: str, mean: float) -> float:
     return min(1e4, max(2.0, noise / max(spread, 1e-9) - 1))
 
 
-def site_quality(documents: DataFrame, model: ClassModel, id_column: str = "doc_id", text: str = "text",
-                 host: str = "source", section: str = "lang", threshold: float = 0.5) -> DataFrame:
-    """One row per document: p_document, site_prior, section_prior, p_quality
-    and keep (p_quality at or over the threshold).
-
-    Null hosts and sections are groups of their own; a document without text
-    is judged by the same evidence as an empty one. Repeated rows count as
-    often as they occur.
-    """
-    scored = saved(model.posteriors(documents.select(
-        F.col(id_column).alias("doc_id"), F.col(text).alias("text"), F.col(host).alias("host"),
-        F.col(section).alias("section"))).select("doc_id", "host", "section", F.col("p_clean").alias("p_document")), "scores")
+def site_priors(scored: DataFrame) -> tuple[DataFrame, float]:
+    """scored: host, section and p_document. Returns the shrunken share of good
+    documents of every section and its site (h, s, site_prior, section_prior),
+    and the share over all."""
     sections = saved(scored.groupBy("host", "section").agg(F.sum("p_document").alias("good"), F.count("*").alias("n")), "sections")
     hosts = sections.groupBy(F.col("host").alias("h")).agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
     whole = sections.agg(F.sum("good"), F.sum("n")).first()
@@ -51,16 +43,50 @@ def site_quality(documents: DataFrame, model: ClassModel, id_column: str = "doc_
     host_strength = _strength(hosts, "host_good", "host_n", mean)
     section_strength = _strength(sections, "good", "n", mean)
     site = (F.col("host_good") + host_strength * mean) / (F.col("host_n") + host_strength)
-    priors = sections.join(hosts, F.col("host").eqNullSafe(F.col("h"))).select(
+    return sections.join(hosts, F.col("host").eqNullSafe(F.col("h"))).select(
         "h", F.col("section").alias("s"), site.alias("site_prior"),
-        ((F.col("good") + section_strength * site) / (F.col("n") + section_strength)).alias("section_prior"))
+        ((F.col("good") + section_strength * site) / (F.col("n") + section_strength)).alias("section_prior")), mean
+
+
+def with_quality(scored: DataFrame, priors: DataFrame, mean: float) -> DataFrame:
+    """The rows of scored with their priors and p_quality, which adds the
+    section's odds, against those of all documents, to the document's own."""
     odds = _logit(F.col("p_document")) + _logit(F.col("section_prior")) - _logit(F.lit(mean))
     return (scored.join(priors, F.col("host").eqNullSafe(F.col("h")) & F.col("section").eqNullSafe(F.col("s")))
-            .select(F.col("doc_id").alias(id_column), "p_document", "site_prior", "section_prior",
-                    (1 / (1 + F.exp(-odds))).alias("p_quality"))
+            .withColumn("p_quality", 1 / (1 + F.exp(-odds))).drop("h", "s"))
+
+
+def _scores(documents: DataFrame, model: ClassModel, text: str, host: str, section: str, *keep: Column) -> DataFrame:
+    return model.posteriors(documents.select(
+        *keep, F.col(text).alias("text"), F.col(host).alias("host"), F.col(section).alias("section"))) \
+        .drop("text").withColumnRenamed("p_clean", "p_document")
+
+
+def site_quality(documents: DataFrame, model: ClassModel, id_column: str = "doc_id", text: str = "text",
+                 host: str = "source", section: str = "lang", threshold: float = 0.5) -> DataFrame:
+    """One row per document: p_document, site_prior, section_prior, p_quality
+    and keep (p_quality at or over the threshold).
+
+    Null hosts and sections are groups of their own; a document without text
+    is judged by the same evidence as an empty one. Repeated rows count as
+    often as they occur. Other columns are not read.
+    """
+    scored = saved(_scores(documents, model, text, host, section, F.col(id_column).alias("doc_id"))
+                   .select("doc_id", "host", "section", "p_document"), "scores")
+    return (with_quality(scored, *site_priors(scored))
+            .select(F.col("doc_id").alias(id_column), "p_document", "site_prior", "section_prior", "p_quality")
             .withColumn("keep", F.col("p_quality") >= threshold))
 
 
+def good_documents(documents: DataFrame, model: ClassModel, text: str = "text", host: str = "source",
+                   section: str = "lang", threshold: float = 0.5) -> DataFrame:
+    """The rows that site_quality keeps, with all their columns. The text is
+    scored twice rather than shuffled."""
+    scored = _scores(documents, model, text, host, section, F.struct("*").alias("row"))
+    priors = site_priors(scored.select("host", "section", "p_document"))
+    return with_quality(scored, *priors).where(F.col("p_quality") >= threshold).select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Site-aware quality of the documents table, trained on its labels."""
     documents = table(spark, folder, "documents")
