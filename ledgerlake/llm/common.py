@@ -89,9 +89,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000
     """
     held: list[pa.RecordBatch] = []
     count, last = 0, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (b.slice(at, rows) for b in batches for at in range(0, b.num_rows, rows)):
         values = batch.column(batch.schema.get_field_index(key)).to_numpy(zero_copy_only=False)
         if count >= rows and (changed := np.flatnonzero(values != last)).size:
             cut = int(changed[0])

@@ -20,6 +20,7 @@ from ledgerlake.llm.common import saved, table
 
 BLOCK = 256
 EXACT = 2.0 ** 53
+LOWEST = -2 ** 63
 
 
 def _pack(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -93,7 +94,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, range_rows: int =
 
     Returns query_id, rank, vec_id and score: the k vectors with the highest
     inner product, ties to the smaller id, vectors with the query's own id
-    left out. Vectors of another length than the query are no candidates. A
+    left out. Scores beyond a long are given as its limit. Vectors of another length than the query are no candidates. A
     repeated query row has results of its own. Every range meets every pack of
     queries, a bounded piece of each at a time.
     """
@@ -121,7 +122,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, range_rows: int =
                     "query_id": pa.array(query_ids[rows], pa.int64()),
                     "query_row": pa.array([f"{pack_id}/{size}/{r}" for r in rows], pa.string()),
                     "vec_id": pa.array([v for _, v, _ in found], pa.int64()),
-                    "score": pa.array([s for _, _, s in found], pa.int64())})
+                    "score": pa.array([min(max(s, LOWEST), -LOWEST - 1) for _, _, s in found], pa.int64())})
     found = pairs.mapInArrow(run, "query_id long, query_row string, vec_id long, score long")
     order = Window.partitionBy("query_id", "query_row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
