@@ -37,6 +37,27 @@ def _require(result: layers.LayerResult) -> None:
         raise RuntimeError(f"{result.layer} tables failed: {result.failed}")
 
 
+class TablesFailed(RuntimeError):
+    """Some tables of a run failed; the others were built. ``failed`` maps each
+    failed table to its reason and ``audit`` holds the run's audit rows."""
+
+    def __init__(self, failed: dict[str, str], audit: DataFrame):
+        super().__init__(f"tables failed: {failed}")
+        self.failed, self.audit = failed, audit
+
+
+def _reported(audit: DataFrame, failed: dict[str, str]) -> DataFrame:
+    if failed:
+        raise TablesFailed(failed, audit)
+    return audit
+
+
+def _layer_audit(store: Store, result: layers.LayerResult) -> DataFrame:
+    """Audit rows of a layer run; raises once all is built if a table failed."""
+    first, last = (result.first_log_id, result.last_log_id) if result.entries else (0, -1)
+    return _reported(AuditLog(store).rows_between(first, last).select(*REPORT_COLUMNS), result.failed)
+
+
 # ---------------------------------------------------------------- bronze
 
 def _bronze_job(spark: SparkSession, landing_dir: str, table: str,
@@ -71,7 +92,7 @@ def load_bronze(spark: SparkSession, landing_dir: str, run_ts: dt.datetime = DEF
     store = new_store(spark, "load-bronze")
     result = layers.load_bronze(store, landed_inputs(spark, landing_dir), run_ts,
                                 landing_files=read_landed(spark, landing_dir, "landing_files"))
-    return AuditLog(store).rows_between(result.first_log_id, result.last_log_id).select(*REPORT_COLUMNS)
+    return _layer_audit(store, result)
 
 
 # ---------------------------------------------------------------- silver
@@ -79,8 +100,8 @@ def load_bronze(spark: SparkSession, landing_dir: str, run_ts: dt.datetime = DEF
 def _silver_store(spark: SparkSession, landing_dir: str, tables: list[str],
                   run_ts: dt.datetime, purpose: str) -> tuple[Store, layers.LayerResult]:
     store = new_store(spark, purpose)
-    _require(layers.load_bronze(store, landed_inputs(spark, landing_dir), run_ts, tables=tables))
-    return store, layers.load_silver(store, run_ts, tables=tables)
+    bronze = layers.load_bronze(store, landed_inputs(spark, landing_dir), run_ts, tables=tables)
+    return store, layers.load_silver(store, run_ts, available=bronze.built, tables=tables)
 
 
 def _silver_job(spark: SparkSession, landing_dir: str, table: str, run_ts: dt.datetime) -> DataFrame:
@@ -112,7 +133,7 @@ def silver_returns(spark: SparkSession, landing_dir: str, run_ts: dt.datetime =
 def load_silver(spark: SparkSession, landing_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Build the four silver tables from freshly landed bronze; return audit rows."""
     store, result = _silver_store(spark, landing_dir, layers.SILVER_TABLES, run_ts, "load-silver")
-    return AuditLog(store).rows_between(result.first_log_id, result.last_log_id).select(*REPORT_COLUMNS)
+    return _layer_audit(store, result)
 
 
 # ---------------------------------------------------------------- gold
@@ -160,7 +181,7 @@ def load_gold(spark: SparkSession, landing_dir: str, run_ts: dt.datetime = DEFAU
     """Build the five gold tables from fresh silver tables; return audit rows."""
     from ledgerlake.operators.gold import GOLD_TABLES
     store, result = _gold_store(spark, landing_dir, GOLD_TABLES, run_ts, "load-gold")
-    return AuditLog(store).rows_between(result.first_log_id, result.last_log_id).select(*REPORT_COLUMNS)
+    return _layer_audit(store, result)
 
 
 # ---------------------------------------------------------------- whole runs
@@ -170,7 +191,7 @@ def full_refresh(spark: SparkSession, landing_dir: str, run_ts: dt.datetime = DE
     store = new_store(spark, "full-refresh")
     result = layers.full_refresh(store, landed_inputs(spark, landing_dir), run_ts,
                                  landing_files=read_landed(spark, landing_dir, "landing_files"))
-    return result.audit
+    return _reported(result.audit, result.failed)
 
 
 def audit_report(spark: SparkSession, landing_dir: str, run_ts_1: dt.datetime = DEFAULT_RUN_TS,

@@ -101,7 +101,7 @@ def read_workbooks(spark: SparkSession, path, fields: list[str], with_file_info:
     """The first sheet of every workbook under ``path``: one row per data row
     with ``fields`` (matched to the header by name) as text and the
     workbook's file name in ``source_file``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
              .option("recursiveFileLookup", "true").load(path)
              .select("path", "content", "modificationTime"))
     out_schema = ", ".join([f"`{f}` string" for f in fields]

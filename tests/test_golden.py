@@ -26,7 +26,7 @@ def test_silver_counts_and_revenue(sample):
     assert s["products"].count() == 10
     assert s["customers"].count() == 10
     assert s["returns"].count() == 6
-    assert s["orders"].agg(F.sum("net_revenue")).first()[0] == pytest.approx(591145.0)
+    assert s["orders"].agg(F.sum("net_revenue")).first()[0] == pytest.approx(311.0)
 
 
 def test_daily_revenue(sample):
@@ -34,29 +34,29 @@ def test_daily_revenue(sample):
     got = {r.order_date: (r.total_orders, r.gross_revenue, r.completed_revenue, r.cancelled_orders)
            for r in gold.daily_revenue(s["orders"]).collect()}
     assert len(got) == 13
-    assert got[dt.date(2024, 1, 15)] == (1, 142500.0, 142500.0, 0)
-    assert got[dt.date(2024, 1, 16)] == (2, 1530.0, 1530.0, 0)
-    assert got[dt.date(2024, 1, 18)] == (1, 75000.0, 0.0, 1)
-    assert got[dt.date(2024, 1, 27)] == (1, 213750.0, 0.0, 0)
+    assert got[dt.date(2023, 6, 1)] == (1, 20.0, 20.0, 0)
+    assert got[dt.date(2023, 6, 2)] == (2, 58.0, 58.0, 0)
+    assert got[dt.date(2023, 6, 4)] == (1, 20.0, 0.0, 1)
+    assert got[dt.date(2023, 6, 13)] == (1, 10.0, 0.0, 0)
 
 
 def test_product_performance_keeps_unsold(sample):
     _, _, s = sample
     got = {r.product_id: (r.margin_pct, r.stock_qty, r.times_ordered, r.units_sold, r.total_revenue)
            for r in gold.product_performance(s["products"], s["orders"]).collect()}
-    assert got["P001"] == (26.67, 50, 4, 7, 502500.0)
-    assert got["P003"] == (55.56, 350, 3, 16, 7200.0)
-    assert got["P007"] == (55.56, 0, 0, 0, 0.0)
-    assert got["P008"] == (None, 90, 0, 0, 0.0)
+    assert got["G10"] == (60.0, 30, 4, 7, 70.0)
+    assert got["G11"] == (25.0, 12, 4, 9, 58.0)
+    assert got["G16"] == (66.67, 0, 0, 0, 0.0)
+    assert got["G17"] == (None, 15, 0, 0, 0.0)
 
 
 def test_customer_lifetime_value(sample):
     _, _, s = sample
     got = {r.customer_id: (r.total_orders, r.lifetime_value, r.avg_order_value, r.total_returns)
            for r in gold.customer_lifetime_value(s["customers"], s["orders"], s["returns"]).collect()}
-    assert got["C001"] == (2, 213750.0, 106875.0, 1)
-    assert got["C006"] == (2, 17125.0, 8562.5, 1)
-    assert got["C010"] == (1, 213750.0, 213750.0, 0)
+    assert got["K01"] == (2, 28.0, 14.0, 1)
+    assert got["K04"] == (2, 50.0, 25.0, 1)
+    assert got["K10"] == (1, 10.0, 10.0, 0)
     assert "UNKNOWN" not in got
 
 
@@ -64,9 +64,9 @@ def test_city_revenue(sample):
     _, _, s = sample
     got = {r.city: (r.total_customers, r.total_orders, r.total_revenue, r.avg_order_value)
            for r in gold.city_revenue(s["customers"], s["orders"]).collect()}
-    assert got["Bangalore"] == (2, 3, 216990.0, 72330.0)
-    assert got["Delhi"] == (2, 3, 34950.0, 11650.0)
-    assert got["Pune"] == (1, 2, 17125.0, 8562.5)
+    assert got["Lisbon"] == (2, 4, 98.0, 24.5)
+    assert got["Faro"] == (2, 2, 30.0, 15.0)
+    assert got["Braga"] == (1, 2, 50.0, 25.0)
     assert len(got) == 7
 
 
@@ -74,11 +74,11 @@ def test_return_analysis(sample):
     _, _, s = sample
     got = rows(gold.return_analysis(s["returns"]), "reason", "return_status", "return_count",
                "total_refunded", "avg_refund")
-    assert got == [("Changed mind", "approved", 1, 75000.0, 75000.0),
-                   ("Defective", "approved", 2, 2950.0, 1475.0),
-                   ("Defective", "pending", 1, 75000.0, 75000.0),
-                   ("Not as described", "rejected", 1, 1200.0, 1200.0),
-                   ("Wrong item", "pending", 1, 1200.0, 1200.0)]
+    assert got == [("Broken", "approved", 2, 40.0, 20.0),
+                   ("Broken", "pending", 1, 5.0, 5.0),
+                   ("Late", "pending", 1, 4.0, 4.0),
+                   ("Too small", "approved", 1, 20.0, 20.0),
+                   ("Wrong colour", "rejected", 1, 18.0, 18.0)]
 
 
 def test_city_without_buyers_and_null_groups(spark):
