@@ -102,13 +102,29 @@ def product_latest_catalog(catalog: DataFrame) -> DataFrame:
     return latest_catalog(product_file_state(catalog))
 
 
+def customer_landings(profiles: DataFrame) -> DataFrame:
+    """The winning raw record of each customer id at each landing time."""
+    rows = profiles.where(F.col("customer_id").isNotNull())
+    return rows.groupBy("customer_id", "landed_at").agg(
+        F.max(F.struct("raw_record", *CUSTOMER_FIELDS)).alias("winner"))
+
+
+def merge_landings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add landings to the stored ones. Files may come late or again: the
+    result is that of one pass over all of them."""
+    return stored.unionByName(incoming).groupBy("customer_id", "landed_at").agg(
+        F.max("winner").alias("winner"))
+
+
 def customer_profile_history(profiles: DataFrame) -> DataFrame:
     """Validity intervals of each customer's cleaned profile: one row per
     version, a version starting when the cleaned values change."""
-    rows = profiles.where(F.col("customer_id").isNotNull())
-    per_landing = rows.groupBy("customer_id", "landed_at").agg(
-        F.max(F.struct("raw_record", *CUSTOMER_FIELDS)).alias("w"))
-    flat = per_landing.select("customer_id", "landed_at", "w.*")
+    return history_of(customer_landings(profiles))
+
+
+def history_of(landings: DataFrame) -> DataFrame:
+    """The validity intervals that follow from ``customer_landings``."""
+    flat = landings.select("customer_id", "landed_at", "winner.*")
     cleaned = silver_ops.clean_customers(flat, keep=["landed_at"])
     w = Window.partitionBy("customer_id").orderBy("landed_at")
     same = F.lit(True)
@@ -126,38 +142,3 @@ def customer_profile_history(profiles: DataFrame) -> DataFrame:
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
-
-
-def merge_history(history: DataFrame, new_profiles: DataFrame) -> DataFrame:
-    """Merge profile rows landed after everything in ``history`` into it:
-    each affected customer's current version is re-opened, followed by the
-    new landings, and versions are re-derived, so a superseded version gets
-    its ``valid_to`` and unchanged landings add nothing. Customers without
-    new rows keep their rows untouched."""
-    incoming = new_profiles.where(F.col("customer_id").isNotNull())
-    touched = incoming.select("customer_id").distinct()
-    old = history.join(touched, "customer_id", "left_semi")
-    keep = history.join(touched, "customer_id", "left_anti")
-    closed = old.where(~F.col("is_current"))
-    current = old.where(F.col("is_current")).select(
-        "customer_id", F.col("valid_from").alias("landed_at"), *CUSTOMER_FIELDS,
-        F.col("version_no").alias("_base"))
-    per_landing = incoming.groupBy("customer_id", "landed_at").agg(
-        F.max(F.struct("raw_record", *CUSTOMER_FIELDS)).alias("w"))
-    new_rows = silver_ops.clean_customers(per_landing.select("customer_id", "landed_at", "w.*"),
-                                          keep=["landed_at"]).withColumn("_base", F.lit(None).cast("long"))
-    rows = current.unionByName(new_rows)
-    w = Window.partitionBy("customer_id").orderBy("landed_at")
-    same = F.lit(True)
-    for c in CUSTOMER_FIELDS:
-        same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
-    starts = rows.withColumn("_starts", (F.row_number().over(w) == 1) | ~same).where("_starts")
-    base = F.max("_base").over(Window.partitionBy("customer_id"))
-    first_no = F.coalesce(base, F.lit(1)).cast("long")
-    numbered = starts.withColumn("version_no", first_no + F.row_number().over(w) - 1)
-    valid_to = F.lead("landed_at").over(w)
-    reopened = numbered.select(
-        "customer_id", F.col("version_no").cast("long").alias("version_no"), *CUSTOMER_FIELDS,
-        F.col("landed_at").alias("valid_from"), valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"))
-    return keep.unionByName(closed).unionByName(reopened)

@@ -1,18 +1,16 @@
 """Incremental silver orders: landed files processed in landing order, each
 exactly once across stops and restarts.
 
-The landed rows are first indexed by file in one pass (a copy partitioned
-by a hash of the file path), so each step reads only its own files'
-partitions instead of scanning every landed row again. Each step cleans the
-rows of the next unprocessed files and overwrites only their own partitions
-of the output, then records the files in a processed-files log. A step
-stopped part-way is redone whole on restart, and a file offered again is
-skipped, so the table never loses or doubles a file.
+A step takes the pending files of a few whole landing days. It first stores
+the list of its files and then writes their cleaned rows to a folder of its
+own. That folder's success marker finishes the step: rows and files of a step
+that stopped part-way are never read, and the next run takes its files again.
+Files that land later, on an earlier day too, are pending in the next run.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,71 +19,62 @@ from ledgerlake.operators import silver as silver_ops
 from ledgerlake.plans.store import Store
 
 OUTPUT = "orders_incremental"
-PROCESSED = "orders_incremental_files"
-STAGED = "orders_incremental_landed"
+FILES = "orders_incremental_files"
 
 
-def file_key(path_col: str = "src_path"):
-    """The partition key of a landed file: SHA-256 of its path, in hex."""
-    return F.sha2(F.col(path_col), 256)
+def _finished(store: Store, table: str) -> DataFrame | None:
+    """What all finished steps wrote to ``table``; None before the first."""
+    steps = store.complete_parts("silver", OUTPUT)
+    return store.spark.read.parquet(*[f"{store.path('silver', table)}/{s}" for s in steps]) if steps else None
 
 
-def _key(path: str) -> str:
-    return hashlib.sha256(path.encode("utf-8")).hexdigest()
-
-
-def index_by_file(store: Store, lines: DataFrame) -> DataFrame:
-    """The landed rows partitioned by file, written once per store; later
-    steps prune to the partitions of their files."""
-    if not store.is_complete("bronze", STAGED):
-        (lines.withColumn("file_key", file_key())
-         .write.mode("overwrite").partitionBy("file_key")
-         .parquet(store.path("bronze", STAGED)))
-    return store.read("bronze", STAGED)
-
-
-def _processed(store: Store) -> DataFrame | None:
-    return store.read("silver", PROCESSED) if store.is_complete("silver", PROCESSED) else None
-
-
-def pending_files(store: Store, lines: DataFrame) -> list[str]:
-    """Files not yet processed, in ascending (landed_at, src_path)."""
-    files = lines.groupBy("src_path").agg(F.min("landed_at").alias("landed_at"))
-    done = _processed(store)
+def pending_files(store: Store, lines: DataFrame) -> DataFrame:
+    """One row per file not yet processed: src_path, its first and last
+    landing time and its landing day (empty without a landing time)."""
+    files = lines.groupBy("src_path").agg(F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at"))
+    done = _finished(store, FILES)
     if done is not None:
-        files = files.join(done, "src_path", "left_anti")
-    # One small row per landed file, not per line.
-    return [r.src_path for r in files.orderBy("landed_at", "src_path").select("src_path").collect()]
-
-
-def process_files(store: Store, lines: DataFrame, files: list[str]) -> None:
-    """Clean and store the rows of ``files``, then log them as processed."""
-    spark = lines.sparkSession
-    keys = [_key(f) for f in files]
-    batch = lines.where(F.col("file_key").isin(keys)) if "file_key" in lines.columns else \
-        lines.where(F.col("src_path").isin(files)).withColumn("file_key", file_key())
-    out = silver_ops.silver_orders(batch, keep=["src_path", "file_key"])
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_key").parquet(store.path("silver", OUTPUT)))
-    log = spark.createDataFrame([(f,) for f in files], "src_path string")
-    store.write(log, "silver", PROCESSED, mode="append")
-
-
-def build_incremental(store: Store, lines: DataFrame, files_per_step: int = 1,
+        done = done.select(F.col("src_path").alias("_done"))
+        files = files.join(done, F.col("src_path").eqNullSafe(F.col("_done")), "left_anti")
+    return files.withColumn("day", F.coalesce(F.col("first_at").cast("date").cast("string"), F.lit("")))
+
+
+def process_files(store: Store, lines: DataFrame, files: DataFrame) -> int:
+    """Clean and store the rows of ``files`` as one step; return their number."""
+    step = f"step-{uuid.uuid4().hex}"
+    listed = f"{store.path('silver', FILES)}/{step}"
+    files.write.parquet(listed)
+    files = store.spark.read.parquet(listed)
+    span = files.agg(F.count(F.lit(1)).alias("n"), F.min("first_at").cast("string").alias("lo"),
+                     F.max("last_at").cast("string").alias("hi")).first()
+    # Limits the scan to the row groups of these days; the join picks the files.
+    landed, kind = F.col("landed_at"), lines.schema["landed_at"].dataType
+    near = lines.where(landed.isNull() | landed.between(F.lit(span.lo).cast(kind), F.lit(span.hi).cast(kind)))
+    batch = near.join(files.select(F.col("src_path").alias("_file")),
+                      F.col("src_path").eqNullSafe(F.col("_file")), "left_semi")
+    silver_ops.silver_orders(batch, keep=["src_path"]).write.parquet(f"{store.path('silver', OUTPUT)}/{step}")
+    return span.n
+
+
+def build_incremental(store: Store, lines: DataFrame, days_per_step: int = 7,
                       max_steps: int | None = None) -> int:
     """Process pending files in landing order; return the files processed.
     ``max_steps`` stops early (as an interrupted run would)."""
-    todo = pending_files(store, lines)
-    lines = index_by_file(store, lines)
-    steps = [todo[i:i + files_per_step] for i in range(0, len(todo), files_per_step)]
-    if max_steps is not None:
-        steps = steps[:max_steps]
-    for step in steps:
-        process_files(store, lines, step)
-    return sum(len(s) for s in steps)
+    pending = pending_files(store, lines).persist()
+    try:
+        # One short text per landing day, not per file.
+        days = [r.day for r in pending.select("day").distinct().orderBy("day").collect()]
+        steps = [days[i:i + days_per_step] for i in range(0, len(days), days_per_step)]
+        return sum(process_files(store, lines, pending.where(F.col("day").isin(step)))
+                   for step in steps[:max_steps])
+    finally:
+        pending.unpersist()
 
 
 def incremental_table(spark: SparkSession, store: Store) -> DataFrame:
-    """The stored incremental silver orders (without the partition key)."""
+    """The stored incremental silver orders."""
     cols = silver_ops.ORDER_COLUMNS + ["src_path"]
-    return spark.read.parquet(store.path("silver", OUTPUT)).select(*cols)
+    stored = _finished(store, OUTPUT)
+    if stored is None:
+        raise ValueError("no step of the incremental orders has finished")
+    return stored.select(*cols)

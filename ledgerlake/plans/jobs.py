@@ -535,11 +535,11 @@ def customer_identity_clusters(spark: SparkSession, landing_dir: str) -> DataFra
     return clusters(read_landed(spark, landing_dir, "customer_profiles"))
 
 
-def incremental_silver_orders(spark: SparkSession, landing_dir: str, files_per_step: int = 1) -> DataFrame:
+def incremental_silver_orders(spark: SparkSession, landing_dir: str, days_per_step: int = 7) -> DataFrame:
     """Silver orders built one landed file at a time in landing order."""
     from ledgerlake.plans import incremental
     store = new_store(spark, "incremental-orders")
-    incremental.build_incremental(store, read_landed(spark, landing_dir, "order_lines"), files_per_step)
+    incremental.build_incremental(store, read_landed(spark, landing_dir, "order_lines"), days_per_step)
     return incremental.incremental_table(spark, store)
 
 

@@ -69,6 +69,11 @@ class Store:
     def is_complete(self, layer: str, table: str) -> bool:
         return path_exists(self.spark, self.path(layer, table) + "/_SUCCESS")
 
+    def complete_parts(self, layer: str, table: str) -> list[str]:
+        """Names of the completely written folders inside a table's folder."""
+        pattern, fs = _hadoop_path(self.spark, self.path(layer, table) + "/*/_SUCCESS")
+        return sorted(s.getPath().getParent().getName() for s in fs.globStatus(pattern) or [])
+
     def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite") -> str:
         """Write a table whole (or append), returning its path."""
         target = self.path(layer, table)

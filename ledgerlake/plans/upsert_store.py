@@ -79,11 +79,11 @@ def upsert_product_catalog(store: Store, new_rows: DataFrame) -> DataFrame:
 
 
 def append_profile_history(store: Store, new_rows: DataFrame) -> DataFrame:
-    """Merge customer records landed after the stored history into it,
-    closing superseded versions. Returns the history."""
-    history_t = VersionedTable(store, "customer_history")
-    history = history_t.read()
-    merged = (upserts.customer_profile_history(new_rows) if history is None
-              else upserts.merge_history(history, new_rows))
-    history_t.commit(merged)
+    """Merge landed customer records into the stored history, closing
+    superseded versions. The landings behind it are stored as well, so a file
+    that comes late or again leaves the history of one pass. Returns it."""
+    landings_t, history_t = VersionedTable(store, "customer_landings"), VersionedTable(store, "customer_history")
+    incoming, stored = upserts.customer_landings(new_rows), landings_t.read()
+    landings_t.commit(incoming if stored is None else upserts.merge_landings(stored, incoming))
+    history_t.commit(upserts.history_of(landings_t.read()))
     return history_t.read()

@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import gold, silver
@@ -46,12 +47,19 @@ def test_stream_restart_neither_drops_nor_repeats(spark):
     assert daily.exceptAll(batch).count() == 0 and batch.exceptAll(daily).count() == 0
 
 
-def test_incremental_stop_and_restart(spark):
+def test_incremental_stop_late_file_and_restart(spark, monkeypatch):
     lines, first, second = _split_files(spark)
     both = first.unionByName(second)
     store = Store(spark, fresh_folder(spark, "test-incremental"))
-    assert incremental.build_incremental(store, both, max_steps=1) == 1
-    incremental.process_files(store, both, ["inbox/2024-02-01/batch-00-00000/orders.csv"])
+    # The second file lands after the first run, on the same day.
+    assert incremental.build_incremental(store, first) == 1
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped part-way")
+    with monkeypatch.context() as m:
+        m.setattr(silver, "silver_orders", stop)
+        with pytest.raises(RuntimeError, match="part-way"):
+            incremental.build_incremental(store, both)
     assert incremental.build_incremental(store, both) == 1
     assert incremental.build_incremental(store, both) == 0
     got = incremental.incremental_table(spark, store).drop("src_path")

@@ -110,14 +110,14 @@ def test_product_merges_are_idempotent_and_equal_one_pass(spark):
     assert got == {"P1": (12.0, 3, 50.0), "P2": (0.0, 1, None)}
 
 
-def test_history_merge_file_by_file_equals_one_pass(spark):
+def test_history_merge_of_late_and_repeated_files_equals_one_pass(spark):
     rows = _rows(spark, RECORDS)
     one_pass = sorted(upserts.customer_profile_history(rows).collect())
     days = sorted({r[4] for r in RECORDS})
-    history = upserts.customer_profile_history(rows.where(f"src_path = 'f{days[0]}'"))
-    for day in days[1:]:
-        history = upserts.merge_history(history, rows.where(f"src_path = 'f{day}'"))
-    assert sorted(history.collect()) == one_pass
+    landings = upserts.customer_landings(rows.where(f"src_path = 'f{days[-1]}'"))
+    for day in [*days, days[0]]:
+        landings = upserts.merge_landings(landings, upserts.customer_landings(rows.where(f"src_path = 'f{day}'")))
+    assert sorted(upserts.history_of(landings).collect()) == one_pass
 
 
 def test_stored_upserts_file_by_file(spark):
