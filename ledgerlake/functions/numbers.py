@@ -56,29 +56,23 @@ def margin_pct(sell_price: Column, cost_price: Column) -> Column:
 
 
 def cents(x: Column | str) -> Column:
-    """A cent-rounded money value as an exact long number of cents."""
-    return F.rint(_col(x) * F.lit(100.0)).cast("long")
+    """A cent-rounded money value as a whole number of cents, held in a double.
+
+    Sums of whole doubles are exact, in any order, up to 2**53 cents (90
+    trillion); beyond it they round like any double, but never overflow."""
+    return F.rint(_col(x) * F.lit(100.0))
 
 
 def from_cents(total: Column) -> Column:
-    """Long cents back to a double amount."""
+    """Cents back to a double amount."""
     return total.cast("double") / F.lit(100.0)
 
 
-def sum_cents(x: Column | str) -> Column:
-    """Exact sum of cent-rounded money as a long; partition-independent."""
-    return F.sum(cents(x))
-
-
-def money_sum(x: Column | str) -> Column:
-    """Exact sum of cent-rounded money (such as net_revenue) as a double,
-    0 for an empty or all-null group."""
-    return from_cents(F.coalesce(sum_cents(x), F.lit(0).cast("long")))
-
-
 def decimal_sum(x: Column | str) -> Column:
     """Exact sum of parsed amounts of up to six decimals as a double, 0 when
     the group has no value. Summed as decimal so the result does not depend
-    on partitioning."""
-    total = F.sum(_col(x).cast("decimal(38,6)"))
-    return F.coalesce(total.cast("double"), F.lit(0.0))
+    on partitioning; a group with amounts too large for that is summed in
+    doubles."""
+    exact = _col(x).try_cast("decimal(38,6)")
+    total = F.when(F.count(exact) == F.count(_col(x)), F.try_sum(exact)).cast("double")
+    return F.coalesce(total, F.sum(_col(x)), F.lit(0.0))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numbers import cents, from_cents
+from ledgerlake.functions.text import strip
 
 QUANTILES = [0.5, 0.9, 0.99]
 
@@ -23,7 +24,7 @@ def approx_daily_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> Dat
 
 def order_values(orders: DataFrame) -> DataFrame:
     """Exact value of every order with a non-blank id."""
-    return (orders.where(F.btrim("order_id") != "").groupBy("order_id")
+    return (orders.where(strip("order_id") != "").groupBy("order_id")
             .agg(F.sum(cents("net_revenue")).alias("_cents"))
             .select("order_id", from_cents(F.col("_cents")).alias("value")))
 

@@ -41,6 +41,24 @@ def test_full_refresh_on_sample(spark):
         [(r.layer, r.table_name, r.rows_in) for r in report[13:]]
 
 
+def test_huge_amounts_leave_every_table_built(spark):
+    # Made-up amounts: valid numbers far beyond any price, one per input.
+    landed, files = landed_tables(spark)
+    huge = {"orders": ("unit_price", "1e20"), "products": ("sell_price", "1e300"), "returns": ("refund_amount", "1e40")}
+    for table, (column, value) in huge.items():
+        key = landed[table].columns[0]
+        first = landed[table].agg(F.min(key)).first()[0]
+        landed[table] = landed[table].withColumn(column, F.when(F.col(key) == first, value).otherwise(F.col(column)))
+    store = Store(spark, fresh_folder(spark, "test-huge"))
+    run = layers.full_refresh(store, landed, T1, files)
+    assert run.ok, run.failed
+    assert {r.table_name: r.rows_out for r in run.audit.where("layer = 'gold'").collect()} == {
+        "daily_revenue_summary": 13, "product_performance": 10, "customer_lifetime_value": 10,
+        "city_revenue_summary": 7, "return_analysis": 5}
+    assert store.read("gold", "daily_revenue_summary").agg(F.max("gross_revenue")).first()[0] >= 5e19
+    assert store.read("gold", "return_analysis").agg(F.max("total_refunded")).first()[0] >= 1e40
+
+
 def test_missing_input_skips_dependants(spark):
     landed, files = landed_tables(spark)
     del landed["products"]
