@@ -144,7 +144,7 @@ def silver_rejects(landed: dict[str, DataFrame]) -> DataFrame:
 
 def orphan_returns(returns: DataFrame, orders: DataFrame) -> DataFrame:
     """Silver returns whose order id no silver order line carries."""
-    known = orders.select("order_id")
+    known = orders.select("order_id").distinct()
     return returns.join(known, "order_id", "left_anti").select(
         "return_id", "order_id", "product_id", "return_date", "refund_amount", "status")
 
@@ -160,22 +160,22 @@ def _line_summary(lines: DataFrame, key: str, with_last: bool = False) -> DataFr
 
 def unknown_product_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per product id missing from the silver catalog: lines, orders, revenue."""
-    unknown = orders.join(products.select("product_id"), "product_id", "left_anti")
-    return _line_summary(unknown, "product_id")
+    return _line_summary(orders, "product_id").join(
+        products.select("product_id").distinct(), "product_id", "left_anti")
 
 
 def unknown_customer_lines(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer id without a silver customer record (the UNKNOWN
     placeholder aside): lines, orders, revenue and last order date."""
     identified = orders.where(F.col("customer_id") != silver_ops.UNKNOWN_CUSTOMER)
-    unknown = identified.join(customers.select("customer_id"), "customer_id", "left_anti")
-    return _line_summary(unknown, "customer_id", with_last=True)
+    return _line_summary(identified, "customer_id", with_last=True).join(
+        customers.select("customer_id").distinct(), "customer_id", "left_anti")
 
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Silver customers who never placed an order line; ``customers`` must
     carry the landed_at of each record."""
-    never = customers.join(orders.select("customer_id"), "customer_id", "left_anti")
+    never = customers.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
     return never.groupBy("customer_id").agg(F.count(F.lit(1)).alias("records"),
                                             F.min("landed_at").alias("first_landed_at"))
 
