@@ -89,22 +89,26 @@ def search_range(ids: np.ndarray, terms: np.ndarray, query_ids: np.ndarray, quer
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, range_rows: int = 8192,
-          query_rows: int = 1024) -> DataFrame:
+          query_rows: int = 1024, parts: int = 32) -> DataFrame:
     """vectors, queries: (id long, terms array<double> of whole numbers).
 
     Returns query_id, rank, vec_id and score: the k vectors with the highest
     inner product, ties to the smaller id, vectors with the query's own id
-    left out. Scores beyond a long are given as its limit. Vectors of another length than the query are no candidates. A
-    repeated query row has results of its own. Every range meets every pack of
-    queries, a bounded piece of each at a time.
+    left out. Scores beyond a long are given as its limit. Vectors of another
+    length than the query are no candidates. A repeated query row has results
+    of its own. Every range meets every pack of queries, a bounded piece of
+    each at a time; the ranges of a pack are dealt over ``parts`` tasks.
     """
     n_packs = max(1, -(-queries.count() // query_rows))
     numbered = queries.withColumn("pack", F.pmod(F.xxhash64("id"), F.lit(n_packs)))
     packs = (numbered.groupBy("pack", F.size("terms").alias("size"))
-             .agg(F.collect_list(F.struct("id", "terms")).alias("queries")))
-    ranges = saved(pack(vectors, range_rows), "ranges").withColumn("pack", F.explode(F.sequence(F.lit(0), F.lit(n_packs - 1))))
+             .agg(F.collect_list(F.struct("id", "terms")).alias("queries"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    ranges = (saved(pack(vectors, range_rows), "ranges")
+              .withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
+              .withColumn("pack", F.explode(F.sequence(F.lit(0), F.lit(n_packs - 1)))))
     pairs = (ranges.withColumn("pack", F.col("pack").cast("long"))
-             .join(packs, ["pack", "size"]).select("pack", "size", "ids", "terms", "queries"))
+             .join(packs, ["pack", "size", "part"]).select("pack", "size", "ids", "terms", "queries"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floors: dict[tuple[int, int], np.ndarray] = {}
