@@ -90,7 +90,8 @@ def fit_classes(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
     known = (labels.select("doc_id", class_of(F.col("quality"), F.col("toxic")).alias("class"))
              .where("class is not null and doc_id is not null").dropDuplicates(["doc_id"]))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    labelled = documents.select("doc_id", "text").join(chosen, "doc_id").persist()
+    # At most max_rows ids and classes, so no text needs to be shuffled.
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").persist()
     try:
         lexicon = telling_words(labelled, per_class)
         rows = labelled.select("class", features(F.col("text"), lexicon)["x"].alias("x")).collect()
