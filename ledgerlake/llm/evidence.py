@@ -73,14 +73,18 @@ def telling_words(labelled: DataFrame, per_class: int, least: float = 6.0) -> di
     size = max(1, sum(totals.values()))
     counts = labelled.select("class", F.explode("words").alias("word")).groupBy("word").agg(
         F.count("*").alias("n"), *[F.count_if(F.col("class") == c).alias(c) for c in CLASSES])
+    counts = counts.where(F.greatest("low", "toxic") >= 3).persist()
     lexicon = {}
-    for name in ("low", "toxic"):
-        share = totals.get(name, 0) / size
-        score = (F.col(name) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 0.5)
-        rows = (counts.where(F.col(name) >= F.greatest(F.lit(3.0), 0.5 * F.col("n")))
-                .select("word", score.alias("score")).where(F.col("score") > least)
-                .orderBy(F.desc("score"), "word").limit(per_class).collect())
-        lexicon[name] = [r["word"] for r in rows]
+    try:
+        for name in ("low", "toxic"):
+            share = totals.get(name, 0) / size
+            score = (F.col(name) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 0.5)
+            rows = (counts.where(F.col(name) >= F.greatest(F.lit(3.0), 0.5 * F.col("n")))
+                    .select("word", score.alias("score")).where(F.col("score") > least)
+                    .orderBy(F.desc("score"), "word").limit(per_class).collect())
+            lexicon[name] = [r["word"] for r in rows]
+    finally:
+        counts.unpersist()
     return lexicon
 
 
