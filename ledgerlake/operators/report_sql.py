@@ -244,6 +244,14 @@ FROM s_orders o LEFT JOIN latest_catalog c ON o.product_id = c.product_id
 WHERE o.order_date IS NOT NULL GROUP BY 1, 2
 """)
 
+STOCK_COVER_SQL = with_latest("""
+SELECT c.product_id, c.product_name, c.is_active, c.stock_qty, coalesce(s.sold, 0)::BIGINT AS units_sold,
+       CASE WHEN s.sold > 0 THEN c.stock_qty * 28.0::DOUBLE / s.sold END AS days_left
+FROM latest_catalog c LEFT JOIN (
+  SELECT product_id, sum(quantity) AS sold FROM s_orders
+  WHERE order_date::DATE > (SELECT max(order_date)::DATE - 28 FROM s_orders) GROUP BY 1) s USING (product_id)
+""")
+
 REVENUE_ROLLUP_CALENDAR_SQL = with_silver(f"""
 SELECT CASE grouping(year, month, day) WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'year'
             ELSE 'all' END AS level,
@@ -382,13 +390,35 @@ def _audit_row(layer: str, table: str, rows_in: str, rows_out: str) -> str:
             f"CAST(({rows_in}) - ({rows_out}) AS BIGINT) AS bad_rows")
 
 
-LOAD_BRONZE_SQL = " UNION ALL ".join(
+_STANDARD_BRONZE = " UNION ALL ".join(
     _audit_row("bronze", table, q, q) for table, q in [
         (t, f"SELECT count(*) FROM {src} WHERE src_path IN (SELECT path FROM ({_LOADABLE}) "
             f"WHERE table_name = '{t}')")
         for t, src in [("orders", "order_lines"), ("products", "product_catalog"),
                        ("customers", "customer_profiles"), ("returns", "return_requests")]])
 
+_OTHER_FILES = "(SELECT DISTINCT src_path AS path, src_path AS file_id FROM other_file_rows)"
+_OTHER_ROWS = f"""
+  SELECT d.*, r.cells FROM other_file_rows r
+  JOIN ({DISCOVER_INPUTS_SQL.replace("landing_files", _OTHER_FILES)}) d ON d.file_id = r.src_path
+  WHERE d.supported AND NOT EXISTS (
+    SELECT 1 FROM ({TABLE_NAME_COLLISIONS_SQL.replace("landing_files", _OTHER_FILES)}) c
+    WHERE c.batch = d.batch AND c.route = d.route AND c.table_name = d.table_name)
+"""
+
+BRONZE_ROUTED_TABLE_NAMES_SQL = f"""
+SELECT route, table_name, CAST(to_json(map(list_transform(c, lambda x: x.name), list_transform(c, lambda x:
+         CASE WHEN x.kind = 'date' AND x.value <> '' THEN strftime(TIMESTAMP '1899-12-30'
+           + to_seconds(CAST(round(CAST(x.value AS DOUBLE) * 86400) AS BIGINT)), '%Y-%m-%d %H:%M:%S')
+         ELSE x.value END))) AS VARCHAR) AS record,
+       file_name AS _source_file, extension AS _file_extension, {R.RUN_TS} AS _ingested_at
+FROM (SELECT *, list_filter(cells, lambda x: x.value IS NOT NULL) AS c FROM ({_OTHER_ROWS}))
+"""
+
+LOAD_BRONZE_SQL = f"""{_STANDARD_BRONZE} UNION ALL
+SELECT {R.RUN_TS}, 'bronze', table_name, count(*), count(*), 0 FROM ({_OTHER_ROWS}) GROUP BY route, table_name
+"""
+
 LOAD_SILVER_SQL = " UNION ALL ".join(
     _audit_row("silver", t, f"SELECT count(*) FROM {src}", f"SELECT count(*) FROM ({sql})")
     for t, src, sql in [("orders", "order_lines", R.SILVER_ORDERS),
@@ -569,7 +599,7 @@ def _full_refresh_sql() -> str:
                      ("customer_lifetime_value", G.CUSTOMER_LIFETIME_VALUE_SQL),
                      ("city_revenue_summary", G.CITY_REVENUE_SUMMARY_SQL),
                      ("return_analysis", G.RETURN_ANALYSIS_SQL)])
-    return f"{LOAD_BRONZE_SQL} UNION ALL {silver} UNION ALL {gold}"
+    return f"{_STANDARD_BRONZE} UNION ALL {silver} UNION ALL {gold}"
 
 
 FULL_REFRESH_SQL = _full_refresh_sql()

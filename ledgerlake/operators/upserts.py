@@ -67,15 +67,23 @@ def customer_latest_profile(profiles: DataFrame) -> DataFrame:
     return latest_profiles(customer_state(profiles), customer_versions(profiles))
 
 
+def usable_products(catalog: DataFrame) -> DataFrame:
+    """Catalog rows with a product id and a name."""
+    return catalog.where((silver_ops.text.strip("product_id") != "")
+                         & silver_ops.text.clean("product_name").isNotNull())
+
+
+def product_winner():
+    """The raw row of a group that landed last, ties to the greatest texts."""
+    return F.max(F.struct("landed_at", *PRODUCT_RAW_FIELDS)).alias("winner")
+
+
 def product_file_state(catalog: DataFrame) -> DataFrame:
     """Mergeable per (product id, workbook) state: the workbook's winning raw
     row and its row count. Keyed by workbook, so merging a workbook twice
     changes nothing."""
-    usable = catalog.where((silver_ops.text.strip("product_id") != "")
-                           & silver_ops.text.clean("product_name").isNotNull())
-    winner = F.struct("landed_at", *PRODUCT_RAW_FIELDS)
-    return usable.groupBy("product_id", "src_path").agg(
-        F.max(winner).alias("winner"), F.count(F.lit(1)).alias("rows_seen"))
+    return usable_products(catalog).groupBy("product_id", "src_path").agg(
+        product_winner(), F.count(F.lit(1)).alias("rows_seen"))
 
 
 def merge_product_state(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import silver as silver_ops
 from ledgerlake.plans import layers
 from ledgerlake.plans.audit import REPORT_COLUMNS, AuditLog
-from ledgerlake.plans.store import Store, fresh_folder
+from ledgerlake.plans.store import Store, fresh_folder, path_exists
 from ledgerlake.sources.landing import landed_inputs, read_landed
 
 # The run time stamped on every table when the caller gives none, so that
@@ -88,13 +88,39 @@ def bronze_returns(spark: SparkSession, landing_dir: str, run_ts: dt.datetime =
 
 
 def load_bronze(spark: SparkSession, landing_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Land every supported, non-colliding input; return the audit rows."""
+    """Land every supported, non-colliding input, files of other names too
+    where the folder holds their rows; return the audit rows."""
     store = new_store(spark, "load-bronze")
+    others = path_exists(spark, f"{landing_dir.rstrip('/')}/other_file_rows.parquet")
     result = layers.load_bronze(store, landed_inputs(spark, landing_dir), run_ts,
-                                landing_files=read_landed(spark, landing_dir, "landing_files"))
+                                landing_files=read_landed(spark, landing_dir, "landing_files"),
+                                other_rows=read_landed(spark, landing_dir, "other_file_rows") if others else None)
     return _layer_audit(store, result)
 
 
+def bronze_routed_table_names(spark: SparkSession, landing_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Land files of any name as bronze tables named after them; return the
+    stored records of all these tables. Colliding files are logged and left out."""
+    from ledgerlake.operators.bronze import table_name_collisions as collisions
+    rows = read_landed(spark, landing_dir, "other_file_rows")
+    paths = rows.select(F.col("src_path").alias("path")).distinct().withColumn("file_id", F.col("path"))
+    rejected = collisions(paths).agg(F.count("*").alias("groups"), F.sum("file_count").alias("files")).first()
+    if rejected.groups:
+        layers.log.warning("rejected %d files that share a table name in %d folders", rejected.files, rejected.groups)
+    store = new_store(spark, "routed-tables")
+    result = layers.load_bronze(store, {}, run_ts, tables=[], other_rows=rows)
+    _require(result)
+    tables = store.complete_parts("bronze", "structured"), store.complete_parts("bronze", "semi_structured")
+    record = "route string, table_name string, record string, _source_file string, _file_extension string, _ingested_at timestamp"
+    stored = spark.createDataFrame([], record)
+    for route, names in zip(("structured", "semi_structured"), tables, strict=True):
+        for name in names:
+            stored = stored.unionByName(store.read("bronze", f"{route}/{name}").select(
+                F.lit(route).alias("route"), F.lit(name).alias("table_name"), F.col("raw_data").alias("record"),
+                "_source_file", "_file_extension", "_ingested_at"))
+    return stored
+
+
 # ---------------------------------------------------------------- silver
 
 def _silver_store(spark: SparkSession, landing_dir: str, tables: list[str],
@@ -402,6 +428,21 @@ def revenue_by_category_month(spark: SparkSession, landing_dir: str) -> DataFram
     return analytics.revenue_by_category_month(orders, _catalog(spark, landing_dir))
 
 
+def gross_profit_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly revenue, cost and profit per category, each line costed at the
+    catalog entry in force on its order day."""
+    from ledgerlake.operators import catalog_history
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return catalog_history.gross_profit_by_month(orders, read_landed(spark, landing_dir, "product_catalog"))
+
+
+def stock_cover(spark: SparkSession, landing_dir: str, days: int = 28) -> DataFrame:
+    """Days that each product's stock lasts at the sales rate of the last days."""
+    from ledgerlake.operators import catalog_history
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return catalog_history.stock_cover(orders, _catalog(spark, landing_dir), days)
+
+
 def revenue_rollup_calendar(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Revenue, lines and distinct orders per day, month, year and in total."""
     from ledgerlake.operators import analytics
@@ -543,6 +584,16 @@ def incremental_silver_orders(spark: SparkSession, landing_dir: str, days_per_st
     return incremental.incremental_table(spark, store)
 
 
+def redelivered_silver_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Silver orders in which the newest delivery of a file replaces the
+    file's earlier lines."""
+    from ledgerlake.plans import redelivery
+    store = new_store(spark, "redelivered-orders")
+    lines = read_landed(spark, landing_dir, "order_lines")
+    redelivery.apply_deliveries(store, lines.unionByName(read_landed(spark, landing_dir, "order_redeliveries")))
+    return redelivery.current_orders(store)
+
+
 def customer_value_segments(spark: SparkSession, landing_dir: str, k: int = 4) -> DataFrame:
     """Buying customers in k-means behaviour segments of recency, frequency and value."""
     from ledgerlake.operators import models

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import bronze as bronze_ops
 from ledgerlake.operators import gold as gold_ops
+from ledgerlake.operators import routed as routed_ops
 from ledgerlake.operators import silver as silver_ops
 from ledgerlake.plans.audit import REPORT_COLUMNS, AuditEntry, AuditLog
-from ledgerlake.plans.store import LAYERS, Store
+from ledgerlake.plans.store import LAYERS, Store, fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +72,7 @@ def _run_concurrently(todo: dict[str, Callable[[], AuditEntry]], result: LayerRe
     in the given table order. A failing table is recorded, not raised."""
     if not todo:
         return
-    with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+    with ThreadPoolExecutor(max_workers=min(8, len(todo))) as pool:
         futures = {table: pool.submit(fn) for table, fn in todo.items()}
     for table, fut in futures.items():
         exc = fut.exception()
@@ -84,13 +85,14 @@ def _run_concurrently(todo: dict[str, Callable[[], AuditEntry]], result: LayerRe
 
 def load_bronze(store: Store, landed: Mapping[str, DataFrame], run_ts: dt.datetime,
                 landing_files: DataFrame | None = None,
-                tables: list[str] | None = None) -> LayerResult:
+                tables: list[str] | None = None, other_rows: DataFrame | None = None) -> LayerResult:
     """Land each input as its bronze table, one write and audit row per table.
 
     ``landed`` maps a bronze table name ('orders', ...) to its landed rows.
     With ``landing_files`` the rows are routed by their file: only rows of
     supported files outside colliding groups land, each in the table named
-    after its file.
+    after its file. ``other_rows`` holds the rows of files with other names;
+    they land as ``<route>/<table name>``.
     """
     result = LayerResult("bronze")
     ts = _ts_literal(run_ts)
@@ -116,10 +118,32 @@ def load_bronze(store: Store, landed: Mapping[str, DataFrame], run_ts: dt.dateti
             result.failed[table] = "no input"
             continue
         todo[table] = (lambda t=table: land(t))
+    if other_rows is not None:
+        todo |= _routed_tables(store, other_rows, ts)
     _run_concurrently(todo, result)
     return _audit(store, run_ts, result)
 
 
+def _routed_tables(store: Store, rows: DataFrame, ts) -> dict[str, Callable[[], AuditEntry]]:
+    """A write for every route and table name found in ``rows``. The rows are
+    dealt into one folder per table first, so each table reads only its own."""
+    staged = routed_ops.routed_rows(rows, ts)
+    folder = fresh_folder(store.spark, "routed")
+    staged.write.partitionBy("route", "table_name").parquet(folder)
+    dealt = store.spark.read.schema(staged.schema).parquet(folder)
+
+    def land(route: str, table: str) -> AuditEntry:
+        obs = Observation(f"routed_{uuid.uuid4().hex[:8]}")
+        own = dealt.where((F.col("route") == route) & (F.col("table_name") == table))
+        store.write(routed_ops.named_table(own).observe(obs, F.count(F.lit(1)).alias("rows")), "bronze", f"{route}/{table}")
+        n = int(obs.get["rows"])
+        return AuditEntry("bronze", table, n, n, 0, f"{route.replace('_', '-')} route")
+
+    # One row per table, not per file.
+    names = dealt.select("route", "table_name").distinct().orderBy("route", "table_name").collect()
+    return {f"{r.route}/{r.table_name}": (lambda r=r: land(r.route, r.table_name)) for r in names}
+
+
 def load_silver(store: Store, run_ts: dt.datetime,
                 available: list[str] | None = None,
                 tables: list[str] | None = None) -> LayerResult:

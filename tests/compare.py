@@ -9,7 +9,7 @@ import math
 import duckdb
 
 LANDED = ["landing_files", "order_lines", "product_catalog", "customer_profiles",
-          "return_requests"]
+          "return_requests", "other_file_rows", "order_redeliveries"]
 
 
 def duck_connection(landing_dir: str) -> duckdb.DuckDBPyConnection:

@@ -42,4 +42,4 @@ def test_matches_reference_sql(spark, data_root, ducks, folder, name):
         pytest.skip(f"no {folder} tables")
     d = os.path.join(data_root, folder)
     assert_same(getattr(jobs, name)(spark, d), ducks[folder], CASES[name],
-                json_columns=("raw_json", "row_json", "raw_data"))
+                json_columns=("raw_json", "row_json", "raw_data", "record"))
