@@ -2,7 +2,9 @@
 
 An Aho-Corasick automaton over the pieces reads each chunk once; every piece
 that ends at a position relaxes the best score there, so the scan itself is
-the Viterbi search. No piece goes on past the last letter of a word, so the
+the Viterbi search. In a vocabulary made by merges (BPE) a piece may only
+follow one that merging would leave apart from it, which gives the ids that
+the vocabulary's own tokenizer gives. No piece goes on past the last letter of a word, so the
 best path of a chunk (spaces, signs, letters) never depends on its
 neighbours, and chunks seen before are looked up.
 """
@@ -44,6 +46,11 @@ class PieceCoder:
 
     def __init__(self, pieces: list[tuple[str, float, str]], cache: int = 1_000_000):
         self.cache_size, self.cache = cache, {}
+        self.plain = [p.replace(SPACE, " ") if kind == "piece" else "" for p, _, kind in pieces]
+        self.scores = {t: s for t, (_, s, kind) in zip(self.plain, pieces, strict=True) if kind == "piece"}
+        # Merged vocabularies score pieces by merge order, in whole numbers; others by log probability.
+        self.by_merges = all(s <= 0 and s == int(s) for s in self.scores.values())
+        self.pairs: dict[tuple[int, int], bool] = {}
         self.automaton = ahocorasick.Automaton()
         self.bytes = [0] * 256
         self.text = [b""] * len(pieces)
@@ -63,8 +70,53 @@ class PieceCoder:
         self.automaton.make_automaton()
         self.unknown = min(s for _, s, k in pieces if k == "piece") - 10
 
+    def merged(self, text: str) -> list[str]:
+        """Pieces left after merging neighbours, best score and leftmost first."""
+        parts, score = list(text), self.scores.get
+        pairs = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while pairs and (best := max(pairs)) > -np.inf:
+            at = pairs.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(pairs):
+                pairs[at] = score(parts[at] + parts[at + 1], -np.inf)
+        return parts
+
+    def apart(self, before: int, piece: int) -> bool:
+        """Whether merging leaves ``piece`` whole and apart from the piece before it (-1: none)."""
+        known = self.pairs.get((before, piece))
+        if known is None:
+            if len(self.pairs) > self.cache_size:
+                self.pairs.clear()
+            pair = [self.plain[i] for i in (before, piece) if i >= 0]
+            joined = "".join(pair)
+            known = (len(pair) == 1 or joined not in self.scores) and self.merged(joined) == pair
+            self.pairs[before, piece] = known
+        return known
+
+    def merge_path(self, chunk: str) -> tuple[list[int], float]:
+        """best_path for merged vocabularies: only pieces that stay apart follow each other."""
+        best, back = [0.0] * (len(chunk) + 1), [(0, 0.0, -1)] * (len(chunk) + 1)
+        done = 0
+        for last, match in self.automaton.iter(chunk):
+            end = last + 1
+            while done < last:  # characters that no piece ends at
+                done += 1
+                back[done], best[done] = (1, self.unknown, -1), best[done - 1] + self.unknown
+            # Just one piece that ends here can stay; the longest is tried first.
+            if done < end and self.apart(back[end - match[0]][2], match[2]):
+                done = end
+                back[end], best[end] = match, best[end - match[0]] + match[1]
+        for end in range(done + 1, len(chunk) + 1):
+            back[end], best[end] = (1, self.unknown, -1), best[end - 1] + self.unknown
+        return self._ids(chunk, back), best[-1]
+
     def best_path(self, chunk: str) -> tuple[list[int], float]:
         """Ids of the best path through a chunk, and its score."""
+        if self.by_merges:
+            return self.merge_path(chunk)
         size = len(chunk)
         best, back = [0.0] + [-np.inf] * size, [None] * (size + 1)
         if self.single.issuperset(chunk):
@@ -83,12 +135,15 @@ class PieceCoder:
                     score = best[end + 1 - match[0]] + match[1]
                     if score > best[end + 1]:
                         best[end + 1], back[end + 1] = score, match
-        ids, at = [], size
+        return self._ids(chunk, back), best[size]
+
+    def _ids(self, chunk: str, back: list[tuple[int, float, int]]) -> list[int]:
+        ids, at = [], len(chunk)
         while at:
             length, _, i = back[at]
             ids += [i] if i >= 0 else [self.bytes[b] for b in reversed(chunk[at - 1].encode())]
             at -= length
-        return ids[::-1], best[size]
+        return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         chunks = CHUNK.findall(" " + text)

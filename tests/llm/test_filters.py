@@ -41,13 +41,28 @@ def test_pieces_round_trip_and_best_score(spark):
     coded = encode_pieces(docs, MODEL)
     assert {r.round_trip for r in coded.where("doc_id <> 2").collect()} == {True}
     assert {r.doc_id: r.text for r in decode_pieces(coded, MODEL).collect()} == dict(enumerate(texts))
-    coder = PieceCoder(pieces := load_pieces(MODEL))
-    score = {p.replace("▁", " "): s for p, s, kind in pieces if kind == "piece"}
-    for word in (" hello", " throughout", "(self", " naïve"):
+
+
+def test_ids_are_those_of_the_vocabulary(labelled):
+    from sentencepiece import SentencePieceProcessor
+    library, coder = SentencePieceProcessor(model_file=MODEL), PieceCoder(load_pieces(MODEL))
+    rng = random.Random(2)
+    texts = [r.text for r in labelled[0].where("text is not null").select("text").collect()]
+    texts += ["".join(rng.choices("aabehtinsr  .-=0é日\n", k=40)) + rng.choice("ae-=0 ") * rng.randrange(50) for _ in range(2000)]
+    assert all(coder.encode(t).tolist() == library.encode(t) for t in texts)
+
+
+def test_best_score_among_log_probabilities():
+    rng = random.Random(4)
+    pieces = [(p, -rng.uniform(1, 9), "piece") for p in ("▁", "a", "b", "c", "ab", "bc", "▁a", "▁ab", "abc", "ca", "bca")]
+    coder, score = PieceCoder(pieces), {p.replace("▁", " "): s for p, s, _ in pieces}
+    for _ in range(300):
+        word = " " + "".join(rng.choices("abc", k=rng.randrange(1, 15)))
         best = [0.0]
         for end in range(1, len(word) + 1):
             best.append(max(best[a] + score[word[a:end]] for a in range(end) if word[a:end] in score))
-        assert coder.best_path(word)[1] == best[-1]
+        ids, found = coder.best_path(word)
+        assert found == best[-1] and "".join(pieces[i][0] for i in ids).replace("▁", " ") == word
 
 
 def test_rules_count_and_reject_outliers(spark):
