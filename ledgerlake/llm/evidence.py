@@ -1,9 +1,12 @@
 """Class evidence for documents, learned from a table of labelled ones.
 
 Documents are clean, low (poor quality) or toxic. The evidence is a short
-vector of style measures and counts of telling words, all built-in column
-functions; a softmax model over it is fitted on the driver from a bounded
-sample of labelled rows, and applied as column arithmetic.
+vector of style measures and of the strongest telling word stem, all built-in
+column functions; a softmax model over it is fitted on the driver from a
+bounded sample of labelled rows, and applied as column arithmetic.
+
+Stems rather than words, because inflected languages spread one insult over
+many forms, each of them rare.
 """
 
 from __future__ import annotations
@@ -19,18 +22,50 @@ from ledgerlake.llm.rules import let, words_of
 CLASSES = ("clean", "low", "toxic")
 N_FEATURES = 6
 
+# Stems are the first letters of a word, of each of these lengths.
+STEM_LENGTHS = range(3, 9)
+# A stem may tell only once several words of a document begin with it.
+TIMES = 3
+# All that parts words for stems: ASCII and Latin-1 signs, so that quotes,
+# brackets and elisions do not hide a word.
+SIGNS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF]+"
+
 
 def class_of(quality: Column, toxic: Column) -> Column:
     """Toxic wins over quality; a row without either label has no class."""
     return F.when(toxic == 1, "toxic").when(quality == 0, "low").when(quality == 1, "clean")
 
 
+@dataclass
+class Lexicon:
+    """Telling stems (hashed) and, for low and toxic, their log odds when one,
+    two, and up to TIMES words begin with them."""
+
+    stems: list[int]
+    odds: dict[str, list[list[float]]]
+
+    def strongest(self, text: Column) -> Column:
+        """The highest log odds found in a text for low and for toxic."""
+        if not self.stems:
+            return F.array(F.lit(0.0), F.lit(0.0))
+        stems = F.array(*[F.lit(h) for h in self.stems])
+
+        def best(found: Column, name: str) -> Column:
+            odds = F.array(*[F.lit(float(x)) for row in self.odds[name] for x in row])
+            times = lambda h: F.least(F.size(F.filter(found, lambda g: g == h)), F.lit(TIMES))
+            at = lambda h: (F.array_position(stems, h) - 1) * TIMES + times(h)
+            return F.coalesce(F.array_max(F.transform(
+                F.array_distinct(found), lambda h: F.element_at(odds, at(h).cast("int")))), F.lit(0.0))
+        return let(F.filter(stems_of(text), lambda h: h.isin(self.stems)),
+                   lambda found: F.array(best(found, "low"), best(found, "toxic")))
+
+
 @dataclass
 class ClassModel:
-    """lexicon: telling words by class; weights: one row per class over the
+    """lexicon: telling stems; weights: one row per class over the
     standardized features and a constant."""
 
-    lexicon: dict[str, list[str]]
+    lexicon: Lexicon
     mean: list[float]
     scale: list[float]
     weights: list[list[float]]
@@ -47,48 +82,101 @@ class ClassModel:
                           for i, c in enumerate(CLASSES)]))
 
 
-def features(text: Column, lexicon: dict[str, list[str]]) -> Column:
+def stem_words(text: Column) -> Column:
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), SIGNS)
+
+
+def stems_of(text: Column) -> Column:
+    """Hashed stems of the distinct words, one of each length for every word.
+
+    The length is hashed too: a shorter word is then a stem of its own, which
+    only the whole word matches."""
+    def of_length(words: Column, size: int) -> Column:
+        return F.transform(words, lambda w: F.xxhash64(F.substring(w, 1, size), F.lit(size)))
+    return let(F.array_distinct(stem_words(text)), lambda words: F.concat(*[of_length(words, k) for k in STEM_LENGTHS]))
+
+
+def features(text: Column, lexicon: Lexicon) -> Column:
     """n_words and the evidence vector of a text; a null text has no words."""
     body = F.coalesce(text, F.lit(""))
-    words = lambda name: F.array(*[F.lit(w) for w in lexicon[name]]).cast("array<string>")
 
     def measure(all_words: Column) -> Column:
         n = F.greatest(F.size(all_words), F.lit(1))
-        return let(F.array_distinct(all_words), lambda distinct: F.struct(
+        return F.struct(
             F.size(all_words).cast("long").alias("n_words"),
-            F.array(F.log1p(F.size(all_words)),
-                    F.log1p(F.size(all_words)) - F.log1p(F.size(distinct)),
-                    F.log1p(20 * F.regexp_count(body, F.lit(r"[#$%*&|!<>]")) / n),
-                    F.least(F.size(F.array_intersect(distinct, words("low"))), F.lit(5)).cast("double"),
-                    F.least(F.size(F.array_intersect(distinct, words("toxic"))), F.lit(3)).cast("double"),
-                    F.log1p(F.length(body) / n)).alias("x")))
+            F.concat(F.array(F.log1p(F.size(all_words)),
+                             F.log1p(F.size(all_words)) - F.log1p(F.size(F.array_distinct(all_words))),
+                             F.log1p(20 * F.regexp_count(body, F.lit(r"[#$%*&|!<>]")) / n),
+                             F.log1p(F.length(body) / n)),
+                     lexicon.strongest(text)).alias("x"))
     return let(words_of(text), measure)
 
 
-def telling_words(labelled: DataFrame, per_class: int, least: float = 6.0) -> dict[str, list[str]]:
-    """Words found in far more documents of a class than chance would give,
-    at most ``per_class`` each, by standard score."""
-    labelled = labelled.select("class", F.array_distinct(words_of(F.col("text"))).alias("words"))
-    totals = {r["class"]: r["count"] for r in labelled.groupBy("class").count().collect()}
-    size = max(1, sum(totals.values()))
-    counts = labelled.select("class", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count("*").alias("n"), *[F.count_if(F.col("class") == c).alias(c) for c in CLASSES])
-    counts = counts.where(F.greatest("low", "toxic") >= 3).persist()
-    lexicon = {}
+def _first_of_copies(labelled: DataFrame) -> DataFrame:
+    """One document of each group of near copies: those that share the
+    smallest hash of three words in a row. Copies would pass off any stem of
+    theirs as found again and again."""
+    def smallest(words: Column) -> Column:
+        return F.array_min(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
+                                       lambda i: F.xxhash64(F.slice(words, i, 3))))
+    first = (labelled.select("doc_id", let(stem_words(F.col("text")), smallest).alias("copy"))
+             .groupBy("copy").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    return labelled.join(F.broadcast(first), "doc_id")
+
+
+def telling_stems(labelled: DataFrame) -> Lexicon:
+    """Stems found in more documents of a class than chance would give to any
+    of all the stems tried, however many documents are labelled, and mostly in
+    that class."""
+    def counted(stems: Column) -> Column:
+        # Equal stems are neighbours in order; the first TIMES of them count.
+        def times(h: Column, i: Column) -> Column:
+            count = F.lit(TIMES + 1)
+            for back in range(TIMES, 0, -1):
+                count = F.when(F.get(stems, i - back) == h, count).otherwise(F.lit(back))
+            return count
+        return F.transform(stems, lambda h, i: F.struct(h.alias("stem"), times(h, i).alias("times")))
+
+    texts = _first_of_copies(labelled).persist()
+    tried = None
     try:
-        for name in ("low", "toxic"):
-            share = totals.get(name, 0) / size
-            score = (F.col(name) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 0.5)
-            rows = (counts.where(F.col(name) >= F.greatest(F.lit(3.0), 0.5 * F.col("n")))
-                    .select("word", score.alias("score")).where(F.col("score") > least)
-                    .orderBy(F.desc("score"), "word").limit(per_class).collect())
-            lexicon[name] = [r["word"] for r in rows]
+        totals = {r["class"]: r["count"] for r in texts.groupBy("class").count().collect()}
+        size = max(1, sum(totals.values()))
+        each = (texts.select("class", F.inline(let(F.sort_array(stems_of(F.col("text"))), counted)))
+                .where(F.col("times") <= TIMES))
+        # Most stems are rare; only those that can tell are counted in all classes.
+        tried = (each.where("class <> 'clean'").groupBy("stem", "times")
+                 .agg(*[F.count_if(F.col("class") == c).alias(c) for c in CLASSES[1:]])
+                 .where(F.greatest(*CLASSES[1:]) >= 3).persist())
+        n_tried = max(1, tried.count())
+        counts = (each.join(F.broadcast(tried.select("stem", "times")), ["stem", "times"]).groupBy("stem", "times")
+                  .agg(F.count("*").alias("n"), *[F.count_if(F.col("class") == c).alias(c) for c in CLASSES[1:]]))
+        share = {c: totals.get(c, 0) / size for c in CLASSES[1:]}
+        odds = {c: F.when((2 * F.col(c) >= F.col("n")) & (_surprise(F.col(c), F.col("n"), share[c]) > float(np.log(n_tried))),
+                          F.log((F.col(c) + share[c]) / (F.col("n") - F.col(c) + 1 - share[c])) - float(np.log(share[c] / (1 - share[c]))))
+                for c in CLASSES[1:] if 0 < share[c] < 1}
+        rows = counts.select("stem", "times", *[odds.get(c, F.lit(None).cast("double")).alias(c) for c in CLASSES[1:]]) \
+            .where(F.coalesce(*CLASSES[1:]).isNotNull()).collect()
     finally:
-        counts.unpersist()
-    return lexicon
+        texts.unpersist()
+        if tried is not None:
+            tried.unpersist()
+    stems = sorted({r["stem"] for r in rows})
+    found = {(r["stem"], r["times"]): r for r in rows}
+    value = lambda h, t, c: (found[h, t][c] or 0.0) if (h, t) in found else 0.0
+    return Lexicon(stems, {c: [[max(value(h, u, c) for u in range(1, t + 1)) for t in range(1, TIMES + 1)] for h in stems]
+                           for c in CLASSES[1:]})
+
+
+def _surprise(hits: Column, n: Column, share: float) -> Column:
+    """Bound on -log of the chance that ``hits`` or more of n documents are of
+    a class that holds ``share`` of all; 0 where there are fewer than expected."""
+    rest = n - hits
+    return F.when(hits > n * share, hits * F.log(hits / (n * share))
+                  + F.when(rest > 0, rest * F.log(rest / (n * (1 - share)))).otherwise(0.0)).otherwise(0.0)
 
 
-def fit_classes(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, per_class: int = 100) -> ClassModel:
+def fit_classes(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ClassModel:
     """Fit on at most ``max_rows`` labelled documents, spread by a hash of
     their id; only their short feature vectors reach the driver."""
     known = (labels.select("doc_id", class_of(F.col("quality"), F.col("toxic")).alias("class"))
@@ -97,7 +185,7 @@ def fit_classes(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
     # At most max_rows ids and classes, so no text needs to be shuffled.
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").persist()
     try:
-        lexicon = telling_words(labelled, per_class)
+        lexicon = telling_stems(labelled)
         rows = labelled.select("class", features(F.col("text"), lexicon)["x"].alias("x")).collect()
     finally:
         labelled.unpersist()

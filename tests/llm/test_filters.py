@@ -96,6 +96,15 @@ def test_classifier_on_held_out_labels(labelled):
     assert good_documents(documents, model).columns == documents.columns
 
 
+def test_toxic_text_is_found_in_every_language(spark, data_root):
+    documents, labels = [spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels")]
+    model = fit_classes(documents, labels.where("doc_id % 4 <> 0"))
+    held_out = documents.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    found = F.avg((F.col("p_toxic") > 0.5).cast("int"))
+    rates = {(r.lang, r.toxic): r.found for r in model.posteriors(held_out).groupBy("lang", "toxic").agg(found.alias("found")).collect()}
+    assert all(rates[lang, 1] > 0.9 and rates[lang, 0] < 0.03 for lang in ("de", "en", "es", "fr")), rates
+
+
 def test_mixing_meets_targets(labelled):
     documents, labels = labelled
     model = fit_classes(documents, labels)
