@@ -22,6 +22,10 @@ from ledgerlake.llm.secrets import redact_secrets
 from ledgerlake.llm.sites import good_documents
 
 
+# Little low or toxic text is left to mix, and a target would add some.
+MIX = {"clean": 1.0}
+
+
 def _model(spark: SparkSession, sf_dir: str) -> ClassModel:
     """Trained on the labelled rows of the raw documents: later stages no
     longer hold the documents that were rejected."""
@@ -41,7 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixed_documents(docs, _model(spark, sf_dir))
+    return mixed_documents(docs, _model(spark, sf_dir), MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

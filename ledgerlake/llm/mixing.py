@@ -2,13 +2,16 @@
 
 A classifier trained on the labels table gives every document a posterior over
 the domains. Projected-gradient least squares then fits a nonnegative rate for
-every document so that the expected tokens of each domain match their target.
-Each step sums a few numbers per domain over all documents; the rates stay a
-column expression of the posteriors.
+every document so that the expected tokens of each domain and of each source
+match their target. Each step sums a few numbers per source over all documents;
+the rates stay a column expression of the posteriors and the source.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,66 +21,122 @@ from ledgerlake.llm.evidence import CLASSES, ClassModel, fit_classes
 
 # Tokens wanted of each domain, in parts of the clean tokens at hand.
 TARGETS = {"clean": 1.0, "low": 0.05, "toxic": 0.05}
+# Text repeated more often than this adds little.
+MOST_COPIES = 4
 SHARES = [f"p_{c}" for c in CLASSES]
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 12, tolerance: float = 1e-3) -> Column:
-    """members: n_words and a posterior per domain. Returns the rate, >= 0, as
-    a column of the posteriors.
-
-    Starts at one copy of every document. A step moves each rate against the
-    gradient of the squared misses, scaled by the domains' curvature, and
-    projects it back to zero where it would fall below. A domain with fewer
-    tokens than its target keeps those it has.
+@dataclass
+class Rates:
+    """What each domain and each source takes off the rate of one."""
+
+    by_class: np.ndarray
+    by_source: dict[str | None, float]
+
+    def add_to(self, members: DataFrame) -> DataFrame:
+        """members with a column rate, >= 0."""
+        rows = F.from_json(F.lit(json.dumps([{"s": s, "y": y} for s, y in self.by_source.items()])),
+                           "array<struct<s: string, y: double>>")
+        moves = members.sparkSession.range(1).select(F.inline(rows).alias("__s", "__y"))
+        taken = sum((F.col(p) * float(x) for p, x in zip(SHARES, self.by_class, strict=True)), F.coalesce("__y", F.lit(0.0)))
+        return (members.join(F.broadcast(moves), F.col("source").eqNullSafe(F.col("__s")), "left")
+                .withColumn("rate", F.greatest(F.lit(0.0), 1 - taken)).drop("__s", "__y"))
+
+
+def source_targets(tokens: np.ndarray) -> np.ndarray:
+    """Tokens wanted of each source, as many in all as there are: in
+    proportion to the square root of its own, so that no large source drowns
+    the others, but no source more than MOST_COPIES times over."""
+    low, high = 0.0, MOST_COPIES * float(np.sqrt(tokens.max(initial=0.0)))
+    for _ in range(60):
+        middle = (low + high) / 2
+        if np.minimum(MOST_COPIES * tokens, middle * np.sqrt(tokens)).sum() < tokens.sum():
+            low = middle
+        else:
+            high = middle
+    return np.minimum(MOST_COPIES * tokens, high * np.sqrt(tokens))
+
+
+def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 40, tolerance: float = 1e-3) -> Rates:
+    """members: source, n_words and a posterior per domain. A domain without a
+    target is left as the others make it.
+
+    Starts at one copy of every document. The steps against the gradient of
+    the misses, scaled by their curvature, are added up before they are
+    projected to rates of zero or more; a step that overshoots is halved.
     """
-    rate = F.lit(1.0)
     weight = F.col("n_words")
     k = range(len(CLASSES))
-    wanted = None
+    rates, wanted, best = Rates(np.zeros(len(CLASSES)), {}), None, np.inf
     for _ in range(steps):
-        row = members.withColumn("rate", rate).agg(
+        moving = F.when(F.col("rate") > 0, weight).otherwise(0)
+        rows = rates.add_to(members).groupBy("source").agg(
+            F.sum(F.col("rate") * F.col("rate") * weight).alias("square"),
             *[F.sum(weight * F.col(s)).alias(f"all_{i}") for i, s in enumerate(SHARES)],
             *[F.sum(F.col("rate") * weight * F.col(s)).alias(f"t_{i}") for i, s in enumerate(SHARES)],
-            *[F.sum(F.when(F.col("rate") > 0, weight * F.col(SHARES[i]) * F.col(SHARES[j]))).alias(f"g_{i}_{j}")
-              for i in k for j in range(i + 1)]).first()
-        if not row["all_0"]:
+            *[F.sum(moving * F.col(SHARES[i]) * F.col(SHARES[j])).alias(f"g_{i}_{j}") for i in k for j in range(i + 1)]).collect()
+        rows.sort(key=lambda r: (r["source"] is not None, r["source"] or ""))
+        there = np.array([[r[f"all_{i}"] for i in k] for r in rows], dtype=float).reshape(-1, len(CLASSES))
+        clean = there[:, 0].sum()
+        if not clean:
             break
         if wanted is None:
-            wanted = np.array([min(targets[c] * row["all_0"], row[f"all_{i}"]) for i, c in enumerate(CLASSES)])
-        miss = np.array([row[f"t_{i}"] for i in k]) - wanted
-        if np.abs(miss).max() <= tolerance * wanted.max():
-            break
-        curve = np.array([[row[f"g_{max(i, j)}_{min(i, j)}"] or 0.0 for j in k] for i in k])
-        step = np.linalg.solve(curve + 1e-6 * max(1.0, np.trace(curve)) * np.eye(len(CLASSES)), miss)
-        rate = F.greatest(F.lit(0.0), rate - sum((F.col(s) * float(x) for s, x in zip(SHARES, step, strict=True)), F.lit(0.0)))
-    return rate
-
-
-def _members(documents: DataFrame, model: ClassModel, text: str, *keep: Column) -> DataFrame:
-    return model.posteriors(documents.select(*keep, F.col(text).alias("text"))).drop("text")
+            wanted = np.array([targets[c] * clean if c in targets else there[:, i].sum() for i, c in enumerate(CLASSES)])
+            of_source = source_targets(there[:, 0]) * wanted.sum() / clean
+            held_to = np.array([c in targets for c in CLASSES])
+            ridge = 1e-7 * clean
+            at, at_source = np.zeros(len(CLASSES)), np.zeros(len(rows))
+        value = (sum(r["square"] for r in rows) / 2 + at @ wanted + at_source @ of_source
+                 + ridge * (at @ at + at_source @ at_source) / 2)
+        if value > best + 1e-9 * abs(best):
+            size /= 2
+        else:
+            held = np.array([[r[f"t_{i}"] for i in k] for r in rows])
+            miss = (held.sum(0) - wanted - ridge * at) * held_to
+            source_miss = held.sum(1) - of_source - ridge * at_source
+            if max(np.abs(miss).max(), np.abs(source_miss).max()) <= tolerance * wanted.max():
+                break
+            each = np.array([[[r[f"g_{max(i, j)}_{min(i, j)}"] for j in k] for i in k] for r in rows])
+            cross = each.sum(2) * held_to
+            # Sources do not overlap, so their part of the curvature is
+            # diagonal and is eliminated first.
+            own = each.sum((1, 2)) + ridge
+            curve = each.sum(0) * np.outer(held_to, held_to) + np.diag(np.where(held_to, ridge, 1.0))
+            step = np.linalg.solve(curve - cross.T @ (cross / own[:, None]), miss - cross.T @ (source_miss / own))
+            source_step = (source_miss - cross @ step) / own
+            best, start, source_start, size = value, at, at_source, 1.0
+        at, at_source = start + size * step, source_start + size * source_step
+        rates = Rates(at, {r["source"]: float(y) for r, y in zip(rows, at_source, strict=True)})
+    return rates
+
+
+def _members(documents: DataFrame, model: ClassModel, text: str, source: str, *keep: Column) -> DataFrame:
+    return model.posteriors(documents.select(
+        *keep, F.col(source).cast("string").alias("source"), F.col(text).alias("text"))).drop("text")
 
 
 def mixing_rates(documents: DataFrame, model: ClassModel, targets: dict[str, float] = TARGETS,
-                 id_column: str = "doc_id", text: str = "text") -> DataFrame:
+                 id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """One row per document: n_words, posteriors and rate, the copies expected.
 
     A document without words adds nothing to any domain and takes the rate
-    that its posterior gives. Repeated rows are documents of their own. Other
-    columns are not read.
+    that its posterior and source give. Repeated rows are documents of their
+    own, and null is a source of its own. Other columns are not read.
     """
-    members = saved(_members(documents, model, text, F.col(id_column)), "members")
-    return members.withColumn("rate", fit_rates(members, targets))
+    members = saved(_members(documents, model, text, source, F.col(id_column)), "members")
+    return fit_rates(members, targets).add_to(members).drop("source")
 
 
 def mixed_documents(documents: DataFrame, model: ClassModel, targets: dict[str, float] = TARGETS,
-                    id_column: str = "doc_id", text: str = "text") -> DataFrame:
+                    id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The documents drawn at their rates, rounded to hundredths: a rate of 2.3
     gives two copies and, for three documents in ten, a third. The draw follows
     from id and text, so repeated runs agree."""
-    weights = saved(_members(documents, model, text).select("n_words", *SHARES), "members")
+    weights = saved(_members(documents, model, text, source).select("source", "n_words", *SHARES), "members")
     draw = F.pmod(F.xxhash64(F.col(id_column), F.col(text)), F.lit(1_000_003)) / 1_000_003
-    drawn = _members(documents, model, text, F.struct("*").alias("row"), draw.alias("draw")) \
-        .withColumn("copies", F.floor(F.round(fit_rates(weights, targets), 2) + F.col("draw")).cast("int"))
+    drawn = fit_rates(weights, targets).add_to(
+        _members(documents, model, text, source, F.struct("*").alias("row"), draw.alias("draw"))) \
+        .withColumn("copies", F.floor(F.round("rate", 2) + F.col("draw")).cast("int"))
     return drawn.where("copies > 0").select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 

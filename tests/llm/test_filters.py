@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm.evidence import fit_classes
 from ledgerlake.llm.mixing import mixed_documents, mixing_rates
 from ledgerlake.llm.pieces import PieceCoder, decode_pieces, encode_pieces, load_pieces
@@ -115,6 +116,25 @@ def test_mixing_meets_targets(labelled):
     assert mixed_documents(none, model).count() == 0 and good_documents(none, model).count() == 0
 
 
+def test_mixing_changes_shares_of_good_documents(labelled):
+    documents, labels = labelled
+    model = fit_classes(documents, labels)
+    good = good_documents(documents, model).withColumn("source", F.expr("if(doc_id % 2 = 0, 'large', source)"))
+    size = F.sum(F.size(F.split("text", " ")))
+    tokens = lambda df: {r.source: r.n for r in df.groupBy("source").agg(size.alias("n")).collect()}
+    before, after = tokens(good), tokens(mixed_documents(good, model, corpus_pipeline.MIX))
+    assert after["large"] / sum(after.values()) < 0.6 * before["large"] / sum(before.values())
+    assert sum(after.values()) == pytest.approx(sum(before.values()), rel=0.1)
+
+
+def test_scarce_domain_is_raised_to_its_target(labelled):
+    documents, labels = labelled
+    few = documents.join(labels.where("toxic = 0 and (quality = 1 or doc_id % 5 = 0)").select("doc_id"), "doc_id")
+    share = mixing_rates(few, fit_classes(documents, labels), {"clean": 1.0, "low": 0.05}).selectExpr(
+        "sum(n_words * p_low) / sum(n_words * p_clean)", "sum(rate * n_words * p_low) / sum(n_words * p_clean)").first()
+    assert share[0] < 0.04 and share[1] == pytest.approx(0.05, abs=0.003)
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.integers(-3, 4, 6).astype(float).tolist()) for i in range(700)] + [(900, [2.0 ** 55] * 6), (901, [1.0])]
