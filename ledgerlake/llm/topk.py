@@ -133,13 +133,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, range_rows: int =
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def whole_terms(vectors: DataFrame, id_column: str, vector: str, scale: int) -> DataFrame:
-    """(id, terms) with terms floor(scale * x); rows without an id or vector,
-    or with a null or non-finite component, are left out."""
+def whole_terms(vectors: DataFrame, id_column: str, vector: str, scale: int, *others: str) -> DataFrame:
+    """(id, terms) with terms floor(scale * x), and ``others`` as they are; rows
+    without an id or vector, or with a null or non-finite component, are left out."""
     terms = F.transform(F.col(vector), lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("double"))
     bad = F.exists(F.col(vector), lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return vectors.where(F.col(id_column).isNotNull() & F.col(vector).isNotNull()).where(~bad) \
-        .select(F.col(id_column).cast("long").alias("id"), terms.alias("terms"))
+        .select(F.col(id_column).cast("long").alias("id"), terms.alias("terms"), *others)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
