@@ -16,6 +16,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -127,6 +128,13 @@ def character_kinds() -> np.ndarray:
     return kinds
 
 
+def kind_runs() -> tuple[np.ndarray, np.ndarray]:
+    """The kinds of all code points as run lengths and values, small enough to ship."""
+    kinds = character_kinds()
+    edges = np.r_[0, np.flatnonzero(np.diff(kinds)) + 1]
+    return np.diff(np.r_[edges, len(kinds)]), kinds[edges]
+
+
 def windows(text: str, size: int = WINDOW) -> Iterator[str]:
     """Parts of about ``size`` characters that split alike on their own: a
     space after a printed character always starts a token."""
@@ -293,9 +301,7 @@ def encode_pairs(documents: DataFrame, rank_file: str, id_column: str = "doc_id"
     are not read. The driver reads the vocabulary and ships it, so executors
     need no file.
     """
-    ranks, kinds = load_ranks(rank_file), character_kinds()
-    edges = np.r_[0, np.flatnonzero(np.diff(kinds)) + 1]
-    runs = np.diff(np.r_[edges, len(kinds)]), kinds[edges]
+    ranks, runs = load_ranks(rank_file), kind_runs()
 
     def make():
         coder = PairCoder(ranks, runs)
@@ -328,24 +334,32 @@ def decode_pairs(encoded: DataFrame, rank_file: str, id_column: str = "doc_id")
     return encoded.mapInArrow(run, schema)
 
 
-def id_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces ids by their little-endian 32-bit form."""
-    for batch in batches:
-        ids = batch.column(1)
-        flat = ids.values.to_numpy().astype("<u4")
-        data = [flat[a:b].tobytes() for a, b in zip(ids.offsets[:-1].tolist(), ids.offsets[1:].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary()), batch.column(2)],
-                                         names=["doc_id", "ids", "data"])
+def token_digests(documents: DataFrame, rank_file: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encodes every whole text and decodes it again in the same pass, so ids do
+    not travel: n_tokens, and digests of the ids (32-bit, little-endian) and of
+    the decoded bytes, to compare runs and vocabularies. A null text has nulls."""
+    ranks, runs = load_ranks(rank_file), kind_runs()
+
+    def make():
+        coder = PairCoder(ranks, runs)
+
+        def digests(texts):
+            made = iter(coder.encode([t for t in texts if t is not None]))
+            rows = []
+            for text in texts:
+                if text is None:
+                    rows.append((None, None, None))
+                    continue
+                ids = next(made)
+                rows.append((len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(),
+                             sha256(coder.decode(ids, coder.offsets(ids))).hexdigest()))
+            return list(zip(*rows, strict=True))
+        return digests
+    return map_texts(documents, text, [id_column], "n_tokens long, ids_sha256 string, decoded_sha256 string", make)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts of the documents table under the public vocabulary for many
-    languages in the folder that TOKENIZER_DIR names, with digests of the ids
-    and of the decoded bytes, to compare runs. A null text counts as empty."""
-    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    """Tokens of the documents table under the public vocabulary for many
+    languages in the folder that TOKENIZER_DIR names. A null text counts as empty."""
     documents = table(spark, folder, "documents").withColumn("text", F.coalesce("text", F.lit("")))
-    coded = decode_pairs(encode_pairs(documents, rank_file), rank_file)
-    kind = dict(coded.dtypes)["doc_id"]
-    return (coded.select("doc_id", "token_ids", "data").mapInArrow(id_bytes, f"doc_id {kind}, ids binary, data binary")
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256")))
+    return token_digests(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))

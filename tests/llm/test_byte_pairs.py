@@ -37,10 +37,8 @@ def test_odd_texts_get_the_library_ids_and_decode_exactly(spark, library):
             assert row.token_ids == library.encode_ordinary(text) and row.data.decode() == text
 
 
-def test_random_texts_and_small_windows(monkeypatch, library):
-    kinds = byte_pairs.character_kinds()
-    runs = (byte_pairs.np.ones(len(kinds), int), kinds)
-    coder = byte_pairs.PairCoder(load_ranks(RANKS), runs)
+def test_random_texts_and_small_windows(library):
+    coder = byte_pairs.PairCoder(load_ranks(RANKS), byte_pairs.kind_runs())
     rng = random.Random(5)
     texts = ["".join(rng.choices("'''srevlltdmx1½!é日 \n\t \x1ć", k=rng.randrange(40))) for _ in range(20_000)]
     assert [x.tolist() for x in coder.encode(texts)] == [library.encode_ordinary(t) for t in texts]
