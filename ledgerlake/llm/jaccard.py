@@ -176,17 +176,14 @@ def _candidate_links(texts: DataFrame, similarity: float) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
-def _exact(bodies: DataFrame, groups: DataFrame, n: int, similarity: float) -> DataFrame:
-    """Exact links within groups: (a, b, links), b a text linked with a or a
-    itself. A large group is compared in pairs of blocks of bounded size."""
-    blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / GROUP_BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = (groups.join(blocks, "root").select("*", own.alias("own")).select("*", other.alias("other"))
-              .select("uid", "content", (F.col("own") > F.col("other")).alias("right"), F.xxhash64(
-                  "root", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-                  (F.col("own") == F.col("other")).alias("alone")))
+def _compared(bodies: DataFrame, placed: DataFrame, n: int, similarity: float, across: bool) -> DataFrame:
+    """Exact links between the texts of each cell: (a, b, links).
 
+    placed: uid, content, cell, right and label. Within one block a row tells a
+    text's links and a text of the same kind, b. ``across`` two blocks only
+    links between them count; there a row tells either a text's links (b null)
+    or two labels that some link joins, so rows do not grow with a group's square.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [ngram_set(b, n).tobytes() for b in batch.column(1).to_pylist()]
@@ -198,18 +195,38 @@ def _exact(bodies: DataFrame, groups: DataFrame, n: int, similarity: float) -> D
             edges = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1], True])
             for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 part = group.slice(start, end - start)
-                content = part["content"].to_numpy()
+                content, known = part["content"].to_numpy(), part["label"].to_numpy()
                 grams = [np.frombuffer(g, np.uint64) for g in part["grams"].to_pylist()]
-                split = end - start if part["alone"][0].as_py() else int((~part["right"].to_numpy()).sum())
-                links, label = exact_links(grams[:split], None if part["alone"][0].as_py() else grams[split:], similarity)
-                yield pa.RecordBatch.from_arrays([pa.array(content), pa.array(content[label]), pa.array(links)],
-                                                 names=["a", "b", "links"])
-    members = bodies.join(groups.select("uid"), "uid", "left_semi").dropDuplicates(["uid"]).select("uid", "body")
+                split = int((~part["right"].to_numpy()).sum())
+                links, label = exact_links(grams[:split], grams[split:] if across else None, similarity)
+                other = pa.array(content[label])
+                if across:
+                    met = np.unique(np.stack([known, known[label]], 1)[known != known[label]], axis=0)
+                    other = pa.concat_arrays([pa.nulls(len(content), pa.int64()), pa.array(met[:, 1])])
+                    content, links = np.r_[content, met[:, 0]], np.r_[links, np.zeros(len(met), np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(content), other, pa.array(links)], names=["a", "b", "links"])
+    members = bodies.join(placed.select("uid"), "uid", "left_semi").dropDuplicates(["uid"]).select("uid", "body")
     return (placed.join(members.mapInArrow(sets, "uid long, grams binary"), "uid")
-            .select("cell", "alone", "right", "content", "grams")
+            .select("cell", "right", "content", "label", "grams")
             .repartition("cell").sortWithinPartitions("cell", "right").mapInArrow(compare, "a long, b long, links long"))
 
 
+def _exact(bodies: DataFrame, groups: DataFrame, n: int, similarity: float) -> DataFrame:
+    """Exact links within groups, see _compared. A large group is cut into
+    blocks of bounded size, which are compared in pairs."""
+    blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / GROUP_BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
+    placed = groups.join(blocks, "root").select("uid", "content", "root", "blocks", own.alias("own"))
+    within = saved(_compared(bodies, placed.select(
+        "uid", "content", F.xxhash64("root", "own").alias("cell"), F.lit(False).alias("right"),
+        F.col("content").alias("label")), n, similarity, False), "links-within")
+    pairs = (placed.where("blocks > 1").join(within.select(F.col("a").alias("content"), F.col("b").alias("label")), "content")
+             .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).where("own <> other")
+             .select("uid", "content", F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+                     (F.col("own") > F.col("other")).alias("right"), "label"))
+    return within.unionByName(_compared(bodies, pairs, n, similarity, True))
+
+
 def _classes(documents: DataFrame, n: int, similarity: float, recall: float, id_column: str, text: str) -> DataFrame:
     bodies = with_body(documents, id_column, text)
     profiles = saved(_profiles(bodies, n, runs_for(recall, similarity)), "profiles")

@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import jaccard as jaccard_module
 from ledgerlake.llm.jaccard import missed_share, one_of_each_class, runs_for, similar_documents
 from ledgerlake.llm.phrases import remove_repeated_phrases
 from ledgerlake.llm.suffixes import SuffixLevels, remove_recurring_bytes
@@ -93,6 +95,55 @@ def test_similar_documents(documents, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(sets) - near - {40} | {20})
 
 
+def jaccard(a, b):
+    return len(a & b) / len(a | b)
+
+
+def grams(text):
+    words = text.split()
+    return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+
+
+def varied(rng, words, n, changes):
+    """Copies of a text, each with its own changed words."""
+    made = []
+    for _ in range(n):
+        copy = list(words)
+        for at in rng.sample(range(len(words)), changes):
+            copy[at] = f"new{rng.randrange(10**9)}"
+        made.append(" ".join(copy))
+    return made
+
+
+def test_groups_larger_than_a_block(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    texts = varied(rng, words, 70, 3) + varied(rng, words, 30, 6) + varied(rng, [f"v{i}" for i in range(90)], 20, 1)
+    sets = [grams(t) for t in texts]
+    near = [[i != j and jaccard(a, b) >= 0.8 for j, b in enumerate(sets)] for i, a in enumerate(sets)]
+    monkeypatch.setattr(jaccard_module, "GROUP_BLOCK", 8)
+    rows = {r.doc_id: r for r in similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert [rows[i].n_links for i in range(len(texts))] == [sum(n) for n in near]
+    classes = list(range(len(texts)))
+    for i, row in enumerate(near):
+        for j in np.flatnonzero(row).tolist():
+            old, new = max(classes[i], classes[j]), min(classes[i], classes[j])
+            classes = [new if c == old else c for c in classes]
+    assert [rows[i].class_id for i in range(len(texts))] == classes
+
+
+def test_recall_just_above_the_threshold(spark):
+    rng, texts = random.Random(9), []
+    while len(texts) < 1600:
+        words = [f"w{rng.randrange(10**6)}" for _ in range(rng.choice((50, 60, 100, 400)))]
+        first, second = " ".join(words), varied(rng, words, 1, max(1, len(words) // 46))[0]
+        if 0.8 <= jaccard(grams(first), grams(second)) < 0.84:
+            texts += [first, second]
+    rows = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    found = sum(r.n_links for r in rows) / len(rows)
+    assert found >= 0.99
+
+
 def test_recall_of_runs():
     assert missed_share(runs_for(0.999, 0.8), 0.8) <= 0.001
 
