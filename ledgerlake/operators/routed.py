@@ -27,18 +27,25 @@ def day_number_text(value: Column) -> Column:
 
 
 def cell_texts(cells: Column) -> Column:
-    """Column name to text, without the columns that are null."""
+    """Column name to text, without the columns that are null. A name that a row
+    repeats is numbered (a, a.1); a numbered name that is taken raises."""
     filled = F.filter(cells, lambda c: c["name"].isNotNull() & c["value"].isNotNull())
-    return F.map_from_entries(F.transform(filled, lambda c: F.struct(
-        c["name"], F.when(c["kind"] == "date", day_number_text(c["value"])).otherwise(c["value"]))))
+
+    def entry(cell: Column, at: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(filled, F.lit(1), at), lambda c: c["name"] == cell["name"]))
+        text = F.when(cell["kind"] == "date", day_number_text(cell["value"])).otherwise(cell["value"])
+        return F.struct(F.when(earlier > 0, F.concat(cell["name"], F.lit("."), earlier)).otherwise(cell["name"]), text)
+    return F.map_from_entries(F.transform(filled, entry))
 
 
 def routed_rows(rows: DataFrame, run_ts: Column) -> DataFrame:
     """Rows of supported files outside colliding groups, each with its route,
-    table name, texts by column (``texts``) and lineage."""
+    table name, cells, record text where the file has one, and lineage. Nothing
+    is computed from values here, so no file can stop the others."""
     found = loadable_files(rows.select(F.col("src_path").alias("path")).distinct().withColumn("file_id", F.col("path")))
-    return rows.join(found.withColumnRenamed("path", "src_path"), "src_path").select(
-        "route", "table_name", cell_texts(F.col("cells")).alias("texts"),
+    record = "record" if "record" in rows.columns else F.lit(None).cast("string").alias("record")
+    return rows.select("src_path", "cells", record).join(found.withColumnRenamed("path", "src_path"), "src_path").select(
+        "route", "table_name", "cells", "record",
         files.file_name("src_path").alias("_source_file"), F.col("extension").alias("_file_extension"),
         run_ts.cast("timestamp").alias("_ingested_at"))
 
@@ -60,7 +67,8 @@ def column_names(names: list[str]) -> dict[str, str]:
 def named_table(rows: DataFrame) -> DataFrame:
     """One table of ``routed_rows``: a column per cell name, the whole record
     as ``raw_data`` and lineage."""
+    rows = rows.withColumn("texts", cell_texts(F.col("cells")))
     # One short text per column of the table.
     names = [r.name for r in rows.select(F.explode(F.map_keys("texts")).alias("name")).distinct().collect()]
     return rows.select(*[F.col("texts")[name].alias(stored) for name, stored in column_names(names).items()],
-                       F.to_json("texts").alias("raw_data"), *LINEAGE)
+                       F.coalesce("record", F.to_json("texts")).alias("raw_data"), *LINEAGE)

@@ -614,8 +614,33 @@ def return_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame:
 def full_refresh_from_inbox(spark: SparkSession, inbox: str, store_root: str | None = None,
                             run_ts: dt.datetime = DEFAULT_RUN_TS) -> layers.RefreshResult:
     """The daily full refresh straight from an inbox folder of files (CSV,
-    pipe-delimited text, JSON arrays, .xlsx workbooks) into a store."""
-    from ledgerlake.sources.inbox import inbox_inputs
+    pipe-delimited text, JSON arrays, .xlsx workbooks) into a store. Files of
+    other names land as bronze tables of their own. A damaged file costs only
+    itself, and the result's ``failed`` names its table."""
+    from ledgerlake.sources.inbox import read_inbox
     store = Store(spark, store_root) if store_root else new_store(spark, "inbox-refresh")
-    landed, listing = inbox_inputs(spark, inbox)
-    return layers.full_refresh(store, landed, run_ts, landing_files=listing)
+    found = read_inbox(spark, inbox)
+    result = layers.full_refresh(store, found.standard_tables(), run_ts, other_rows=found.other_rows())
+    result.files = found.failures()
+    return result
+
+
+def load_inbox_files(spark: SparkSession, inbox: str, store_root: str | None = None,
+                     run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Land an inbox folder of files of any name as bronze tables named after
+    them. Returns what became of each file: src_path, route, table_name, status
+    ('ignored', 'rejected' for sharing a table name within a folder, 'failed' or
+    'loaded'), its rows and filled values once loaded, and the error."""
+    from ledgerlake.sources.inbox import read_inbox
+    store = Store(spark, store_root) if store_root else new_store(spark, "inbox-files")
+    layers.bootstrap(store)
+    found = read_inbox(spark, inbox)
+    result = layers.load_bronze(store, {}, run_ts, tables=[], other_rows=found.rows)
+    if not result.failed:
+        return found.files
+    # One short text per table that could not be written.
+    why = F.create_map(*[F.lit(text) for item in result.failed.items() for text in item])[F.concat("route", F.lit("/"), "table_name")]
+    lost = (F.col("status") == "loaded") & why.isNotNull()
+    return found.files.select(
+        "src_path", "route", "table_name", F.when(lost, "failed").otherwise(F.col("status")).alias("status"),
+        *[F.when(~lost, F.col(c)).alias(c) for c in ("rows", "filled_values")], F.when(lost, why).otherwise(F.col("error")).alias("error"))

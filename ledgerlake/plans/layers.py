@@ -205,25 +205,28 @@ def load_gold(store: Store, run_ts: dt.datetime,
 
 @dataclass
 class RefreshResult:
+    """``files`` tells of each table whose input files could not all be read."""
     layers: list[LayerResult]
     audit: DataFrame
+    files: dict[str, str] = field(default_factory=dict)
 
     @property
     def ok(self) -> bool:
-        return all(r.ok for r in self.layers)
+        return not self.failed
 
     @property
     def failed(self) -> dict[str, str]:
-        return {f"{r.layer}.{t}": why for r in self.layers for t, why in r.failed.items()}
+        return {f"files.{t}": why for t, why in self.files.items()} | {
+            f"{r.layer}.{t}": why for r in self.layers for t, why in r.failed.items()}
 
 
 def full_refresh(store: Store, landed: Mapping[str, DataFrame], run_ts: dt.datetime,
-                 landing_files: DataFrame | None = None) -> RefreshResult:
+                 landing_files: DataFrame | None = None, other_rows: DataFrame | None = None) -> RefreshResult:
     """Bronze, then silver, then gold, each table replaced whole, each layer
     starting after the previous one's writes completed. Returns this run's
     audit rows and the failures; a rerun after a stop rebuilds every table."""
     bootstrap(store)
-    b = load_bronze(store, landed, run_ts, landing_files)
+    b = load_bronze(store, landed, run_ts, landing_files, other_rows=other_rows)
     s = load_silver(store, run_ts, available=b.built)
     g = load_gold(store, run_ts, available=s.built)
     first = min((r.first_log_id for r in (b, s, g) if r.entries), default=0)

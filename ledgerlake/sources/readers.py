@@ -1,120 +1,62 @@
-"""Readers for landed files: order CSV, pipe-delimited return text and
-customer JSON arrays.
+"""Readers for landed files: order CSV, pipe-delimited return text, customer
+JSON arrays, product workbooks, and files of any supported kind as one table.
 
-Every column is read as text with a fixed schema (no inference), blanks are
-kept as '' rather than null, and each row carries the literal name of its
-source file.
+Columns are found in each file by name, never by position, so files may order
+them differently. Every value is text. A damaged file ends the read; an inbox
+(``inbox.py``) loads the others instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerlake.operators.bronze import CUSTOMER_FIELDS, ORDER_FIELDS, RETURN_FIELDS
+from ledgerlake.functions import files
+from ledgerlake.operators.bronze import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, RETURN_FIELDS
+from ledgerlake.sources.file_rows import checked, list_files, read_rows, texts
 
+KINDS = ["csv", "txt", "json", "xlsx"]
 
-def source_file_name() -> Column:
-    """The literal file name of each row's file. Spark reports names
-    URL-encoded, so '+' is protected before decoding."""
-    encoded = F.col("_metadata.file_name")
-    return F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
 
+def _rows(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    own = files.extension(files.file_name("path")) == kind
+    return checked(read_rows(list_files(spark, folder).where(own))).select(
+        texts("cells").alias("texts"), "record", files.file_name("src_path").alias("source_file"))
 
-def _text_schema(fields: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
+def _fields(rows: DataFrame, fields: list[str], absent: str | None = "") -> DataFrame:
+    return rows.select(*[F.coalesce(F.col("texts")[f], F.lit(absent)).alias(f) for f in fields], "record", "source_file")
 
-def file_info() -> list[Column]:
-    """The decoded full path and modification time of each row's file."""
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-    return [path.alias("_file_path"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_file_modified")]
 
+def read_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Order CSV files: the eight order fields as text plus ``source_file``."""
+    return _fields(_rows(spark, folder, "csv"), ORDER_FIELDS).drop("record")
 
-def read_delimited(spark: SparkSession, path, fields: list[str], sep: str = ",",
-                   multiline: bool = True, with_file_info: bool = False) -> DataFrame:
-    """Headered delimited files with standard quoting (doubled quotes, quoted
-    separators and line breaks), all fields as text. A parsed null can only
-    be an empty field, so it reads as ''. ``multiline`` handles quoted line
-    breaks but reads each file in one task; turn it off for large files
-    without them so Spark can split files."""
-    df = (spark.read.schema(_text_schema(fields))
-          .option("header", "true").option("sep", sep).option("quote", '"')
-          .option("escape", '"').option("multiLine", "true" if multiline else "false")
-          .option("mode", "PERMISSIVE").option("enforceSchema", "true")
-          .option("recursiveFileLookup", "true")
-          .csv(path))
-    return df.select(*[F.coalesce(F.col(f), F.lit("")).alias(f) for f in fields],
-                     source_file_name().alias("source_file"),
-                     *(file_info() if with_file_info else []))
 
+def read_returns_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Pipe-delimited return files: the seven return fields plus ``source_file``."""
+    return _fields(_rows(spark, folder, "txt"), RETURN_FIELDS).drop("record")
 
-def read_orders_csv(spark: SparkSession, path, with_file_info: bool = False) -> DataFrame:
-    """Order CSV files: the eight order fields as text plus ``source_file``."""
-    return read_delimited(spark, path, ORDER_FIELDS, ",", with_file_info=with_file_info)
 
+def read_customers_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer JSON arrays: six top-level fields as text (null when absent or
+    JSON null), the record as JSON text and ``source_file``."""
+    return _fields(_rows(spark, folder, "json"), CUSTOMER_FIELDS, None)
 
-def read_returns_text(spark: SparkSession, path, with_file_info: bool = False) -> DataFrame:
-    """Pipe-delimited return files: the seven return fields plus ``source_file``."""
-    return read_delimited(spark, path, RETURN_FIELDS, "|", with_file_info=with_file_info)
-
-
-def read_json_records(spark: SparkSession, path, fields: list[str],
-                      with_file_info: bool = False) -> DataFrame:
-    """Files holding a JSON array of records: ``fields`` as text from each
-    record's top-level values (null when absent or JSON null), the record as
-    JSON text and ``source_file``. A file is one JSON document, so each file
-    is parsed by one task; elements are then exploded into rows."""
-    docs = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[jJ][sS][oO][nN]")
-            .text(path, wholetext=True)).select(
-        "value", source_file_name().alias("source_file"), *(file_info() if with_file_info else []))
-    extra = ["_file_path", "_file_modified"] if with_file_info else []
-    elems = docs.select(F.explode(F.from_json("value", "array<variant>")).alias("r"), "source_file", *extra)
-    return elems.select(
-        *[F.try_variant_get("r", f"$.{f}", "string").alias(f) for f in fields],
-        F.to_json("r").alias("record"),
-        "source_file",
-        *extra,
-    )
-
-
-def read_customers_json(spark: SparkSession, path, with_file_info: bool = False) -> DataFrame:
-    """Customer JSON array files: the six customer fields, the record and ``source_file``."""
-    return read_json_records(spark, path, CUSTOMER_FIELDS, with_file_info)
-
-
-def read_by_extension(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """Pick the reader from a lower-cased file extension: csv, txt (pipe
-    separated), json (arrays of records), xlsx (first sheet). Any other
-    extension raises ValueError."""
-    from ledgerlake.sources.workbook import read_workbooks
-    ext = extension.lower().lstrip(".")
-    if ext == "csv":
-        return read_orders_csv(spark, path)
-    if ext == "txt":
-        return read_returns_text(spark, path)
-    if ext == "json":
-        return read_customers_json(spark, path)
-    if ext == "xlsx":
-        from ledgerlake.operators.bronze import PRODUCT_FIELDS
-        return read_workbooks(spark, path, PRODUCT_FIELDS)
-    raise ValueError(f"unsupported extension: {extension!r}")
-
-
-def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """An inbox folder listed like ``landing_files``: one row per file with
-    its path relative to ``folder``, size and modification time. Only file
-    metadata is read (the content column is pruned)."""
-    root = folder.rstrip("/")
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-               .select("path", "length", "modificationTime"))
-    local_root = root.split(":", 1)[-1] if ":" in root.split("/", 1)[0] else root
-    decoded = F.url_decode(F.regexp_replace("path", r"\+", "%2B"))
-    start = F.locate(local_root + "/", decoded) + F.lit(len(local_root) + 1)
-    rel = decoded.substr(start, F.lit(1 << 30))
-    return listing.select(
-        F.xxhash64("path").alias("file_id"), rel.alias("path"),
-        F.col("length").alias("file_size"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+
+def read_products_workbook(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sheet of product workbooks: eight fields plus ``source_file``."""
+    return _fields(_rows(spark, folder, "xlsx"), PRODUCT_FIELDS).drop("record")
+
+
+def read_by_extension(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """All files of a supported extension as one table: a text column for every
+    name that any of their headers holds, null where a file lacks it, and
+    ``source_file``. The files are read once for the names and once for the rows."""
+    kind = extension.lower().lstrip(".")
+    if kind not in KINDS:
+        raise ValueError(f"unsupported extension: {extension!r}")
+    rows = _rows(spark, folder, kind)
+    # One short text per column.
+    names = sorted(r.name for r in rows.select(F.explode(F.map_keys("texts")).alias("name")).distinct().collect())
+    return rows.select(*[F.col("texts")[name].alias(name) for name in names], "source_file")

@@ -1,34 +1,26 @@
-"""Product workbooks (.xlsx): the first sheet of many workbooks as text rows.
-
-Spark has no Excel reader, so workbooks are listed with the ``binaryFile``
-source and decoded on the executors with ``mapInPandas``: each task opens
-its workbooks with ``zipfile`` and streams the sheet XML with ``iterparse``,
-so work spreads over workbooks and nothing passes through the Spark driver.
-Shared strings, inline strings, numbers and booleans are supported; skipped
-cells are blank. The header row names the columns.
+"""Workbooks (.xlsx): the first sheet's rows as kinds and texts.
+
+Spark has no Excel reader, so tasks open workbooks with ``zipfile`` and stream
+the sheet's XML with ``iterparse``. Whether a number is a date follows from the
+number format of its cell's style. Skipped cells and rows are blank.
 """
 
 from __future__ import annotations
 
-import io
+import datetime as dt
 import re
-import sys
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree.ElementTree import iterparse
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# The decoder runs on executors; ship this module's code with each task so
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# Built-in number formats that show dates or times.
+DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a format code that print as they are, or are colours and conditions.
+LITERAL = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?!h|m|s)[^\]]*\]', re.I)
 
 
 def _column_index(ref: str) -> int:
@@ -63,73 +55,81 @@ def _first_sheet(zf: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def _cell_text(cell, strings: list[str]) -> str:
-    kind = cell.get("t")
+def _date_styles(zf: zipfile.ZipFile) -> list[bool]:
+    """For each cell style, whether its numbers are dates."""
+    if "xl/styles.xml" not in zf.namelist():
+        return []
+    own, styles, inside = {}, [], False
+    with zf.open("xl/styles.xml") as fh:
+        for event, el in iterparse(fh, ("start", "end")):
+            if el.tag == f"{NS}cellXfs":
+                inside = event == "start"
+            elif event == "start" and el.tag == f"{NS}numFmt":
+                code = LITERAL.sub("", el.get("formatCode", "")).split(";")[0]
+                own[int(el.get("numFmtId"))] = re.search("[dmyhs]", code, re.I) is not None and "general" not in code.lower()
+            elif event == "start" and inside and el.tag == f"{NS}xf":
+                number = int(el.get("numFmtId", 0))
+                styles.append(own.get(number, number in DATE_FORMATS))
+    return styles
+
+
+def _first_day(zf: zipfile.ZipFile) -> dt.datetime:
+    """Day 0 of the workbook's calendar."""
+    with zf.open("xl/workbook.xml") as fh:
+        old = any(el.tag == f"{NS}workbookPr" and el.get("date1904") in ("1", "true") for _, el in iterparse(fh))
+    return dt.datetime(1904, 1, 1) if old else dt.datetime(1899, 12, 30)
+
+
+def date_text(number: str, first_day: dt.datetime) -> str:
+    """'yyyy-MM-dd HH:mm:ss' of a day number; one out of range stays a number."""
+    try:
+        return str(first_day + dt.timedelta(seconds=round(float(number) * 86400)))
+    except OverflowError:
+        return number
+
+
+def number_text(number: str) -> str:
+    """A stored number as a plain decimal."""
+    text = format(Decimal(number if number.lstrip("-").isdigit() else repr(float(number))), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+def _cell(cell, strings: list[str], dates: list[bool], first_day: dt.datetime) -> tuple[str, str]:
+    """(kind, text) of a cell."""
+    kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{NS}t"))
+        return "text", "".join(t.text or "" for t in cell.iter(f"{NS}t"))
     v = cell.find(f"{NS}v")
     if v is None or v.text is None:
-        return ""
+        return "text", ""
     if kind == "s":
-        return strings[int(v.text)]
+        return "text", strings[int(v.text)]
     if kind == "b":
-        return "TRUE" if v.text == "1" else "FALSE"
-    text = v.text
-    if kind in (None, "n") and re.fullmatch(r"-?\d+\.0+", text):
-        text = text.split(".")[0]
-    return text
-
-
-def sheet_rows(content: bytes) -> Iterator[list[str]]:
-    """The rows of a workbook's first sheet as lists of cell texts."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        strings = _shared_strings(zf)
+        return "boolean", "TRUE" if v.text == "1" else "FALSE"
+    if kind != "n":
+        return "text", v.text
+    style = int(cell.get("s", 0))
+    if style < len(dates) and dates[style]:
+        return "text", date_text(v.text, first_day)
+    return "number", number_text(v.text)
+
+
+def sheet_rows(file) -> Iterator[list[tuple[str, str]]]:
+    """The rows of a workbook's first sheet as lists of (kind, text). Rows that
+    the file skips are blank."""
+    with zipfile.ZipFile(file) as zf:
+        strings, dates, first_day = _shared_strings(zf), _date_styles(zf), _first_day(zf)
+        last = 0
         with zf.open(_first_sheet(zf)) as fh:
             for _, el in iterparse(fh):
                 if el.tag != f"{NS}row":
                     continue
-                cells: dict[int, str] = {}
+                number = int(el.get("r", last + 1))
+                yield from ([] for _ in range(last + 1, number))
+                last = number
+                cells: dict[int, tuple[str, str]] = {}
                 for pos, cell in enumerate(el.iter(f"{NS}c")):
                     ref = cell.get("r")
-                    cells[_column_index(ref) if ref else pos] = _cell_text(cell, strings)
-                width = max(cells) + 1 if cells else 0
-                yield [cells.get(i, "") for i in range(width)]
+                    cells[_column_index(ref) if ref else pos] = _cell(cell, strings, dates, first_day)
+                yield [cells.get(i, ("text", "")) for i in range(max(cells, default=-1) + 1)]
                 el.clear()
-
-
-def read_workbooks(spark: SparkSession, path, fields: list[str], with_file_info: bool = False) -> DataFrame:
-    """The first sheet of every workbook under ``path``: one row per data row
-    with ``fields`` (matched to the header by name) as text and the
-    workbook's file name in ``source_file``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
-             .option("recursiveFileLookup", "true").load(path)
-             .select("path", "content", "modificationTime"))
-    out_schema = ", ".join([f"`{f}` string" for f in fields]
-                           + ["source_file string", "_file_path string", "_file_modified timestamp"])
-
-    def decode(batches):
-        for pdf in batches:
-            rows = []
-            for file_path, content, modified in zip(pdf["path"], pdf["content"], pdf["modificationTime"]):
-                name = file_path.rsplit("/", 1)[-1]
-                it = sheet_rows(bytes(content))
-                header = next(it, None)
-                if header is None:
-                    continue
-                pos = {h: i for i, h in enumerate(header)}
-                for r in it:
-                    if not any(r):
-                        continue
-                    rows.append([r[pos[f]] if f in pos and pos[f] < len(r) else "" for f in fields]
-                                + [name, file_path, modified])
-            yield pd.DataFrame(rows, columns=fields + ["source_file", "_file_path", "_file_modified"])
-
-    decoded = files.mapInPandas(decode, out_schema)
-
-    def decoded_name(c: str):
-        return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
-    out = decoded.withColumns({"source_file": decoded_name("source_file"),
-                               "_file_path": decoded_name("_file_path"),
-                               "_file_modified": F.col("_file_modified").cast("timestamp_ntz")})
-    keep = fields + ["source_file"] + (["_file_path", "_file_modified"] if with_file_info else [])
-    return out.select(*keep)

@@ -85,27 +85,30 @@ def test_file_rules(spark, path, name, ext, table, route):
     assert tuple(row) == (name, ext, table, route)
 
 
-def test_folder_listing_and_extension_dispatch(spark, tmp_path):
+def test_folder_listing_and_reading_by_extension(spark, tmp_path):
     from ledgerlake.operators.bronze import discover_inputs
-    from ledgerlake.sources import readers
+    from ledgerlake.sources import file_rows, readers
     batch = tmp_path / "inbox" / "2024-01-01" / "batch-00-00000"
     batch.mkdir(parents=True)
-    # Made-up landed files for the test.
+    # Made-up landed files for the test; the second orders its columns otherwise.
     (batch / "My File-1.CSV").write_text(
         'order_id,customer_id,product_id,quantity,unit_price,order_date,status,discount_pct\n'
         '1,,P1,"2",5,2024-01-01,"com,pleted",\n'
         '2,NULL, P2\t,"say ""hi""","1,499.00","line\nbreak",x,5\n')
+    (batch / "more.csv").write_text("customer_id,order_id,gift\nC3,3,yes\n")
     (batch / "notes.md").write_text("x")
-    listed = readers.list_landed_files(spark, str(tmp_path))
+    listed = file_rows.list_files(spark, str(tmp_path))
     found = {r.file_name: (r.table_name, r.supported) for r in discover_inputs(listed).collect()}
-    assert found == {"My File-1.CSV": ("my_file_1", True), "notes.md": (None, False)}
-    assert {r.path for r in listed.collect()} == {"inbox/2024-01-01/batch-00-00000/My File-1.CSV",
-                                                  "inbox/2024-01-01/batch-00-00000/notes.md"}
-    rows = readers.read_by_extension(spark, str(batch / "My File-1.CSV"), ".CSV").collect()
-    got = sorted((r.order_id, r.customer_id, r.product_id, r.quantity, r.unit_price, r.order_date,
-                  r.status, r.discount_pct, r.source_file) for r in rows)
-    assert got == [("1", "", "P1", "2", "5", "2024-01-01", "com,pleted", "", "My File-1.CSV"),
-                   ("2", "NULL", " P2\t", 'say "hi"', "1,499.00", "line\nbreak", "x", "5",
-                    "My File-1.CSV")]
+    assert found == {"My File-1.CSV": ("my_file_1", True), "more.csv": ("more", True), "notes.md": (None, False)}
+    fields = ["order_id", "customer_id", "product_id", "quantity", "unit_price", "order_date", "status", "discount_pct", "source_file"]
+    want = [("1", "", "P1", "2", "5", "2024-01-01", "com,pleted", "", "My File-1.CSV"),
+            ("2", "NULL", " P2\t", 'say "hi"', "1,499.00", "line\nbreak", "x", "5", "My File-1.CSV")]
+    orders = readers.read_orders_csv(spark, str(tmp_path))
+    assert orders.columns == fields
+    assert sorted(map(tuple, orders.collect())) == [*want, ("3", "C3", "", "", "", "", "", "", "more.csv")]
+    table = readers.read_by_extension(spark, str(batch), ".CSV")
+    assert sorted(table.columns) == sorted([*fields, "gift"])
+    got = {r.order_id: (r.customer_id, r.product_id, r.gift) for r in table.collect()}
+    assert got == {"1": ("", "P1", None), "2": ("NULL", " P2\t", None), "3": ("C3", None, "yes")}
     with pytest.raises(ValueError):
         readers.read_by_extension(spark, str(batch), "md")
