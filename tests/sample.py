@@ -1,6 +1,5 @@
-"""A small dirty garden-shop sample as landed tables: 15 order lines, 10
-product rows, 10 customer records and 7 return lines, with blanks, mixed
-case, bad and mixed-format dates and unsold products."""
+"""A music shop's made-up landed tables. Each row is there for a cleaning or
+counting rule, named beside it; the rest of its values are plain."""
 
 import datetime as dt
 import json
@@ -9,56 +8,53 @@ LANDED = dt.datetime(2024, 2, 1, 8, 0, 0)
 ORDERS_PATH = "inbox/2024-02-01/batch-00-00000/orders.csv"
 
 ORDER_ROWS = [
-    ("7001", "K01", "G10", "2", "10", "2023-06-01", "completed", "0"),
-    ("7002", "K02", "G11", "", "8", "2023-06-02", "COMPLETED", "50"),
-    ("7003", "K03", "G12", "3", "20", "02-06-2023", "Completed", "10"),
-    ("7004", "", "G10", "1", "10", "2023-06-03", "pending", "0"),
-    ("7005", "K04", "G13", "4", "5", "2023-06-04", "cancelled", "0"),
-    ("7006", "K04", "G11", "5", "8", "2023-06-05", "completed", "25"),
-    ("7007", "K05", "G12", "1", "20", "2023-06-06", "PENDING", "0"),
-    ("7008", "K06", "G10", "", "10", "2023-06-07", "completed", "0"),
-    ("7009", "K07", "G13", "2", "5", "2023-06-08", "completed", "10"),
-    ("7010", "K01", "G11", "1", "8", "some day", "completed", "0"),
-    ("7011", "K08", "G12", "2", "20", "2023-06-09", "Cancelled", "0"),
-    ("7012", "K09", "G10", "3", "10", "2023-06-10", "completed", "0"),
-    ("7013", "K02", "G13", "6", "5", "2023-06-11", "completed", "0"),
-    ("7014", "K03", "G11", "2", "8", "2023-06-12", "COMPLETED", "0"),
-    ("7015", "K10", "G12", "1", "20", "2023-06-13", "pending", "50"),
+    # One order of two lines.
+    ("A-1", "m1", "flute", "1", "120", "2022-11-05", "completed", "0"),
+    ("A-1", "m1", "reed", "10", "1.5", "2022-11-05", "completed", "0"),
+    # Day before month, padded status.
+    ("B-7", "m2", "reed", "4", "1.5", "05/11/2022", " Completed ", "50"),
+    # No customer, no quantity, no discount.
+    ("C-2", "NULL", "strap", "", "9", "2022-12-24", "pending", ""),
+    # Rejected: the price is no number.
+    ("D-4", "m2", "flute", "2", "free", "2022-12-24", "completed", "0"),
+    # A day that does not exist.
+    ("E-9", "m3", "strap", "3", "9", "2022-02-30", "cancelled", "0"),
+    # A line given twice, of a product that no workbook holds.
+    ("F-5", "m1", "drum", "1", "80", "24-12-2022", "CANCELLED", "12.5"),
+    ("F-5", "m1", "drum", "1", "80", "24-12-2022", "CANCELLED", "12.5"),
 ]
 PRODUCT_ROWS = [
-    ("G10", "Clay Pot", "Pots", "4", "10", "30", "Kiln and Sons", "Yes"),
-    ("G11", "Tomato Seeds", "Seeds", "6", "8", "12", "Greenrow", "Yes"),
-    ("G12", "Hand Trowel", "Tools", "15", "20", "7", "Ironleaf", "Yes"),
-    ("G13", "Plant Labels", "Tools", "1", "5", "400", "Ironleaf", "Yes"),
-    ("G14", "Garden Hose", "Watering", "18", "24", "0", "Bluebrook", "No"),
-    ("G15", "Rain Gauge", "Watering", "2", "4", "25", "Bluebrook", "Yes"),
-    ("G16", "Basil Seeds", "Seeds", "1", "3", "", "Greenrow", "Yes"),
-    ("G17", "Glazed Pot", "Pots", "9", "", "15", "Kiln and Sons", "Yes"),
-    ("G18", "Twine", "Tools", "2", "5", "60", "Greenrow", "Yes"),
-    ("G19", "Seed Tray", "Pots", "3", "6", "45", "Greenrow", "Yes"),
+    ("flute", "Flute", "Wind", "90", "120", "3", "Aulos", "Yes"),
+    # No stock figure.
+    ("reed", "Reed No. 2", "Wind", "0.5", "1.5", "", "Aulos", "yes"),
+    # Costs more than it sells for.
+    ("strap", " Guitar strap ", "Strings", "9.9", "9", "12.0", "Loop", "No"),
+    # Never sold, and without a price.
+    ("bow", "Violin bow", "Strings", "30", "TBD", "5", "Loop", "Y"),
+    # Rejected: no name.
+    ("case", "NULL", "Strings", "1", "2", "3", "Loop", "No"),
 ]
 # Customer records made up for the tests.
-CUSTOMER_RECORDS = [
-    dict(zip(("customer_id", "full_name", "email", "city", "signup_date", "tier"), row, strict=True)) for row in [
-        ("K01", "Rita Prado", "rita@example.org", "Lisbon", "2022-01-04", "Silver"),
-        ("K02", "tomas neri", "TOMAS@EXAMPLE.ORG", "porto", "2022-02-11", "gold"),
-        ("K03", "Una Falk", "una@example.org", "Lisbon", "soon", "Bronze"),
-        ("K04", "", "viggo@example.org", "Braga", "2022-04-19", "Gold"),
-        ("K05", "Wanda Ilic", None, "Faro", "2022-05-02", "Silver"),
-        ("K06", "Xeno Marsh", "xeno@example.org", "Evora", "2022-06-30", "Bronze"),
-        ("K07", "Yara Quist", "yara@example.org", "porto", "2022-07-07", "Silver"),
-        ("K08", "Zeno Abt", "zeno@example.org", "Sintra", "2022-08-21", "Gold"),
-        ("K09", "Aldo Berg", "aldo@example.org", "Aveiro", "2022-09-13", "Bronze"),
-        ("K10", "Bea Costa", "bea@example.org", "Faro", "2022-10-28", "Silver"),
-    ]]
+CUSTOMER_FIELDS = ("customer_id", "full_name", "email", "city", "signup_date", "tier")
+CUSTOMER_RECORDS = [dict(zip(CUSTOMER_FIELDS, row, strict=True)) for row in [
+    ("m1", "ana LIU", "Ana@Example.org", "new york", "11/03/2021", "gold"),
+    ("m2", "bo o'hara", None, "New York", "2021-12-01", "SILVER"),
+    # No city.
+    ("m3", "", "cy@example.org", None, "later", "gold"),
+    # Neither of the next two has bought anything.
+    ("m4", " Dee ", "dee@example.org", " NEW YORK ", "2022-01-09", None),
+    ("m5", "Eli", "eli@example.org", "Ulm", "2022-03-17", "silver"),
+    # Rejected: no id.
+    (None, "Flo", "flo@example.org", "Ulm", "2022-03-18", "gold"),
+]]
 RETURN_ROWS = [
-    ("T1", "7001", "G10", "2023-06-20", "Broken", "10", "approved"),
-    ("T2", "7005", "G13", "2023-06-21", "Too small", "20", "approved"),
-    ("T3", "7011", "G12", "2023-06-22", "Broken", "30", "approved"),
-    ("T4", "7002", "G11", "2023-06-23", "Late", "4", "pending"),
-    ("T5", "8888", "G11", "unknown", "Broken", "", "pending"),
-    ("T6", "7009", "G13", "2023-06-24", "Broken", "5", "pending"),
-    ("T7", "7003", "G12", "2023-06-25", "Wrong colour", "18", "rejected"),
+    # Two returns for one order, the second without a refund.
+    ("R1", "A-1", "reed", "11/20/2022", "Too soft", "15", "approved"),
+    ("R2", "A-1", "flute", "2022-11-21", " Too soft ", "", "Approved"),
+    # Rejected: no valid date.
+    ("R3", "F-5", "drum", "soon", "Loud", "70", "pending"),
+    # An order that no file holds.
+    ("R4", "Z-0", "bow", "01/15/2023", "Loud", "3", "pending"),
 ]
 
 

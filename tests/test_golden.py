@@ -22,63 +22,52 @@ def rows(df, *cols):
 
 def test_silver_counts_and_revenue(sample):
     _, _, s = sample
-    assert s["orders"].count() == 15
-    assert s["products"].count() == 10
-    assert s["customers"].count() == 10
-    assert s["returns"].count() == 6
-    assert s["orders"].agg(F.sum("net_revenue")).first()[0] == pytest.approx(311.0)
+    assert {t: df.count() for t, df in s.items()} == {"orders": 7, "products": 4, "customers": 5, "returns": 3}
+    # 120 + 15 + half of 6 + 9 + 27 + twice 80 less an eighth
+    assert s["orders"].agg(F.sum("net_revenue")).first()[0] == pytest.approx(314.0)
+    assert rows(s["orders"].where("order_id = 'C-2'"), "customer_id", "quantity", "discount_pct") == [("UNKNOWN", 1, 0.0)]
+    assert s["orders"].where("order_date is null").first().order_id == "E-9"
+    names = {r.customer_id: (r.full_name, r.email, r.city, r.tier) for r in s["customers"].collect()}
+    assert names["m1"] == ("Ana Liu", "ana@example.org", "New York", "Gold")
+    assert names["m3"] == (None, "cy@example.org", None, "Gold") and names["m4"][0] == "Dee"
 
 
 def test_daily_revenue(sample):
     _, _, s = sample
     got = {r.order_date: (r.total_orders, r.gross_revenue, r.completed_revenue, r.cancelled_orders)
            for r in gold.daily_revenue(s["orders"]).collect()}
-    assert len(got) == 13
-    assert got[dt.date(2023, 6, 1)] == (1, 20.0, 20.0, 0)
-    assert got[dt.date(2023, 6, 2)] == (2, 58.0, 58.0, 0)
-    assert got[dt.date(2023, 6, 4)] == (1, 20.0, 0.0, 1)
-    assert got[dt.date(2023, 6, 13)] == (1, 10.0, 0.0, 0)
+    assert got == {dt.date(2022, 11, 5): (2, 138.0, 138.0, 0), dt.date(2022, 12, 24): (2, 149.0, 0.0, 2)}
 
 
 def test_product_performance_keeps_unsold(sample):
     _, _, s = sample
     got = {r.product_id: (r.margin_pct, r.stock_qty, r.times_ordered, r.units_sold, r.total_revenue)
            for r in gold.product_performance(s["products"], s["orders"]).collect()}
-    assert got["G10"] == (60.0, 30, 4, 7, 70.0)
-    assert got["G11"] == (25.0, 12, 4, 9, 58.0)
-    assert got["G16"] == (66.67, 0, 0, 0, 0.0)
-    assert got["G17"] == (None, 15, 0, 0, 0.0)
+    assert got == {"flute": (25.0, 3, 1, 1, 120.0), "reed": (66.67, 0, 2, 14, 18.0),
+                   "strap": (-10.0, 12, 2, 4, 36.0), "bow": (None, 5, 0, 0, 0.0)}
 
 
 def test_customer_lifetime_value(sample):
     _, _, s = sample
-    got = {r.customer_id: (r.total_orders, r.lifetime_value, r.avg_order_value, r.total_returns)
+    got = {r.customer_id: (r.total_orders, r.lifetime_value, r.avg_order_value, r.last_order_date, r.total_returns)
            for r in gold.customer_lifetime_value(s["customers"], s["orders"], s["returns"]).collect()}
-    assert got["K01"] == (2, 28.0, 14.0, 1)
-    assert got["K04"] == (2, 50.0, 25.0, 1)
-    assert got["K10"] == (1, 10.0, 10.0, 0)
-    assert "UNKNOWN" not in got
+    # Each of the two lines of A-1 counts both returns of the order.
+    assert got == {"m1": (4, 275.0, 68.75, dt.datetime(2022, 12, 24), 4), "m2": (1, 3.0, 3.0, dt.datetime(2022, 11, 5), 0),
+                   "m3": (1, 27.0, 27.0, None, 0), "m4": (0, 0.0, 0.0, None, 0), "m5": (0, 0.0, 0.0, None, 0)}
 
 
 def test_city_revenue(sample):
     _, _, s = sample
     got = {r.city: (r.total_customers, r.total_orders, r.total_revenue, r.avg_order_value)
            for r in gold.city_revenue(s["customers"], s["orders"]).collect()}
-    assert got["Lisbon"] == (2, 4, 98.0, 24.5)
-    assert got["Faro"] == (2, 2, 30.0, 15.0)
-    assert got["Braga"] == (1, 2, 50.0, 25.0)
-    assert len(got) == 7
+    assert got == {"New York": (3, 3, 278.0, 55.6), "Ulm": (1, 0, 0.0, None)}
 
 
 def test_return_analysis(sample):
     _, _, s = sample
     got = rows(gold.return_analysis(s["returns"]), "reason", "return_status", "return_count",
                "total_refunded", "avg_refund")
-    assert got == [("Broken", "approved", 2, 40.0, 20.0),
-                   ("Broken", "pending", 1, 5.0, 5.0),
-                   ("Late", "pending", 1, 4.0, 4.0),
-                   ("Too small", "approved", 1, 20.0, 20.0),
-                   ("Wrong colour", "rejected", 1, 18.0, 18.0)]
+    assert got == [("Loud", "pending", 1, 3.0, 3.0), ("Too soft", "approved", 2, 15.0, 7.5)]
 
 
 def test_city_without_buyers_and_null_groups(spark):

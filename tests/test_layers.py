@@ -12,6 +12,8 @@ from sample import landed_tables
 
 T1 = dt.datetime(2025, 1, 1, 8)
 T2 = dt.datetime(2025, 1, 2, 8)
+GOLD_ROWS = {"daily_revenue_summary": 2, "product_performance": 4, "customer_lifetime_value": 5,
+             "city_revenue_summary": 2, "return_analysis": 2}
 
 
 def test_full_refresh_on_sample(spark):
@@ -25,11 +27,10 @@ def test_full_refresh_on_sample(spark):
     for r in audit:
         assert r.rows_in == r.rows_out + r.bad_rows
     silver = {r.table_name: (r.rows_in, r.rows_out, r.bad_rows) for r in audit if r.layer == "silver"}
-    assert silver == {"orders": (15, 15, 0), "products": (10, 10, 0), "customers": (10, 10, 0),
-                      "returns": (7, 6, 1)}
+    assert silver == {"orders": (8, 7, 1), "products": (5, 4, 1), "customers": (6, 5, 1),
+                      "returns": (4, 3, 1)}
     gold_rows = {r.table_name: r.rows_out for r in audit if r.layer == "gold"}
-    assert gold_rows == {"daily_revenue_summary": 13, "product_performance": 10,
-                         "customer_lifetime_value": 10, "city_revenue_summary": 7, "return_analysis": 5}
+    assert gold_rows == GOLD_ROWS
     before = store.read("gold", "product_performance").drop("gold_created_at").collect()
     second = layers.full_refresh(store, landed, T2, files)
     assert second.ok
@@ -52,9 +53,7 @@ def test_huge_amounts_leave_every_table_built(spark):
     store = Store(spark, fresh_folder(spark, "test-huge"))
     run = layers.full_refresh(store, landed, T1, files)
     assert run.ok, run.failed
-    assert {r.table_name: r.rows_out for r in run.audit.where("layer = 'gold'").collect()} == {
-        "daily_revenue_summary": 13, "product_performance": 10, "customer_lifetime_value": 10,
-        "city_revenue_summary": 7, "return_analysis": 5}
+    assert {r.table_name: r.rows_out for r in run.audit.where("layer = 'gold'").collect()} == GOLD_ROWS
     assert store.read("gold", "daily_revenue_summary").agg(F.max("gross_revenue")).first()[0] >= 5e19
     assert store.read("gold", "return_analysis").agg(F.max("total_refunded")).first()[0] >= 1e40
 
@@ -81,7 +80,7 @@ def test_colliding_files_are_not_loaded(spark):
     store = Store(spark, fresh_folder(spark, "test-collide"))
     result = layers.load_bronze(store, landed, T1, both)
     counts = {e.table_name: e.rows_out for e in result.entries}
-    assert counts["orders"] == 0 and counts["returns"] == 7
+    assert counts["orders"] == 0 and counts["returns"] == 4
 
 
 def test_empty_inputs_land_empty_tables(spark):
@@ -101,6 +100,22 @@ def test_register_tables_in_catalog(spark):
     layers.full_refresh(store, landed, T1, files)
     name = store.register("gold", "return_analysis", schema_prefix="t_")
     assert name == "t_gold.return_analysis"
-    assert spark.table(name).count() == 5
+    assert spark.table(name).count() == 2
     store.register("gold", "return_analysis", schema_prefix="t_")
-    assert spark.sql("SELECT sum(return_count) FROM t_gold.return_analysis").first()[0] == 6
+    assert spark.sql("SELECT sum(return_count) FROM t_gold.return_analysis").first()[0] == 3
+
+
+def test_repeated_column_names_stop_no_other_table(spark):
+    # Made-up rows: one file names a column twice; in another the number that tells them apart is taken.
+    def row(file, *names):
+        return f"in/1/{file}", [(name, "text", str(i)) for i, name in enumerate(names)]
+    rows = spark.createDataFrame([row("plain.csv", "a"), row("twice.csv", "a", "b", "a"), row("taken.csv", "a", "a", "a.1")],
+                                 "src_path string, cells array<struct<name:string,kind:string,value:string>>")
+    landed, files = landed_tables(spark)
+    store = Store(spark, fresh_folder(spark, "test-repeated"))
+    result = layers.load_bronze(store, landed, T1, files, other_rows=rows)
+    assert set(result.failed) == {"structured/taken"}
+    assert {e.table_name: e.rows_out for e in result.entries} == {
+        "orders": 8, "products": 5, "customers": 6, "returns": 4, "plain": 1, "twice": 1}
+    twice = store.read("bronze", "structured/twice").first()
+    assert (twice["a"], twice["b"], twice["a.1"]) == ("0", "1", "2")

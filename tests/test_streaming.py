@@ -16,9 +16,9 @@ from sample import landed_tables
 def _split_files(spark):
     landed, _ = landed_tables(spark)
     lines = landed["orders"]
-    first = lines.where(F.col("order_id") <= "7007").withColumn(
+    first = lines.where(F.col("order_id") <= "C-2").withColumn(
         "src_path", F.lit("inbox/2024-02-01/batch-00-00000/orders.csv"))
-    second = lines.where(F.col("order_id") > "7007").withColumn(
+    second = lines.where(F.col("order_id") > "C-2").withColumn(
         "src_path", F.lit("inbox/2024-02-02/batch-00-00000/orders.csv"))
     return lines, first, second
 
