@@ -10,7 +10,8 @@ the rates stay a column expression of the posteriors and the source.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,19 +20,24 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.common import saved, table
 from ledgerlake.llm.evidence import CLASSES, ClassModel, fit_classes
 
+log = logging.getLogger(__name__)
+
 # Tokens wanted of each domain, in parts of the clean tokens at hand.
 TARGETS = {"clean": 1.0, "low": 0.05, "toxic": 0.05}
-# Text repeated more often than this adds little.
-MOST_COPIES = 4
+MOST_COPIES = 4  # text repeated more often adds little
 SHARES = [f"p_{c}" for c in CLASSES]
 
 
 @dataclass
 class Rates:
-    """What each domain and each source takes off the rate of one."""
+    """What each domain and each source takes off the rate of one. ``missed``
+    holds what each target lacks, as a share of it, where that is more than the
+    tolerance; ``limited`` the sources that the most copies keep from theirs."""
 
     by_class: np.ndarray
     by_source: dict[str | None, float]
+    missed: dict[str, float] = field(default_factory=dict)
+    limited: list[str | None] = field(default_factory=list)
 
     def add_to(self, members: DataFrame) -> DataFrame:
         """members with a column rate, >= 0."""
@@ -43,31 +49,34 @@ class Rates:
                 .withColumn("rate", F.greatest(F.lit(0.0), 1 - taken)).drop("__s", "__y"))
 
 
-def source_targets(tokens: np.ndarray) -> np.ndarray:
+def source_targets(tokens: np.ndarray, most: float = MOST_COPIES) -> np.ndarray:
     """Tokens wanted of each source, as many in all as there are: in
     proportion to the square root of its own, so that no large source drowns
-    the others, but no source more than MOST_COPIES times over."""
-    low, high = 0.0, MOST_COPIES * float(np.sqrt(tokens.max(initial=0.0)))
+    the others, but no source more than ``most`` times over."""
+    low, high = 0.0, most * float(np.sqrt(tokens.max(initial=0.0)))
     for _ in range(60):
         middle = (low + high) / 2
-        if np.minimum(MOST_COPIES * tokens, middle * np.sqrt(tokens)).sum() < tokens.sum():
+        if np.minimum(most * tokens, middle * np.sqrt(tokens)).sum() < tokens.sum():
             low = middle
         else:
             high = middle
-    return np.minimum(MOST_COPIES * tokens, high * np.sqrt(tokens))
+    return np.minimum(most * tokens, high * np.sqrt(tokens))
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 40, tolerance: float = 1e-3) -> Rates:
+def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 40, tolerance: float = 1e-3,
+              most_copies: float = MOST_COPIES) -> Rates:
     """members: source, n_words and a posterior per domain. A domain without a
     target is left as the others make it.
 
     Starts at one copy of every document. The steps against the gradient of
     the misses, scaled by their curvature, are added up before they are
     projected to rates of zero or more; a step that overshoots is halved.
+    Targets that stay out of reach are told by the result and in the log.
     """
     weight = F.col("n_words")
     k = range(len(CLASSES))
     rates, wanted, best = Rates(np.zeros(len(CLASSES)), {}), None, np.inf
+    found = rates
     for _ in range(steps):
         moving = F.when(F.col("rate") > 0, weight).otherwise(0)
         rows = rates.add_to(members).groupBy("source").agg(
@@ -82,7 +91,7 @@ def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 40, to
             break
         if wanted is None:
             wanted = np.array([targets[c] * clean if c in targets else there[:, i].sum() for i, c in enumerate(CLASSES)])
-            of_source = source_targets(there[:, 0]) * wanted.sum() / clean
+            of_source = source_targets(there[:, 0], most_copies) * wanted.sum() / clean
             held_to = np.array([c in targets for c in CLASSES])
             ridge = 1e-7 * clean
             at, at_source = np.zeros(len(CLASSES)), np.zeros(len(rows))
@@ -94,7 +103,14 @@ def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 40, to
             held = np.array([[r[f"t_{i}"] for i in k] for r in rows])
             miss = (held.sum(0) - wanted - ridge * at) * held_to
             source_miss = held.sum(1) - of_source - ridge * at_source
-            if max(np.abs(miss).max(), np.abs(source_miss).max()) <= tolerance * wanted.max():
+            edge = tolerance * wanted.max()
+            # The ridge settles even what can't be met, so the plain differences tell what is missed.
+            lacks = [(c, w - h, w) for c, h, w, told in zip(CLASSES, held.sum(0), wanted, held_to, strict=True) if told] + [
+                (f"source {r['source']}", w - h, w) for r, h, w in zip(rows, held.sum(1), of_source, strict=True)]
+            most = there[:, 0] * most_copies * wanted.sum() / clean
+            found = replace(rates, missed={name: float(lack / max(w, 1)) for name, lack, w in lacks if abs(lack) > 2 * edge},
+                            limited=[r["source"] for r, w, m in zip(rows, of_source, most, strict=True) if w >= m > 0])
+            if max(np.abs(miss).max(), np.abs(source_miss).max()) <= edge:
                 break
             each = np.array([[[r[f"g_{max(i, j)}_{min(i, j)}"] for j in k] for i in k] for r in rows])
             cross = each.sum(2) * held_to
@@ -107,7 +123,10 @@ def fit_rates(members: DataFrame, targets: dict[str, float], steps: int = 40, to
             best, start, source_start, size = value, at, at_source, 1.0
         at, at_source = start + size * step, source_start + size * source_step
         rates = Rates(at, {r["source"]: float(y) for r, y in zip(rows, at_source, strict=True)})
-    return rates
+    if found.missed or found.limited:
+        log.warning("mixing misses targets by these shares: %s; sources held to %s copies: %s",
+                    found.missed, most_copies, found.limited)
+    return found
 
 
 def _members(documents: DataFrame, model: ClassModel, text: str, source: str, *keep: Column) -> DataFrame:

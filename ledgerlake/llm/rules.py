@@ -110,8 +110,12 @@ def _distance(vectors: DataFrame, shapes: DataFrame) -> DataFrame:
     return vectors.join(shapes, "cell").select(*vectors.columns, sum((x * x for x in parts), F.lit(0.0)).alias("d2"))
 
 
+def _entries(name: str) -> list[str]:
+    return [f"{name}_{i}_{j}" for i in range(len(STATS)) for j in range(i + 1)]
+
+
 def robust_shapes(vectors: DataFrame, core: float = 0.75, steps: int = 3) -> DataFrame:
-    """Minimum-covariance-determinant centre and spread of each cell.
+    """Minimum-covariance-determinant centre m_i and spread c_i_j of each cell.
 
     Starts at the medians and repeats concentration steps: keep the ``core``
     share of rows nearest to the centre, and estimate centre and covariance
@@ -121,55 +125,65 @@ def robust_shapes(vectors: DataFrame, core: float = 0.75, steps: int = 3) -> Dat
     p = range(len(STATS))
     median = [F.percentile_approx(c, 0.5, 1000).alias(f"m_{i}") for i, c in enumerate(STATS)]
     floor = [F.lit(v * v) for v in SPREAD_FLOOR.values()]
-    start = vectors.groupBy("cell").agg(*median).select(
-        "*", *[(floor[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in p for j in range(i + 1)])
-    shapes = saved(_whitening(start), "shapes")
+    shapes = saved(vectors.groupBy("cell").agg(*median).select(
+        "*", *[(floor[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in p for j in range(i + 1)]), "shapes")
     for _ in range(steps):
-        far = _distance(vectors, shapes)
+        far = _distance(vectors, _whitening(shapes))
         edge = far.groupBy("cell").agg(F.percentile_approx("d2", core, 1000).alias("edge"))
-        near = far.join(edge, "cell").where("d2 <= edge")
-        moments = near.groupBy("cell").agg(
+        moments = far.join(edge, "cell").where("d2 <= edge").groupBy("cell").agg(
             *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(STATS)],
             *[F.covar_pop(STATS[i], STATS[j]).alias(f"v_{i}_{j}") for i in p for j in range(i + 1)])
-        shapes = saved(_whitening(moments.select("*", *[
+        shapes = saved(moments.select("cell", *[f"m_{i}" for i in p], *[
             (F.col(f"v_{i}_{j}") + (floor[i] if i == j else 0.0)).alias(f"c_{i}_{j}")
-            for i in p for j in range(i + 1)])), "shapes")
-    scale = _distance(vectors, shapes).groupBy("cell").agg(
+            for i in p for j in range(i + 1)]), "shapes")
+    scale = _distance(vectors, _whitening(shapes)).groupBy("cell").agg(
         F.greatest(F.percentile_approx("d2", 0.5, 1000) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
-    return shapes.join(scale, "cell")
+    return shapes.join(scale, "cell").select(
+        "cell", *[f"m_{i}" for i in p], *[(F.col(c) * F.col("scale")).alias(c) for c in _entries("c")])
+
+
+def blended(cells: DataFrame, shapes: DataFrame, wider: DataFrame, prior: float) -> DataFrame:
+    """Shapes of cells (cell, wide, n) drawn towards those of the wider cells
+    that hold them, as if ``prior`` documents of the wider cell were added."""
+    p = range(len(STATS))
+    around = wider.select(F.col("cell").alias("wide"), *[F.col(c).alias(f"w{c}") for c in [f"m_{i}" for i in p] + _entries("c")])
+    own = F.col("n") / (F.col("n") + prior)
+    mixed = lambda c: own * F.col(c) + (1 - own) * F.col(f"w{c}")
+    apart = [F.col(f"m_{i}") - F.col(f"wm_{i}") for i in p]
+    return cells.join(shapes, "cell").join(around, "wide").select(
+        "cell", *[mixed(f"m_{i}").alias(f"m_{i}") for i in p],
+        *[(mixed(f"c_{i}_{j}") + own * (1 - own) * apart[i] * apart[j]).alias(f"c_{i}_{j}") for i in p for j in range(i + 1)])
 
 
 def quality_rules(documents: DataFrame, id_column: str = "doc_id", text: str = "text", language: str = "lang",
-                  source: str = "source", min_cell: int = 200, max_distance: float = 40.0) -> DataFrame:
+                  source: str = "source", prior: float = 200.0, max_distance: float = 40.0) -> DataFrame:
     """One row per document: its statistics, base_failed, distance and kept.
 
     base_failed: under MIN_WORDS words, or over MAX_REPEAT_PCT percent of the
     words in repeated windows. Other documents are kept unless their squared
     distance from the cell of their language and source passes
-    ``max_distance``. A cell under ``min_cell`` documents takes the estimate
-    of its language, and that of all documents if the language is as rare;
-    null languages and sources are cells of their own. Repeated rows count as
-    often as they occur.
+    ``max_distance``. Each cell's estimate is blended with its language's, and
+    that with the one of all documents, by their sizes: ``prior`` documents
+    weigh as much as the wider estimate. Null languages and sources are cells
+    of their own. Repeated rows count as often as they occur.
     """
     stats = saved(text_statistics(documents.select(
         F.col(id_column).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("lang"),
         F.col(source).alias("source"))).drop("text"), "statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PCT * F.col("n_words"))
+    everywhere, of_language = F.lit("[]"), F.to_json(F.array("lang"))
     vectors = _vectors(stats.withColumn("base_failed", failed)).withColumns({
-        "lang": F.coalesce("lang", F.lit("\0")), "source": F.coalesce("source", F.lit("\0"))})
-    sizes = vectors.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    by_language = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    cells = sizes.join(by_language, "lang").select("lang", "source", F.when(
-        F.col("n") >= min_cell, F.to_json(F.array("lang", "source"))).when(
-        F.col("n_lang") >= min_cell, F.to_json(F.array("lang"))).otherwise("[]").alias("cell"))
-    passed = vectors.where("not base_failed").join(cells, ["lang", "source"])
-    # Estimates for a language or for all cover every document in them.
-    members = passed.withColumn("cell", F.explode(F.array_distinct(F.array(
-        F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")))))
-    used = cells.select("cell").distinct()
-    shapes = robust_shapes(saved(members.join(used, "cell", "left_semi").select("cell", *STATS), "vectors"))
-    judged = _distance(passed, shapes.drop("scale")).join(shapes.select("cell", "scale"), "cell") \
-        .withColumn("distance", F.col("d2") / F.col("scale"))
+        "lang": F.coalesce("lang", F.lit("\0")), "source": F.coalesce("source", F.lit("\0"))}) \
+        .withColumn("cell", F.to_json(F.array("lang", "source")))
+    passed = vectors.where("not base_failed")
+    members = saved(passed.select(F.explode(F.array("cell", of_language, everywhere)).alias("cell"), *STATS), "vectors")
+    shapes = saved(robust_shapes(members), "shapes")
+    sizes = passed.groupBy("lang", "cell").agg(F.count("*").alias("n"))
+    languages = sizes.groupBy("lang").agg(F.sum("n").alias("n")).select(of_language.alias("cell"), everywhere.alias("wide"), "n")
+    wider = blended(languages, shapes, shapes, prior)
+    # Written first, so that its size decides how it meets the documents.
+    cells = saved(_whitening(blended(sizes.select("cell", of_language.alias("wide"), "n"), shapes, wider, prior)), "cells")
+    judged = _distance(passed, cells).withColumnRenamed("d2", "distance")
     out = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return (judged.select(*out, (F.col("distance") <= max_distance).alias("kept"), "distance")
             .unionByName(vectors.where("base_failed").select(
