@@ -129,7 +129,8 @@ def robust_shapes(vectors: DataFrame, core: float = 0.75, steps: int = 3) -> Dat
         "*", *[(floor[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in p for j in range(i + 1)]), "shapes")
     for _ in range(steps):
         far = _distance(vectors, _whitening(shapes))
-        edge = far.groupBy("cell").agg(F.percentile_approx("d2", core, 1000).alias("edge"))
+        # Written first: one row per cell, so a cell of all documents isn't shuffled to meet it.
+        edge = saved(far.groupBy("cell").agg(F.percentile_approx("d2", core, 1000).alias("edge")), "edges")
         moments = far.join(edge, "cell").where("d2 <= edge").groupBy("cell").agg(
             *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(STATS)],
             *[F.covar_pop(STATS[i], STATS[j]).alias(f"v_{i}_{j}") for i in p for j in range(i + 1)])
