@@ -3,9 +3,9 @@
 The links form a bipartite graph of customer ids and contact keys; no pair
 of ids sharing a key is ever materialised, so a key shared by a huge number
 of ids costs one aggregation row per partition, not a quadratic fan-out.
-Connected components come from min-label propagation: each key takes the
-least label of its ids, each id the least label of its keys, until nothing
-changes. Lineage is cut with ``checkpoint()`` in the cluster's checkpoint
+Each key takes the least label of its ids and each id the least label of its
+keys. Whole groups then move to the least label that any of their ids found,
+so long chains of links close in few rounds. Lineage is cut with ``checkpoint()`` in the cluster's checkpoint
 folder, so a lost executor recomputes one iteration, not the whole chain.
 """
 
@@ -32,27 +32,25 @@ def contact_keys(profiles: DataFrame) -> DataFrame:
     return keyed.where(F.col("key").isNotNull()).distinct()
 
 
-def customer_identity_clusters(profiles: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def customer_identity_clusters(profiles: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Per customer id: the least id of its cluster and the cluster size."""
-    nodes = profiles.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     edges = contact_keys(profiles).checkpoint()
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        key_labels = (edges.join(labels, "customer_id")
-                      .groupBy("key").agg(F.min("label").alias("key_label")))
-        offered = (edges.join(key_labels, "key")
-                   .groupBy("customer_id").agg(F.min("key_label").alias("offer")))
-        updated = (labels.join(offered, "customer_id", "left")
-                   .select("customer_id",
-                           F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    labels = (profiles.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+              .withColumn("label", F.col("customer_id")).checkpoint())
+    for _ in range(max_rounds):
+        key_labels = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
+        offered = edges.join(key_labels, "key").groupBy("customer_id").agg(F.min("key_label").alias("offer"))
+        found = labels.join(offered, "customer_id", "left").withColumn("offer", F.coalesce("offer", "label"))
+        # The id that gave a group its label moves as well, and the group with it.
+        moves = found.groupBy(F.col("label").alias("customer_id")).agg(F.min("offer").alias("move"))
+        moved = (found.join(moves, "customer_id", "left")
+                 .select("customer_id", "label", F.least("offer", "move").alias("next")).checkpoint())
+        if moved.where("next < label").isEmpty():
             break
+        heads = moved.select(F.col("customer_id").alias("next"), F.col("next").alias("head"))
+        labels = moved.join(heads, "next").select("customer_id", F.col("head").alias("label")).checkpoint()
     else:
-        raise RuntimeError(f"labels still changing after {max_iterations} iterations")
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size")

@@ -594,6 +594,28 @@ def redelivered_silver_orders(spark: SparkSession, landing_dir: str) -> DataFram
     return redelivery.current_orders(store)
 
 
+def revenue_change_ledger(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What each delivery of an orders file changed in each month's revenue."""
+    from ledgerlake.operators import change_ledger
+    lines = read_landed(spark, landing_dir, "order_lines")
+    return change_ledger.revenue_change_ledger(lines.unionByName(read_landed(spark, landing_dir, "order_redeliveries")))
+
+
+def person_lifetime_value(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One profile and lifetime value per person, all their customer ids merged."""
+    from ledgerlake.operators import persons
+    (orders,) = _silver(spark, landing_dir, "orders")
+    (customers,) = _silver(spark, landing_dir, "customers", keep=["landed_at"])
+    return persons.person_lifetime_value(customers, orders, customer_identity_clusters(spark, landing_dir))
+
+
+def product_demand_forecast(spark: SparkSession, landing_dir: str, days: int = 28) -> DataFrame:
+    """Units that each product will sell in the next days, with a test on the last."""
+    from ledgerlake.operators import demand
+    (orders,) = _silver(spark, landing_dir, "orders")
+    return demand.product_demand_forecast(orders, _catalog(spark, landing_dir), days)
+
+
 def customer_value_segments(spark: SparkSession, landing_dir: str, k: int = 4) -> DataFrame:
     """Buying customers in k-means behaviour segments of recency, frequency and value."""
     from ledgerlake.operators import models
