@@ -12,6 +12,8 @@ many forms, each of them rare.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -39,10 +41,13 @@ def class_of(quality: Column, toxic: Column) -> Column:
 @dataclass
 class Lexicon:
     """Telling stems (hashed) and, for low and toxic, their log odds when one,
-    two, and up to TIMES words begin with them."""
+    two, and up to TIMES words begin with them. ``heads`` holds the first
+    letters of the words that have such a stem, so that all other words are
+    passed over at once."""
 
     stems: list[int]
     odds: dict[str, list[list[float]]]
+    heads: list[str]
 
     def strongest(self, text: Column) -> Column:
         """The highest log odds found in a text for low and for toxic."""
@@ -56,7 +61,8 @@ class Lexicon:
             at = lambda h: (F.array_position(stems, h) - 1) * TIMES + times(h)
             return F.coalesce(F.array_max(F.transform(
                 F.array_distinct(found), lambda h: F.element_at(odds, at(h).cast("int")))), F.lit(0.0))
-        return let(F.filter(stems_of(text), lambda h: h.isin(self.stems)),
+        words = F.filter(stem_words(text), lambda w: head_of(w).isin(self.heads))
+        return let(F.filter(stems_of(words), lambda h: h.isin(self.stems)),
                    lambda found: F.array(best(found, "low"), best(found, "toxic")))
 
 
@@ -86,14 +92,31 @@ def stem_words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), SIGNS)
 
 
-def stems_of(text: Column) -> Column:
-    """Hashed stems of the distinct words, one of each length for every word.
+def head_of(word: Column) -> Column:
+    """The letters that all stems of a word begin with."""
+    return F.substring(word, 1, STEM_LENGTHS[0])
 
-    The length is hashed too: a shorter word is then a stem of its own, which
-    only the whole word matches."""
-    def of_length(words: Column, size: int) -> Column:
-        return F.transform(words, lambda w: F.xxhash64(F.substring(w, 1, size), F.lit(size)))
-    return let(F.array_distinct(stem_words(text)), lambda words: F.concat(*[of_length(words, k) for k in STEM_LENGTHS]))
+
+def stem_of(word: Column, size: int) -> Column:
+    """The length is hashed too: a shorter word is then a stem of its own,
+    which only the whole word matches."""
+    return F.xxhash64(F.substring(word, 1, size), F.lit(size))
+
+
+def stems_of(words: Column) -> Column:
+    """Hashed stems of the distinct words, one of each length for every word."""
+    def of_length(distinct: Column, size: int) -> Column:
+        return F.transform(distinct, lambda w: stem_of(w, size))
+    return let(F.array_distinct(words), lambda distinct: F.concat(*[of_length(distinct, k) for k in STEM_LENGTHS]))
+
+
+def _heads(texts: DataFrame, stems: list[int]) -> list[str]:
+    """First letters of the words with one of these stems, at most one a stem."""
+    if not stems:
+        return []
+    telling = F.filter(F.array_distinct(stem_words(F.col("text"))),
+                       lambda w: reduce(or_, [stem_of(w, k).isin(stems) for k in STEM_LENGTHS]))
+    return sorted(r[0] for r in texts.select(F.explode(F.transform(telling, head_of))).distinct().collect())
 
 
 def features(text: Column, lexicon: Lexicon) -> Column:
@@ -142,7 +165,7 @@ def telling_stems(labelled: DataFrame) -> Lexicon:
     try:
         totals = {r["class"]: r["count"] for r in texts.groupBy("class").count().collect()}
         size = max(1, sum(totals.values()))
-        each = (texts.select("class", F.inline(let(F.sort_array(stems_of(F.col("text"))), counted)))
+        each = (texts.select("class", F.inline(let(F.sort_array(stems_of(stem_words(F.col("text")))), counted)))
                 .where(F.col("times") <= TIMES))
         # Most stems are rare; only those that can tell are counted in all classes.
         tried = (each.where("class <> 'clean'").groupBy("stem", "times")
@@ -157,15 +180,16 @@ def telling_stems(labelled: DataFrame) -> Lexicon:
                 for c in CLASSES[1:] if 0 < share[c] < 1}
         rows = counts.select("stem", "times", *[odds.get(c, F.lit(None).cast("double")).alias(c) for c in CLASSES[1:]]) \
             .where(F.coalesce(*CLASSES[1:]).isNotNull()).collect()
+        stems = sorted({r["stem"] for r in rows})
+        heads = _heads(texts, stems)
     finally:
         texts.unpersist()
         if tried is not None:
             tried.unpersist()
-    stems = sorted({r["stem"] for r in rows})
     found = {(r["stem"], r["times"]): r for r in rows}
     value = lambda h, t, c: (found[h, t][c] or 0.0) if (h, t) in found else 0.0
     return Lexicon(stems, {c: [[max(value(h, u, c) for u in range(1, t + 1)) for t in range(1, TIMES + 1)] for h in stems]
-                           for c in CLASSES[1:]})
+                           for c in CLASSES[1:]}, heads)
 
 
 def _surprise(hits: Column, n: Column, share: float) -> Column:
