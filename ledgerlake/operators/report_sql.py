@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from ledgerlake.functions import sql_rules as R
 from ledgerlake.functions.sql_rules import with_silver
+from ledgerlake.operators import gold_sql
 
 _NAME = "regexp_extract(path, '([^/]*)$', 1)"
 _EXT = f"lower(regexp_extract({_NAME}, '^.+\\.([^.]*)$', 1))"
@@ -642,3 +643,22 @@ def _audit_report_sql() -> str:
 
 
 AUDIT_REPORT_SQL = _audit_report_sql()
+
+INCREMENTAL_CUSTOMER_VALUE_SQL = f"""
+WITH lines AS (
+  SELECT coalesce({R.clean('customer_id')}, 'UNKNOWN') AS customer_id, order_id, landed_at
+  FROM order_lines WHERE {R.number('unit_price')} IS NOT NULL),
+sent_back AS (
+  SELECT order_id, landed_at FROM return_requests WHERE {R.parse_mdy(R.clean('return_date'))} IS NOT NULL),
+changes AS (
+  SELECT customer_id, landed_at FROM customer_profiles
+  UNION ALL SELECT customer_id, landed_at FROM lines
+  UNION ALL SELECT l.customer_id, b.landed_at FROM lines l JOIN sent_back b ON l.order_id = b.order_id)
+SELECT p.customer_id, p.full_name, p.city, p.tier, v.total_orders, v.lifetime_value, v.avg_order_value,
+       v.last_order_date, v.total_returns, c.changed_at
+FROM ({_LATEST_CUSTOMERS}) p
+JOIN (SELECT DISTINCT customer_id, total_orders, lifetime_value, avg_order_value, last_order_date, total_returns
+      FROM ({gold_sql.CUSTOMER_LIFETIME_VALUE_SQL})) v ON p.customer_id = v.customer_id
+JOIN (SELECT customer_id, max(landed_at) AS changed_at FROM changes GROUP BY customer_id) c
+  ON p.customer_id = c.customer_id
+"""

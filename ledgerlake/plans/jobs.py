@@ -584,6 +584,20 @@ def incremental_silver_orders(spark: SparkSession, landing_dir: str, days_per_st
     return incremental.incremental_table(spark, store)
 
 
+def incremental_customer_value(spark: SparkSession, landing_dir: str, days_per_run: int = 180) -> DataFrame:
+    """Lifetime value per customer, brought up to date run by run from the files
+    that landed in the meantime, with the time of each row's last change."""
+    from ledgerlake.plans import customer_value
+    store = new_store(spark, "customer-value")
+    landed = landed_inputs(spark, landing_dir)
+    first, last = landed["orders"].agg(F.min("landed_at"), F.max("landed_at")).first()
+    while first is not None and first < last:
+        customer_value.apply_new_files(store, landed, until=first)
+        first += dt.timedelta(days=days_per_run)
+    customer_value.apply_new_files(store, landed)
+    return customer_value.customer_value(store)
+
+
 def redelivered_silver_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver orders in which the newest delivery of a file replaces the
     file's earlier lines."""
