@@ -3,7 +3,9 @@
 Landed rows arrive as tables with one row per line or record of a file and
 the file's path in ``src_path``. Bronze keeps every business value as text,
 adds ``_source_file``, ``_file_extension`` and ``_ingested_at``, and for the
-semi-structured route a ``raw_data`` JSON object per row.
+semi-structured route the record as ``raw_data``, a VARIANT object whose fields
+are read by path (``try_variant_get(raw_data, '$.tier', 'string')``) without
+parsing text again. ``with_raw_text`` turns it into JSON text.
 """
 
 from __future__ import annotations
@@ -59,12 +61,17 @@ def file_keys(records: DataFrame, record_col: str = "raw_record") -> DataFrame:
 
 
 def raw_with_file_columns(record: Column, file_keys_col: Column) -> Column:
-    """The record as JSON text holding every key of its file: the record's own
-    values with their JSON types, and JSON null for keys it lacks."""
+    """The record as a variant object holding every key of its file: the record's
+    own values with their JSON types, and JSON null for keys it lacks."""
     values = F.from_json(record, "map<string,variant>")
     missing = F.array_except(file_keys_col, F.map_keys(values))
     nulls = F.map_from_arrays(missing, F.array_repeat(F.lit(None).cast("variant"), F.size(missing)))
-    return F.to_json(F.map_concat(values, nulls))
+    return F.to_variant_object(F.map_concat(values, nulls))
+
+
+def with_raw_text(bronze: DataFrame) -> DataFrame:
+    """A bronze table with its ``raw_data``, if it has any, as JSON text."""
+    return bronze.withColumns({"raw_data": F.to_json("raw_data")} if "raw_data" in bronze.columns else {})
 
 
 def bronze_customers(customer_profiles: DataFrame, run_ts: Column | None = None) -> DataFrame:
@@ -80,8 +87,8 @@ def bronze_customers(customer_profiles: DataFrame, run_ts: Column | None = None)
 
 
 def bronze_returns(return_requests: DataFrame, run_ts: Column | None = None) -> DataFrame:
-    """Return lines as landed, with a JSON record of their seven text fields."""
-    raw = F.to_json(F.struct(*[F.col(c) for c in RETURN_FIELDS]), {"ignoreNullFields": "false"})
+    """Return lines as landed, with a record of their seven text fields."""
+    raw = F.to_variant_object(F.struct(*[F.col(c) for c in RETURN_FIELDS]))
     return _lineage(return_requests.withColumn("raw_data", raw), "txt", run_ts).select(
         *RETURN_FIELDS, "raw_data", "_source_file", "_file_extension", "_ingested_at")
 

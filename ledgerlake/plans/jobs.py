@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import silver as silver_ops
+from ledgerlake.operators.bronze import with_raw_text
 from ledgerlake.plans import layers
 from ledgerlake.plans.audit import REPORT_COLUMNS, AuditLog
 from ledgerlake.plans.store import Store, fresh_folder, path_exists
@@ -64,7 +65,7 @@ def _bronze_job(spark: SparkSession, landing_dir: str, table: str,
                 run_ts: dt.datetime) -> DataFrame:
     store = new_store(spark, f"bronze-{table}")
     _require(layers.load_bronze(store, landed_inputs(spark, landing_dir), run_ts, tables=[table]))
-    return store.read("bronze", table)
+    return with_raw_text(store.read("bronze", table))
 
 
 def bronze_orders(spark: SparkSession, landing_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
