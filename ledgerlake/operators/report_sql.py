@@ -662,3 +662,19 @@ JOIN (SELECT DISTINCT customer_id, total_orders, lifetime_value, avg_order_value
 JOIN (SELECT customer_id, max(landed_at) AS changed_at FROM changes GROUP BY customer_id) c
   ON p.customer_id = c.customer_id
 """
+
+# A merge patch removes the keys that it sets to null.
+EXPIRE_CUSTOMER_DETAILS_SQL = f"""
+WITH seen AS (
+  SELECT customer_id, landed_at FROM customer_profiles
+  UNION ALL SELECT {R.clean('customer_id')}, landed_at FROM order_lines),
+active AS (SELECT customer_id, max(landed_at) AS last_at FROM seen GROUP BY customer_id),
+marked AS (
+  SELECT p.*, coalesce(a.last_at, p.landed_at) < (SELECT max(landed_at) FROM seen) - INTERVAL 8760 HOUR AS expired
+  FROM customer_profiles p LEFT JOIN active a ON p.customer_id = a.customer_id)
+SELECT customer_id, src_path, landed_at, expired,
+       CASE WHEN expired THEN CAST(json_merge_patch(raw_record,
+         '{{"full_name": null, "email": null, "phone": null, "address": null, "notes": null}}') AS VARCHAR)
+       ELSE raw_record END AS record
+FROM marked
+"""

@@ -599,6 +599,17 @@ def incremental_customer_value(spark: SparkSession, landing_dir: str, days_per_r
     return customer_value.customer_value(store)
 
 
+def expire_customer_details(spark: SparkSession, landing_dir: str, keep_days: int = 365,
+                            run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Erase personal details of long inactive customers from the raw records
+    and the stored customer tables; returns every record as it is kept."""
+    from ledgerlake.plans import erasure
+    store, gold = _gold_store(spark, landing_dir, ["customer_lifetime_value"], run_ts, "expire-details")
+    _require(gold)
+    records = erasure.expire_customer_details(store, landed_inputs(spark, landing_dir), run_ts, keep_days)
+    return records.select("customer_id", "src_path", "landed_at", "expired", F.col("raw_record").alias("record"))
+
+
 def redelivered_silver_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Silver orders in which the newest delivery of a file replaces the
     file's earlier lines."""
