@@ -47,7 +47,7 @@ def expire_customer_details(store: Store, landed: Mapping[str, DataFrame], run_t
     """Erase expired details from the store's bronze, silver and gold customer
     tables, with an audit row for each. Returns the records without them, which
     are to replace the landed ones: those stay the caller's to delete, as do
-    tables kept by upserts, which hold records of their own."""
+    tables kept by upserts or by ``customer_value``, which hold records of their own."""
     records = stored(without_expired_details(landed["customers"], landed["orders"], keep_days, personal), "kept-records")
     gold_tables = ["customer_lifetime_value"] + ["city_revenue_summary"] * ("city" in personal)
     bronze = layers.load_bronze(store, {"customers": records}, run_ts, landing_files, tables=["customers"])
