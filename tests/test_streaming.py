@@ -93,3 +93,19 @@ def test_late_line_updates_an_earlier_day(spark):
     stream.run_to_end(dedup)
     copies = stream.dedup_lines_from_changelog(spark, f"{root}/dlog")
     assert copies.count() == 4 and copies.agg(F.sum("copies")).first()[0] == 4
+
+
+def _backlog(spark, files=3):
+    """Made-up landed files, one line each; the first two lines are copies."""
+    root = f"{shared_folder(spark)}/test-backlog-{uuid.uuid4().hex[:8]}"
+    for i in range(files):
+        line = ("A1", "C1", "P1", "1", "10", "2024-01-05", "completed", str(max(i, 1)), "in/orders.csv", dt.datetime(2024, 1, 6))
+        spark.createDataFrame([line], stream.ORDER_LINE_SCHEMA).write.parquet(f"{root}/landing/f{i}")
+    return root, stream.order_line_stream(spark, f"{root}/landing/*", max_bytes_per_trigger=1_000_000)
+
+
+def test_backlog_of_small_files_is_one_batch(spark):
+    root, lines = _backlog(spark)
+    stream.run_to_end(stream.start_silver_orders(lines, f"{root}/sink", f"{root}/cp"))
+    assert spark.read.parquet(f"{root}/sink").count() == 3
+    assert spark.read.format("binaryFile").load(f"{root}/cp/commits").count() == 1
