@@ -104,8 +104,19 @@ def _backlog(spark, files=3):
     return root, stream.order_line_stream(spark, f"{root}/landing/*", max_bytes_per_trigger=1_000_000)
 
 
+def _lines_of(spark, pattern):
+    return [r.value for r in spark.read.text(pattern).collect()]
+
+
 def test_backlog_of_small_files_is_one_batch(spark):
     root, lines = _backlog(spark)
     stream.run_to_end(stream.start_silver_orders(lines, f"{root}/sink", f"{root}/cp"))
     assert spark.read.parquet(f"{root}/sink").count() == 3
     assert spark.read.format("binaryFile").load(f"{root}/cp/commits").count() == 1
+
+
+def test_daily_revenue_state_lies_on_disk(spark):
+    root, lines = _backlog(spark)
+    stream.run_to_end(stream.start_daily_revenue(lines, f"{root}/log", f"{root}/cp"))
+    assert any("RocksDBStateStoreProvider" in line for line in _lines_of(spark, f"{root}/cp/offsets/0"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
