@@ -120,3 +120,11 @@ def test_daily_revenue_state_lies_on_disk(spark):
     stream.run_to_end(stream.start_daily_revenue(lines, f"{root}/log", f"{root}/cp"))
     assert any("RocksDBStateStoreProvider" in line for line in _lines_of(spark, f"{root}/cp/offsets/0"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_copy_count_state_lies_on_disk(spark):
+    root, lines = _backlog(spark)
+    stream.run_to_end(stream.start_dedup_lines(lines, f"{root}/log", f"{root}/cp"))
+    assert any("RocksDBStateStoreProvider" in line for line in _lines_of(spark, f"{root}/cp/offsets/0"))
+    copies = stream.dedup_lines_from_changelog(spark, f"{root}/log")
+    assert sorted((r.discount_pct, r.copies) for r in copies.collect()) == [("1", 2), ("2", 1)]
