@@ -84,22 +84,32 @@ def revenue_by_category_month(orders: DataFrame, catalog: DataFrame) -> DataFram
 
 def revenue_rollup_calendar(orders: DataFrame) -> DataFrame:
     """Revenue, lines and distinct orders per day, month, year and in total."""
-    # Lines are first reduced to one row per (day, order), so the rollup
-    # expands orders rather than lines.
+    # An order counts in each period on its first day there. So every level is a
+    # sum over days, and only days, not orders, are rolled up.
     per_order = (orders.where(F.col("order_date").isNotNull())
                  .groupBy(F.col("order_date").cast("date").alias("day"), "order_id")
                  .agg(F.count(F.lit(1)).alias("_lines"), F.sum(cents("net_revenue")).alias("_cents")))
-    dated = per_order.select(F.year("day").alias("year"), F.month("day").alias("month"), "day",
-                             "order_id", "_lines", "_cents")
-    agg = dated.rollup("year", "month", "day").agg(
-        F.count_distinct("order_id").alias("orders"),
+    before = F.lag("day").over(Window.partitionBy("order_id").orderBy("day"))
+    known, first = F.col("order_id").isNotNull(), F.col("_before").isNull()
+    days = per_order.withColumn("_before", before).groupBy("day").agg(
+        F.count_if(known).alias("_in_day"),
+        F.count_if(known & (first | (F.trunc("_before", "month") < F.trunc("day", "month")))).alias("_in_month"),
+        F.count_if(known & (first | (F.year("_before") < F.year("day")))).alias("_in_year"),
+        F.count_if(known & first).alias("_in_all"),
+        F.sum("_lines").alias("_lines"), F.sum("_cents").alias("_cents"))
+    agg = days.select(F.year("day").alias("year"), F.month("day").alias("month"), "*").rollup("year", "month", "day").agg(
+        *[F.sum(c).alias(c) for c in ("_in_day", "_in_month", "_in_year", "_in_all")],
         F.sum("_lines").cast("long").alias("lines"),
         from_cents(F.coalesce(F.sum("_cents"), F.lit(0))).alias("revenue"),
         F.grouping_id().alias("_gid"),
     )
-    level = (F.when(F.col("_gid") == 0, "day").when(F.col("_gid") == 1, "month")
-             .when(F.col("_gid") == 3, "year").otherwise("all"))
-    return agg.select(level.alias("level"), "year", "month", "day", "orders", "lines", "revenue")
+
+    def by_level(day, month, year, total):
+        return (F.when(F.col("_gid") == 0, day).when(F.col("_gid") == 1, month)
+                .when(F.col("_gid") == 3, year).otherwise(total))
+    return agg.select(by_level("day", "month", "year", "all").alias("level"), "year", "month", "day",
+                      by_level(*[F.col(c) for c in ("_in_day", "_in_month", "_in_year", "_in_all")]).alias("orders"),
+                      "lines", "revenue")
 
 
 def city_tier_revenue_cube(orders: DataFrame, latest: DataFrame) -> DataFrame:
