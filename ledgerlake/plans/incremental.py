@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import silver as silver_ops
-from ledgerlake.plans.store import Store
+from ledgerlake.plans.store import Store, fresh_folder
 
 OUTPUT = "orders_incremental"
 FILES = "orders_incremental_files"
@@ -39,34 +39,35 @@ def pending_files(store: Store, lines: DataFrame) -> DataFrame:
     return files.withColumn("day", F.coalesce(F.col("first_at").cast("date").cast("string"), F.lit("")))
 
 
-def process_files(store: Store, lines: DataFrame, files: DataFrame) -> int:
-    """Clean and store the rows of ``files`` as one step; return their number."""
+def process_files(store: Store, lines: DataFrame, files: DataFrame) -> None:
+    """Clean and store ``lines``, the rows of ``files``, as one step."""
     step = f"step-{uuid.uuid4().hex}"
-    listed = f"{store.path('silver', FILES)}/{step}"
-    files.write.parquet(listed)
-    files = store.spark.read.parquet(listed)
-    span = files.agg(F.count(F.lit(1)).alias("n"), F.min("first_at").cast("string").alias("lo"),
-                     F.max("last_at").cast("string").alias("hi")).first()
-    # Limits the scan to the row groups of these days; the join picks the files.
-    landed, kind = F.col("landed_at"), lines.schema["landed_at"].dataType
-    near = lines.where(landed.isNull() | landed.between(F.lit(span.lo).cast(kind), F.lit(span.hi).cast(kind)))
-    batch = near.join(files.select(F.col("src_path").alias("_file")),
-                      F.col("src_path").eqNullSafe(F.col("_file")), "left_semi")
-    silver_ops.silver_orders(batch, keep=["src_path"]).write.parquet(f"{store.path('silver', OUTPUT)}/{step}")
-    return span.n
+    files.write.parquet(f"{store.path('silver', FILES)}/{step}")
+    silver_ops.silver_orders(lines, keep=["src_path"]).write.parquet(f"{store.path('silver', OUTPUT)}/{step}")
 
 
 def build_incremental(store: Store, lines: DataFrame, days_per_step: int = 7,
                       max_steps: int | None = None) -> int:
     """Process pending files in landing order; return the files processed.
     ``max_steps`` stops early (as an interrupted run would)."""
+    spark = store.spark
     pending = pending_files(store, lines).persist()
     try:
-        # One short text per landing day, not per file.
-        days = [r.day for r in pending.select("day").distinct().orderBy("day").collect()]
-        steps = [days[i:i + days_per_step] for i in range(0, len(days), days_per_step)]
-        return sum(process_files(store, lines, pending.where(F.col("day").isin(step)))
-                   for step in steps[:max_steps])
+        # One short row per landing day, not per file.
+        days = pending.groupBy("day").agg(F.count(F.lit(1)).alias("n")).orderBy("day").collect()
+        steps = [days[i:i + days_per_step] for i in range(0, len(days), days_per_step)][:max_steps]
+        if not steps:
+            return 0
+        step_of = spark.createDataFrame([(d.day, i) for i, step in enumerate(steps) for d in step], "day string, _step int")
+        files = pending.join(F.broadcast(step_of), "day")
+        # The rows are dealt into one folder per step first, so each step reads only its own.
+        dealt = fresh_folder(spark, "pending-lines")
+        (lines.join(files.select(F.col("src_path").alias("_file"), "_step"), F.col("src_path").eqNullSafe(F.col("_file")))
+         .drop("_file").write.partitionBy("_step").parquet(dealt))
+        for i in range(len(steps)):
+            process_files(store, spark.read.schema(lines.schema).parquet(f"{dealt}/_step={i}"),
+                          files.where(F.col("_step") == i).drop("_step"))
+        return sum(d.n for step in steps for d in step)
     finally:
         pending.unpersist()
 

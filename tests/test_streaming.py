@@ -128,3 +128,21 @@ def test_copy_count_state_lies_on_disk(spark):
     assert any("RocksDBStateStoreProvider" in line for line in _lines_of(spark, f"{root}/cp/offsets/0"))
     copies = stream.dedup_lines_from_changelog(spark, f"{root}/log")
     assert sorted((r.discount_pct, r.copies) for r in copies.collect()) == [("1", 2), ("2", 1)]
+
+
+def test_incremental_step_reads_only_its_own_lines(spark, monkeypatch):
+    lines, first, second = _split_files(spark)
+    # Made-up landing times a month apart, so that each file is a step.
+    landed = first.withColumn("landed_at", F.lit(dt.datetime(2024, 2, 1))).unionByName(
+        second.withColumn("landed_at", F.lit(dt.datetime(2024, 3, 1))))
+    root = fresh_folder(spark, "test-steps")
+    landed.coalesce(1).write.parquet(root)
+    clean, read = silver.silver_orders, []
+
+    def watched(batch, **kwargs):
+        read.append(set(batch.inputFiles()))
+        return clean(batch, **kwargs)
+    monkeypatch.setattr(silver, "silver_orders", watched)
+    store = Store(spark, fresh_folder(spark, "test-incremental"))
+    assert incremental.build_incremental(store, spark.read.parquet(root), days_per_step=1) == 2
+    assert len(read) == 2 and not read[0] & read[1]
