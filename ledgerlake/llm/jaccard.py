@@ -75,11 +75,12 @@ def runs_for(recall: float, similarity: float) -> int:
 
 
 def link_buckets(path: np.ndarray, sketch: np.ndarray, size: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that probably are similar, just enough of them to connect
-    what belongs together in each bucket. Rows come sorted by path."""
+    """Pairs that connect the probably similar rows of each bucket: every row
+    with the first of its set. Rows come sorted by path and text, so the buckets
+    of a large set of similar texts mostly name the same first one, and their
+    pairs repeat instead of adding up."""
     root = np.arange(len(path))
     slack = 4 * np.sqrt(similarity * (1 - similarity) / np.minimum(size, PLACES))
-    left, right = [], []
     rows = np.arange(len(path))
     for step in range(1, len(path)):
         rows = rows[rows + step < len(path)]
@@ -100,11 +101,10 @@ def link_buckets(path: np.ndarray, sketch: np.ndarray, size: np.ndarray, similar
                     j = root[j]
                 if i != j:
                     root[max(i, j)] = min(i, j)
-                    left.append(i)
-                    right.append(j)
         while (root[root] != root).any():
             root = root[root]
-    return np.array(left, np.int64), np.array(right, np.int64)
+    member = np.flatnonzero(root != np.arange(len(path)))
+    return root[member], member
 
 
 def exact_links(left: list[np.ndarray], right: list[np.ndarray] | None, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -172,8 +172,13 @@ def _candidate_links(texts: DataFrame, similarity: float) -> DataFrame:
             a, b = link_buckets(group["path"].to_numpy(), sketch, group["size"].to_numpy(), similarity)
             content = group["content"].to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(content[a]), pa.array(content[b])], names=["a", "b"])
-    return (met.select("path", "content", "size", "sketch").repartition("path").sortWithinPartitions("path", "content")
-            .mapInArrow(run, "a long, b long"))
+    found = (met.select("path", "content", "size", "sketch").repartition("path").sortWithinPartitions("path", "content")
+             .mapInArrow(run, "a long, b long"))
+    # A text meets at most one first per bucket. It keeps its link to the least of
+    # them, which takes over those to the others: texts of a large set share these.
+    firsts = found.groupBy("b").agg(F.array_sort(F.collect_set("a")).alias("firsts"))
+    others = F.concat(F.slice("firsts", F.lit(2), F.size("firsts")), F.array("b"))
+    return firsts.select(F.col("firsts")[0].alias("a"), F.explode(others).alias("b")).distinct()
 
 
 def _compared(bodies: DataFrame, placed: DataFrame, n: int, similarity: float, across: bool) -> DataFrame:

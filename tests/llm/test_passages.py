@@ -157,3 +157,20 @@ def test_empty_tables(documents):
 def test_digest_of_no_bytes(documents):
     empty = remove_recurring_bytes(documents).where("doc_id = 35").select(F.sha2("kept", 256)).first()[0]
     assert empty == hashlib.sha256(b"").hexdigest()
+
+
+def test_links_of_a_large_set_do_not_add_up_over_buckets(spark):
+    # Made-up near copies: each changes a few words of the same text.
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    rows = []
+    for i in range(120):
+        words = list(base)
+        for _ in range(3):
+            words[rng.randrange(300)] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    bodies = jaccard_module.with_body(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    texts = jaccard_module._profiles(bodies, 5, runs_for(0.999, 0.8)).localCheckpoint()
+    links = jaccard_module._candidate_links(texts, 0.8).collect()
+    assert len({x for link in links for x in link}) == 120
+    assert len(links) < 2 * 120
