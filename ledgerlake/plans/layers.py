@@ -23,7 +23,7 @@ from ledgerlake.operators import gold as gold_ops
 from ledgerlake.operators import routed as routed_ops
 from ledgerlake.operators import silver as silver_ops
 from ledgerlake.plans.audit import REPORT_COLUMNS, AuditEntry, AuditLog
-from ledgerlake.plans.store import LAYERS, Store, fresh_folder
+from ledgerlake.plans.store import LAYERS, Store, fresh_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -83,6 +83,13 @@ def _run_concurrently(todo: dict[str, Callable[[], AuditEntry]], result: LayerRe
             result.failed[table] = str(exc)
 
 
+def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose file is listed. The list is stored first: with its true
+    size known, a short one reaches every task and the rows are not shuffled."""
+    paths = stored(files.select(F.col("path").alias("src_path")), "loadable-files")
+    return rows.join(paths, "src_path", "left_semi")
+
+
 def load_bronze(store: Store, landed: Mapping[str, DataFrame], run_ts: dt.datetime,
                 landing_files: DataFrame | None = None,
                 tables: list[str] | None = None, other_rows: DataFrame | None = None) -> LayerResult:
@@ -101,8 +108,7 @@ def load_bronze(store: Store, landed: Mapping[str, DataFrame], run_ts: dt.dateti
     def land(table: str) -> AuditEntry:
         rows = landed[table]
         if loadable is not None:
-            paths = loadable.where(F.col("table_name") == table).select(F.col("path").alias("src_path"))
-            rows = rows.join(paths, "src_path", "left_semi")
+            rows = rows_of_files(rows, loadable.where(F.col("table_name") == table))
         obs = Observation(f"bronze_{table}_{uuid.uuid4().hex[:8]}")
         out = bronze_ops.BRONZE_BUILDERS[table](rows, ts).observe(obs, F.count(F.lit(1)).alias("rows"))
         store.write(out, "bronze", table)
