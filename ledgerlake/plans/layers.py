@@ -185,16 +185,19 @@ def load_silver(store: Store, run_ts: dt.datetime,
 def load_gold(store: Store, run_ts: dt.datetime,
               available: list[str] | None = None,
               tables: list[str] | None = None) -> LayerResult:
-    """Build the five gold tables from silver tables written by this run."""
+    """Build the five gold tables from silver tables written by this run. Several
+    tables that read the order lines share their totals, computed once."""
     result = LayerResult("gold")
     ts = _ts_literal(run_ts)
+    totals = None
 
     def build(table: str) -> AuditEntry:
         needs = gold_ops.GOLD_INPUTS[table]
         silver = {t: store.read("silver", t) for t in needs}
         obs = Observation(f"gold_{table}_{uuid.uuid4().hex[:8]}")
-        out = gold_ops.build_gold(table, silver, ts).observe(obs, F.count(F.lit(1)).alias("rows"))
-        store.write(out, "gold", table)
+        out = (gold_ops.build_gold(table, silver, ts) if totals is None or "orders" not in needs
+               else gold_ops.from_totals(table, totals, silver, ts))
+        store.write(out.observe(obs, F.count(F.lit(1)).alias("rows")), "gold", table)
         n = int(obs.get["rows"])
         return AuditEntry("gold", table, n, n, 0, f"from silver {', '.join(needs)}")
 
@@ -205,10 +208,24 @@ def load_gold(store: Store, run_ts: dt.datetime,
             result.failed[table] = f"silver input failed: {', '.join(missing)}"
             continue
         todo[table] = (lambda t=table: build(t))
+    sharing = [t for t in todo if "orders" in gold_ops.GOLD_INPUTS[t]]
+    if len(sharing) > 1:
+        totals = _order_totals(store, with_returns="customer_lifetime_value" in sharing)
     _run_concurrently(todo, result)
     return _audit(store, run_ts, result)
 
 
+def _order_totals(store: Store, with_returns: bool) -> DataFrame | None:
+    """The stored totals of the silver orders. None if they can't be built: then
+    each table reads the lines itself, and one that fails costs only itself."""
+    try:
+        returns = store.read("silver", "returns") if with_returns else None
+        return stored(gold_ops.order_totals(store.read("silver", "orders"), returns), "order-totals")
+    except Exception as why:
+        log.warning("gold tables are built without common totals: %s", why)
+        return None
+
+
 @dataclass
 class RefreshResult:
     """``files`` tells of each table whose input files could not all be read."""
