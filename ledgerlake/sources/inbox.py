@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.bronze import (CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, RETURN_FIELDS, discover_inputs,
                                          table_name_collisions)
 from ledgerlake.plans.store import stored
-from ledgerlake.sources.file_rows import list_files, read_rows, sound_rows, texts
+from ledgerlake.sources.file_rows import list_files, read_rows, texts
 
 TABLE_FIELDS = {
     "orders": ORDER_FIELDS,
@@ -72,8 +72,10 @@ def read_inbox(spark: SparkSession, folder: str) -> Inbox:
     filled = F.size(F.filter("cells", lambda c: c["value"] != ""))
     counts = rows.groupBy("src_path").agg(F.count("*").alias("n"), F.sum(filled).alias("filled"), F.min("error").alias("error"))
     status = F.when(F.col("error").isNotNull(), "failed").otherwise(F.col("status"))
-    files = (found.join(counts, "src_path", "left").withColumn("status", status)
-             .select("src_path", "route", "table_name", "status", *[
-                 F.when(F.col("status") == "loaded", F.coalesce(F.col(c), F.lit(0))).cast("long").alias(name)
-                 for c, name in (("n", "rows"), ("filled", "filled_values"))], "error"))
-    return Inbox(files, sound_rows(rows).join(found.select("src_path", "table_name"), "src_path"))
+    # Once stored, a short report is known to be short, and the rows of a table are not shuffled to their files.
+    files = stored(found.join(counts, "src_path", "left").withColumn("status", status)
+                   .select("src_path", "route", "table_name", "status", *[
+                       F.when(F.col("status") == "loaded", F.coalesce(F.col(c), F.lit(0))).cast("long").alias(name)
+                       for c, name in (("n", "rows"), ("filled", "filled_values"))], "error"), "inbox-report")
+    loaded = files.where("status = 'loaded'").select("src_path", "table_name")
+    return Inbox(files, rows.drop("error").join(loaded, "src_path"))

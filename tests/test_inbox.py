@@ -1,10 +1,14 @@
 """A full refresh and a load straight from an inbox folder of files."""
 
+import contextlib
 import datetime as dt
+import hashlib
+import io
 import json
 
 from ledgerlake.plans import jobs
 from ledgerlake.plans.store import Store, fresh_folder
+from ledgerlake.sources.inbox import read_inbox
 from sample import CUSTOMER_RECORDS, ORDER_ROWS, PRODUCT_ROWS, RETURN_ROWS
 from test_file_rows import workbook
 
@@ -84,3 +88,19 @@ def test_report_per_file(spark, tmp_path):
         first + "products.xlsx": ("structured", "products", "loaded", 5, 39)}
     store = Store(spark, root)
     assert sorted(map(tuple, store.read("bronze", "structured/price_list").select("sku", "price").collect())) == [("A", "5"), ("B", "")]
+
+
+def test_rows_are_not_shuffled_to_their_files(spark, tmp_path):
+    # Order numbers made up for the test, more text than may be broadcast.
+    lines = [f"{hashlib.sha256(str(n).encode()).hexdigest()},C1" for n in range(5000)]
+    (tmp_path / "orders.csv").write_text("\n".join(["order_id,customer_id", *lines]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        orders = read_inbox(spark, str(tmp_path)).standard_tables()["orders"]
+        assert orders.count() == 5000
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            orders.explain()
+        assert "Exchange hashpartitioning" not in plan.getvalue()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
