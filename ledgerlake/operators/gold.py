@@ -135,21 +135,17 @@ def customer_order_metrics(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Per order customer_id: lines, exact cents, last order date and returns,
     where each line carries the return count of its order.
 
-    Lines are reduced to (customer_id, order_id) first, so the join with the
-    per-order return counts sees at most one row per customer and order.
+    Only the ids of lines are shuffled to the returns of their order; the sums
+    are taken per customer at once.
     """
-    per_order = orders.groupBy("customer_id", "order_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
+    sums = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
         F.sum(cents("net_revenue")).alias("_cents"),
-        F.max("order_date").alias("_last"),
-    )
-    with_returns = per_order.join(return_counts(returns), "order_id", "left")
-    return with_returns.groupBy("customer_id").agg(
-        F.sum("_lines").alias("total_orders"),
-        F.sum("_cents").alias("_cents"),
-        F.max("_last").alias("last_order_date"),
-        F.sum(F.col("_lines") * F.coalesce(F.col("return_count"), F.lit(0))).alias("total_returns"),
+        F.max("order_date").alias("last_order_date"),
     )
+    returned = orders.select("customer_id", "order_id").join(return_counts(returns), "order_id").groupBy(
+        "customer_id").agg(F.sum("return_count").alias("total_returns"))
+    return sums.join(returned, "customer_id", "left")
 
 
 def customer_lifetime_value(customers: DataFrame, orders: DataFrame, returns: DataFrame,

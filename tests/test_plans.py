@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 from ledgerlake.operators import gold, silver
 from ledgerlake.sources.landing import LANDED_TABLES
@@ -50,3 +51,10 @@ def test_gold_results_do_not_depend_on_partitioning(spark, sf0001):
                                      key=lambda r: tuple((v is None, str(v)) for v in r))
                         for name in gold.GOLD_TABLES})
     assert results[0] == results[1]
+
+
+def test_lines_are_summed_per_customer_at_once(spark, sf0001):
+    s = {t: silver.SILVER_BUILDERS[t](df) for t, df in _landed(spark, sf0001).items()}
+    text = plan(gold.customer_order_metrics(s["orders"], s["returns"]))
+    assert re.search(r"hashpartitioning\(customer_id#\d+, \d+\)", text)
+    assert not re.search(r"hashpartitioning\(customer_id#\d+, order_id#\d+", text)
