@@ -112,3 +112,13 @@ def test_folder_listing_and_reading_by_extension(spark, tmp_path):
     assert got == {"1": ("", "P1", None), "2": ("NULL", " P2\t", None), "3": ("C3", None, "yes")}
     with pytest.raises(ValueError):
         readers.read_by_extension(spark, str(batch), "md")
+
+
+def test_number_matches_its_text_once(spark):
+    plan = spark.createDataFrame([("1",)], "v string").select(numbers.number("v").alias("n"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
+
+
+def test_strip_takes_white_space_from_either_end(spark):
+    vals = ["a", "a ", "\u3000a", "a\x85", "\x1fa b\x7f", "é\xa0", "\x00a\t", " ", "", None]
+    assert one(spark, text.strip("v"), vals) == ["a", "a", "a", "a", "a b\x7f", "é", "\x00a", "", "", None]
