@@ -42,10 +42,12 @@ def order_totals(orders: DataFrame, returns: DataFrame | None = None) -> DataFra
     gold tables that need them. ``level`` names the key of a row: 'day',
     'product' or 'customer'.
 
-    The lines are shuffled once, to their order. There the first line of an
-    order's day or product is marked, so distinct orders are sums of marks. An
-    order of several customers stays apart in ``shared_order``, as customers of
-    one city must count it once. Each line carries the returns of its order.
+    The lines are shuffled once, to their order, and sorted there once, by product.
+    The first line of an order, and of each of its products, is marked, so distinct
+    orders are sums of marks. An order of several customers stays apart in
+    ``shared_order``, as customers of one city must count it once; one of several
+    days in ``spread_order``, as each day counts it. Each line carries the returns
+    of its order.
     """
     status = F.col("status")
     lines = orders.select(
@@ -53,25 +55,25 @@ def order_totals(orders: DataFrame, returns: DataFrame | None = None) -> DataFra
         F.when(status == "completed", 1).when(status == "cancelled", 2).cast("byte").alias("state")).repartition("order_id")
     counts = F.lit(0).cast("long").alias("return_count")
     lines = lines.select("*", counts) if returns is None else lines.join(return_counts(returns), "order_id", "left")
-    order = Window.partitionBy("order_id")
-    by_day, by_product = order.orderBy("day"), order.orderBy("product_id")
-
-    def first(key: str, window) -> Column:
-        new = (F.row_number().over(window) == 1) | ~F.lag(key).over(window).eqNullSafe(F.col(key))
-        return (new & F.col("order_id").isNotNull()).cast("int")
-    several = F.min("customer_id").over(order) != F.max("customer_id").over(order)
-    marked = (lines.withColumn("day", F.col("order_date").cast("date"))
-              .withColumns({"day_order": first("day", by_day)})
-              .withColumns({"product_order": first("product_id", by_product),
-                            "own_order": ((F.row_number().over(by_product) == 1) & F.col("order_id").isNotNull()).cast("int"),
-                            "shared_order": F.when(several, F.col("order_id"))}))
-    keys = ["day", "product_id", "customer_id", "shared_order"]
+    by_product = Window.partitionBy("order_id").orderBy("product_id")
+    whole = by_product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def several(key: str) -> Column:
+        return F.min(key).over(whole) != F.max(key).over(whole)
+    placed = lines.withColumn("day", F.col("order_date").cast("date")).withColumns({
+        "first_line": (F.row_number().over(by_product) == 1) & F.col("order_id").isNotNull(),
+        "same_product": F.lag("product_id").over(by_product).eqNullSafe(F.col("product_id")),
+        "shared_order": F.when(several("customer_id"), F.col("order_id")),
+        # The first line may be one without a day.
+        "spread_order": F.when(several("day") | (F.count("day").over(whole) < F.count(F.lit(1)).over(whole)), F.col("order_id")),
+    })
+    new_product = F.col("first_line") | (~F.col("same_product") & F.col("order_id").isNotNull())
+    keys = ["day", "spread_order", "product_id", "customer_id", "shared_order"]
     level = F.when(F.grouping("day") == 0, "day").when(F.grouping("product_id") == 0, "product").otherwise("customer")
-    return marked.groupingSets([["day"], ["product_id"], ["customer_id", "shared_order"]], *keys).agg(
+    return placed.groupingSets([["day", "spread_order"], ["product_id"], ["customer_id", "shared_order"]], *keys).agg(
         level.alias("level"),
-        F.sum("day_order").alias("day_orders"),
-        F.sum("product_order").alias("product_orders"),
-        F.sum("own_order").alias("own_orders"),
+        F.count_if(new_product).alias("product_orders"),
+        F.count_if("first_line").alias("own_orders"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("cents").alias("cents"),
@@ -229,12 +231,13 @@ def return_analysis(returns: DataFrame, run_ts: Column | None = None) -> DataFra
 def from_totals(name: str, totals: DataFrame, silver: dict[str, DataFrame], run_ts: Column | None = None) -> DataFrame:
     """A gold table that reads orders, built from their ``order_totals``."""
     if name == "daily_revenue_summary":
-        return _created(totals.where((F.col("level") == "day") & F.col("day").isNotNull()).select(
-            F.col("day").alias("order_date"),
-            F.col("day_orders").alias("total_orders"),
-            from_cents(F.coalesce("cents", F.lit(0))).alias("gross_revenue"),
-            from_cents(F.coalesce("completed_cents", F.lit(0))).alias("completed_revenue"),
-            F.col("cancelled").alias("cancelled_orders")), run_ts)
+        own_orders = F.sum(F.when(F.col("spread_order").isNull(), F.col("own_orders")))
+        days = totals.where((F.col("level") == "day") & F.col("day").isNotNull()).groupBy(F.col("day").alias("order_date"))
+        return _created(days.agg(
+            (F.coalesce(own_orders, F.lit(0)) + F.count("spread_order")).alias("total_orders"),
+            from_cents(F.coalesce(F.sum("cents"), F.lit(0))).alias("gross_revenue"),
+            from_cents(F.coalesce(F.sum("completed_cents"), F.lit(0))).alias("completed_revenue"),
+            F.sum("cancelled").alias("cancelled_orders")), run_ts)
     if name == "product_performance":
         per_product = totals.where("level = 'product'").select(
             "product_id", F.col("product_orders").alias("times_ordered"), F.col("units").alias("_units"),

@@ -56,3 +56,8 @@ def test_gold_run_reads_the_lines_once(spark, silver, tmp_path, monkeypatch):
     monkeypatch.setattr(gold, "customer_order_metrics", None)
     result = layers.load_gold(store, RUN)
     assert result.ok and result.built == gold.GOLD_TABLES
+
+
+def test_order_lines_are_sorted_once(silver):
+    plan = gold.order_totals(silver["orders"], silver["returns"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
